@@ -115,12 +115,16 @@ def assert_any_covered(universe: DataFrame, bars: DataFrame, start: str | dt.dat
 def first_arrivals(coerced: DataFrame) -> DataFrame:
     """The earliest-received line of each (ticker, trade_date), ties to the smaller delivery.
 
-    An aggregate of the minimum struct, so copies of a hot key collapse on the
+    Lines still tied (same arrival and delivery) go to the one with fewer NULL
+    fields, then to the smaller values, so the pick is deterministic. An
+    aggregate of the minimum struct, so copies of a hot key collapse on the
     map side before the shuffle.
     """
-    order = ["received_at", "delivery_id"]
-    payload = [c for c in PRICE_COLUMNS[2:]]
-    best = F.min(F.struct(*[F.col(c) for c in order + payload])).alias("w")
+    payload = PRICE_COLUMNS[2:]
+    n_nulls = sum((F.col(c).isNull().cast("int") for c in payload), F.lit(0))
+    best = F.min(
+        F.struct(F.col("received_at"), F.col("delivery_id"), n_nulls.alias("n_nulls"), *[F.col(c) for c in payload])
+    ).alias("w")
     return coerced.groupBy("ticker", "trade_date").agg(best).select(
         "ticker", "trade_date", *[F.col(f"w.{c}").alias(c) for c in payload]
     )
@@ -142,7 +146,7 @@ def restated_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Keys whose feed lines and stored row carry two or more distinct six-decimal adj_close values.
 
     ``kept_value`` is what first-write-wins keeps: the stored value when the
-    key is stored, else the earliest line's (ties to the smaller delivery).
+    key is stored, else that of the line :func:`first_arrivals` picks.
     Distinct values are found by a (key, value) aggregate before the per-key
     count, so copies of a hot key collapse on the map side.
     """
@@ -155,8 +159,8 @@ def restated_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
         "delivery_id",
     )
     per_key = (
-        lines.groupBy(*key)
-        .agg(F.min(F.struct("received_at", "delivery_id", "v")).alias("first"))
+        first_arrivals(coerce_price_rows(bars))
+        .select(*key, F.col("adj_close").alias("first_v"))
         .join(
             stored.select(*key, F.col("adj_close").alias("stored_v"), F.lit(True).alias("is_stored")),
             key,
@@ -178,7 +182,7 @@ def restated_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     )
     return values.join(per_key, key, "inner").select(
         *key,
-        F.when(F.col("is_stored"), F.col("stored_v")).otherwise(F.col("first.v")).alias("kept_value"),
+        F.when(F.col("is_stored"), F.col("stored_v")).otherwise(F.col("first_v")).alias("kept_value"),
         "min_value",
         "max_value",
         "n_values",
@@ -244,7 +248,11 @@ WITH c AS (
 ), w AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
-              ORDER BY received_at, delivery_id) AS rn FROM c) WHERE rn = 1
+              ORDER BY received_at, delivery_id,
+                       (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT
+                       + (close IS NULL)::INT + (adj_close IS NULL)::INT + (volume IS NULL)::INT,
+                       open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST,
+                       adj_close NULLS FIRST, volume NULLS FIRST) AS rn FROM c) WHERE rn = 1
 )
 SELECT ticker, trade_date, open, high, low, close, adj_close, volume FROM prices_daily
 UNION ALL
@@ -262,12 +270,21 @@ INGEST_PRICES_SQL = _FIRST_ARRIVALS_SQL.format(
 RESTATED_BARS_SQL = """
 WITH l AS (
   SELECT ticker, bar_date AS trade_date, received_at, delivery_id,
-         CASE WHEN NOT isnan(adj_close) THEN CAST(adj_close AS DECIMAL(18,6)) END AS v
+         CASE WHEN NOT isnan(open) THEN CAST(open AS DECIMAL(18,6)) END AS open,
+         CASE WHEN NOT isnan(high) THEN CAST(high AS DECIMAL(18,6)) END AS high,
+         CASE WHEN NOT isnan(low) THEN CAST(low AS DECIMAL(18,6)) END AS low,
+         CASE WHEN NOT isnan(close) THEN CAST(close AS DECIMAL(18,6)) END AS close,
+         CASE WHEN NOT isnan(adj_close) THEN CAST(adj_close AS DECIMAL(18,6)) END AS v,
+         CASE WHEN NOT isnan(volume) THEN CAST(trunc(volume) AS BIGINT) END AS volume
   FROM bar_feed
 ), firsts AS (
   SELECT ticker, trade_date, v AS first_v FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
-              ORDER BY received_at, delivery_id) AS rn FROM l) WHERE rn = 1
+              ORDER BY received_at, delivery_id,
+                       (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT
+                       + (close IS NULL)::INT + (v IS NULL)::INT + (volume IS NULL)::INT,
+                       open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST,
+                       v NULLS FIRST, volume NULLS FIRST) AS rn FROM l) WHERE rn = 1
 ), vals AS (
   SELECT ticker, trade_date, v FROM l WHERE v IS NOT NULL
   UNION
