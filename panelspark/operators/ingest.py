@@ -20,10 +20,15 @@ from panelspark.schemas import DEFAULT_START, PRICE_COLUMNS
 
 PRICE_FIELDS = ["open", "high", "low", "close", "adj_close"]
 
+# A date bound that stands for the day the job runs.
+RUN_DAY = "run_day"
+
 
 def _date(value: str | dt.date | None) -> Column | None:
     if value is None:
         return None
+    if value == RUN_DAY:
+        return F.current_date()
     return F.lit(value).cast("date") if isinstance(value, str) else F.lit(value)
 
 
@@ -51,14 +56,20 @@ def filter_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
 def filter_date_range(
     bars: DataFrame,
     start: str | dt.date | None = DEFAULT_START,
-    end: str | dt.date | None = None,
+    end: str | dt.date | None = RUN_DAY,
     date_col: str = "bar_date",
 ) -> DataFrame:
-    """Lines with start <= date < end; the end defaults to the run day (exclusive)."""
+    """Lines with start <= date < end; the end defaults to the run day (exclusive).
+
+    ``None`` for either bound leaves that side open.
+    """
     d = F.col(date_col)
-    cond = d >= _date(start) if start is not None else F.lit(True)
-    end_c = _date(end) if end is not None else F.current_date()
-    return bars.where(cond & (d < end_c))
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (d >= _date(start))
+    if end is not None:
+        cond = cond & (d < _date(end))
+    return bars.where(cond)
 
 
 def validate_keys(bars: DataFrame) -> DataFrame:

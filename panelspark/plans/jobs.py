@@ -29,7 +29,7 @@ def load_candidates(
     bars: DataFrame,
     universe: DataFrame,
     start: str | dt.date | None = DEFAULT_START,
-    end: str | dt.date | None = None,
+    end: str | dt.date | None = ingest.RUN_DAY,
 ) -> DataFrame:
     """Feed lines of universe tickers inside [start, end), coerced to stored types."""
     kept = ingest.filter_date_range(ingest.filter_universe(bars, universe), start, end)
@@ -41,7 +41,7 @@ def ingest_prices(
     bars: DataFrame,
     universe: DataFrame,
     start: str | dt.date | None = DEFAULT_START,
-    end: str | dt.date | None = None,
+    end: str | dt.date | None = ingest.RUN_DAY,
 ) -> DataFrame:
     """Loads landed bars of universe tickers into ``prices_daily``; returns the table after the load.
 
@@ -96,7 +96,7 @@ def daily_refresh(
     universe: DataFrame,
     export_folder: str | None = None,
     start: str | dt.date | None = DEFAULT_START,
-    end: str | dt.date | None = None,
+    end: str | dt.date | None = ingest.RUN_DAY,
 ) -> RefreshResult:
     """Nightly entry point: load bars, refresh signals and backtest, export and serve latest signals.
 

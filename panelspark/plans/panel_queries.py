@@ -213,7 +213,7 @@ def insert_prices_if_absent(spark: SparkSession, root: str) -> DataFrame:
     return jobs.insert_prices_if_absent(store, _t(spark, root, "bar_feed"))
 
 
-def ingest_prices(spark: SparkSession, root: str, end: str | dt.date | None = None) -> DataFrame:
+def ingest_prices(spark: SparkSession, root: str, end: str | dt.date | None = ingest.RUN_DAY) -> DataFrame:
     store = attached_store(spark, root, "ingest_prices")
     return jobs.ingest_prices(
         store, _t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe"), end=end
