@@ -112,3 +112,23 @@ def daily_refresh(
     csv_path = export_csv(latest, folder, ["ticker"])
     log.info("latest signals exported to %s", csv_path)
     return RefreshResult(latest, csv_path)
+
+
+# DuckDB statements of the tables the refresh jobs leave behind, used by the
+# tests: computed rows replace stored rows of the same key, others stay.
+REFRESH_SIGNALS_SQL = f"""
+WITH computed AS ({indicators.COMPUTE_SIGNALS_SQL})
+SELECT * FROM computed
+UNION ALL
+SELECT * FROM daily_signals s
+WHERE NOT EXISTS (SELECT 1 FROM computed c WHERE c.ticker = s.ticker AND c.trade_date = s.trade_date)
+"""
+
+REFRESH_BACKTEST_SQL = f"""
+WITH computed AS ({bt.BACKTEST_TOP_MOMENTUM_SQL})
+SELECT * FROM computed
+UNION ALL
+SELECT * FROM backtest_equity b
+WHERE NOT EXISTS (SELECT 1 FROM computed c
+                  WHERE c.strategy_name = b.strategy_name AND c.trade_date = b.trade_date)
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from panelspark.operators import backtest, indicators, ingest, reports, views
+from panelspark.plans import jobs
 from panelspark.plans import panel_queries as q
 from tests.conftest import assert_same_rows, duck, panel
 
@@ -51,6 +52,8 @@ CASES = [
     (q.preview_prices, ingest.PREVIEW_PRICES_SQL, 0, True),
     (q.insert_prices_if_absent, ingest.INSERT_PRICES_IF_ABSENT_SQL, 0, False),
     (q.ingest_prices, ingest.INGEST_PRICES_SQL, 0, False),
+    (q.refresh_signals, jobs.REFRESH_SIGNALS_SQL, 0, False),
+    (q.refresh_backtest, jobs.REFRESH_BACKTEST_SQL, 1e-6, False),
 ]
 
 
