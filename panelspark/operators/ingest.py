@@ -89,9 +89,9 @@ def validate_keys(bars: DataFrame) -> DataFrame:
     )
 
 
-def assert_keys_present(bars: DataFrame, what: str = "batch") -> None:
+def assert_keys_present(bars: DataFrame, what: str = "batch", date_col: str = "trade_date") -> None:
     """Fail when any line has a NULL ticker or date, before anything is written."""
-    bad = bars.where(F.col("ticker").isNull() | F.col("trade_date").isNull()).limit(1).count()
+    bad = bars.where(F.col("ticker").isNull() | F.col(date_col).isNull()).limit(1).count()
     if bad:
         raise ValueError(f"{what} holds a NULL key (ticker, trade_date); nothing was written")
 

@@ -49,8 +49,8 @@ def ingest_prices(
     tickers without bars are written to the ``missing_tickers`` report. Fails
     without writing when a candidate has a NULL key or there is no candidate.
     """
+    ingest.assert_keys_present(bars, "bar feed", "bar_date")
     candidates = load_candidates(bars, universe, start, end)
-    ingest.assert_keys_present(candidates, "bar feed")
     if candidates.limit(1).count() == 0:
         raise RuntimeError("no bars of universe tickers in the load window; nothing was written")
     store.replace("missing_tickers", ingest.missing_tickers(universe, bars, start))
