@@ -142,10 +142,16 @@ def first_arrivals(coerced: DataFrame) -> DataFrame:
 
 
 def new_price_rows(coerced: DataFrame, stored: DataFrame) -> DataFrame:
-    """First-arrived rows of keys not yet stored: the rows a first-write-wins load appends."""
-    return first_arrivals(coerced).join(
-        stored.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti"
-    )
+    """First-arrived rows of keys not yet stored: the rows a first-write-wins load appends.
+
+    The stored keys are first cut down to those the batch touches with a
+    semi-join, whose small side (the batch's keys) the planner can broadcast,
+    so a daily load scans the stored keys but does not shuffle them.
+    """
+    key = ["ticker", "trade_date"]
+    firsts = first_arrivals(coerced)
+    touched = stored.select(*key).join(firsts.select(*key), key, "left_semi")
+    return firsts.join(touched, key, "left_anti")
 
 
 def insert_prices_if_absent(coerced: DataFrame, stored: DataFrame) -> DataFrame:

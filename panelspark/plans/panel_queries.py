@@ -93,11 +93,11 @@ def compute_signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, root: str) -> DataFrame:
-    return bt.join_prices_signals(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
+    return bt.paired_prices_signals(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
 
 
 def join_prices_signals(spark: SparkSession, root: str) -> DataFrame:
-    return _joined(spark, root)
+    return bt.join_prices_signals(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
 
 
 def daily_return(spark: SparkSession, root: str) -> DataFrame:
