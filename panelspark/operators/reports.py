@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.ranking import DEFAULT_MAX_GROUP_ROWS, rank_within
 from panelspark.operators.views import latest_date_per_ticker, v_latest_signals, v_signal_history
 from panelspark.schemas import TRADING_DAYS_PER_YEAR, VIEW_COLUMNS
 
@@ -42,7 +43,9 @@ def _row_keys(latest: DataFrame) -> DataFrame:
     )
 
 
-def screen_latest(latest: DataFrame, rules: DataFrame) -> DataFrame:
+def screen_latest(
+    latest: DataFrame, rules: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
+) -> DataFrame:
     """Every rule applied to the latest-signals rows, with each passing ticker's rank in its rule.
 
     A row passes when the rule's flag is NULL or equal to the row's flag, its
@@ -50,15 +53,20 @@ def screen_latest(latest: DataFrame, rules: DataFrame) -> DataFrame:
     or strictly below the row's momentum. Instead of pairing every rule with
     every row, each row is listed under the few requirement keys it meets and
     equi-joined to the rules on those keys, so the join emits only matches.
-    Rank: momentum descending with NULLs last, then ticker.
+    Rank: momentum descending with NULLs last, then ticker; a rule passing
+    more than ``max_group_rows`` tickers is ranked across many tasks.
     """
     matched = _row_keys(latest).join(_rule_keys(rules), ["flag_key", "band_key"], "inner").where(
         F.col("min_momentum").isNull() | (F.col("momentum_12_1") > F.col("min_momentum"))
     )
-    in_rule = Window.partitionBy("rule_id").orderBy(
-        F.col("momentum_12_1").desc_nulls_last(), F.col("ticker").asc()
+    ranked = rank_within(
+        matched,
+        "rule_id",
+        [F.col("momentum_12_1").desc_nulls_last(), F.col("ticker").asc()],
+        name="rank_in_rule",
+        max_group_rows=max_group_rows,
     )
-    return matched.select(
+    return ranked.select(
         "rule_id",
         "ticker",
         "trade_date",
@@ -67,7 +75,7 @@ def screen_latest(latest: DataFrame, rules: DataFrame) -> DataFrame:
         "sma_stack_flag",
         "rsi_14",
         "rsi_band",
-        F.row_number().over(in_rule).cast("int").alias("rank_in_rule"),
+        "rank_in_rule",
     )
 
 
