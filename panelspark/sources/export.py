@@ -51,10 +51,23 @@ def export_csv(df: DataFrame, folder: str, order_by: list[str]) -> str:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, line) of a text file, numbered from 1 in file order."""
+    """(line_no, line) of a text file, numbered from 1 in file order.
+
+    A file's splits are read in order, one partition each, so a line's number
+    is the lines of earlier partitions plus its position in its own; only the
+    per-partition counts are combined, never the lines themselves.
+    """
     lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        lines.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     )
-    return lines.select(
-        F.row_number().over(Window.orderBy("_pos")).cast("int").alias("line_no"), "line"
+    return lines.join(parts, "_part", "inner").select(
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
     )
