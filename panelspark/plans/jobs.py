@@ -71,7 +71,8 @@ def refresh_signals(store: PanelStore, prices: DataFrame | None = None) -> DataF
     """Recomputes every ticker's signals from stored prices and upserts them whole."""
     prices = store.read("prices_daily") if prices is None else prices
     assert_unique_keys(prices, ["ticker", "trade_date"], "signal batch")
-    store.upsert("daily_signals", indicators.compute_signals(prices))
+    # One signal row per price row, so the price keys are the recomputed keys.
+    store.replace_keys("daily_signals", indicators.compute_signals(prices), prices)
     return store.read("daily_signals")
 
 

@@ -182,3 +182,30 @@ def test_stream_restart_equals_batch_load(spark):
     assert table(streamed, "prices_daily") == table(batch, "prices_daily")
     jobs.refresh_signals(batch)
     assert table(streamed, "daily_signals") == table(batch, "daily_signals")
+
+
+def test_catalog_is_created_once_and_serves_views(spark):
+    from panelspark.sources.catalog import init_catalog
+
+    store = new_store(spark)
+    init_catalog(store)
+    versions = [v.number for v in store.versions("prices_daily")]
+    init_catalog(store)
+    assert [v.number for v in store.versions("prices_daily")] == versions
+    store.append("prices_daily", spark.createDataFrame([price("X", D1, 5)], PRICES_DAILY))
+    store.append(
+        "daily_signals",
+        spark.createDataFrame([("X", D1, Decimal("0.1"), None, None, None, False, None, None)], DAILY_SIGNALS),
+    )
+    init_catalog(store)
+    row = spark.sql("SELECT ticker, price, momentum_12_1 FROM v_latest_signals").collect()
+    assert [tuple(r) for r in row] == [("X", Decimal("5.000000"), Decimal("0.100000"))]
+
+
+def test_union_price_batches_keeps_duplicates(spark):
+    from panelspark.sources.bar_files import union_price_batches
+
+    a = spark.createDataFrame([("X", "2021-06-01", 1.0)], "ticker string, trade_date string, open double")
+    b = spark.createDataFrame([("2021-06-01", "X")], "trade_date string, ticker string")
+    out = union_price_batches(a, a, b).collect()
+    assert len(out) == 3 and sum(r["open"] is None for r in out) == 1
