@@ -209,3 +209,27 @@ def test_union_price_batches_keeps_duplicates(spark):
     b = spark.createDataFrame([("2021-06-01", "X")], "trade_date string, ticker string")
     out = union_price_batches(a, a, b).collect()
     assert len(out) == 3 and sum(r["open"] is None for r in out) == 1
+
+
+def test_daily_refresh_restart_reaches_the_same_tables(spark):
+    from panelspark.sources.tables import read_table, table_path
+    from tests.conftest import panel
+
+    root = panel("sf0.001")
+    attached = {n: table_path(root, n) for n in ("prices_daily", "daily_signals", "backtest_equity")}
+    bars, universe = read_table(spark, root, "bar_feed"), read_table(spark, root, "ticker_universe")
+
+    whole = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), attached)
+    jobs.daily_refresh(whole, bars, universe)
+
+    stopped = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), attached)
+    jobs.ingest_prices(stopped, bars, universe)
+    jobs.refresh_signals(stopped)
+    # The backtest write was cut off: its version folder exists but was never committed.
+    os.makedirs(os.path.join(stopped.root, "backtest_equity", "00000001.base"))
+    result = jobs.daily_refresh(stopped, bars, universe)
+
+    for name in ("prices_daily", "daily_signals", "backtest_equity"):
+        assert table(stopped, name) == table(whole, name), name
+    latest = [tuple(r) for r in result.latest.collect()]
+    assert latest == sorted(latest, key=lambda r: r[0]) and len({r[0] for r in latest}) == len(latest)
