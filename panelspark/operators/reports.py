@@ -7,9 +7,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.backtest import compound
 from panelspark.operators.ranking import DEFAULT_MAX_GROUP_ROWS, rank_within
+from panelspark.operators.indicators import COMPUTE_SIGNALS_SQL, compute_signals
 from panelspark.operators.views import latest_date_per_ticker, v_latest_signals, v_signal_history
-from panelspark.schemas import TRADING_DAYS_PER_YEAR, VIEW_COLUMNS
+from panelspark.schemas import SIGNAL_VALUES, TRADING_DAYS_PER_YEAR, VIEW_COLUMNS
 
 ANY = "any"
 
@@ -258,3 +260,164 @@ SELECT strategy_name, start_date, end_date, n_days, final_value, final_value - 1
        max_drawdown
 FROM a
 """
+
+
+def equity_drift(equity: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Stored equity rows whose value differs from the curve recompounded from stored returns.
+
+    The recompounded value follows the stored daily returns (a NULL return
+    is a factor of 1, no seed row); a row is reported when the two differ by
+    more than ``tolerance`` or exactly one of them is NULL.
+    """
+    recomputed = compound(equity.select("strategy_name", "trade_date", "daily_return", "portfolio_value"
+                                        ).withColumnRenamed("portfolio_value", "stored_value"))
+    stored = F.col("stored_value").cast("double")
+    diff = stored - F.col("portfolio_value")
+    return recomputed.where(
+        (stored.isNull() != F.col("portfolio_value").isNull()) | (F.abs(diff) > F.lit(tolerance))
+    ).select(
+        "strategy_name",
+        "trade_date",
+        F.col("stored_value"),
+        F.col("portfolio_value").alias("recomputed_value"),
+        diff.alias("difference"),
+    )
+
+
+def drawdown_periods(equity: DataFrame) -> DataFrame:
+    """Each equity curve's drawdown episodes: peak, trough, recovery and depth.
+
+    The peak is the highest value so far, starting from 1 for the missing
+    seed row. An episode runs from a row at the peak through the rows below
+    it; it recovers on the first later row back at or above that peak.
+    ``peak_date`` is NULL when the curve starts below 1; ``recovery_date`` is
+    NULL while the episode is still open. Rows with a NULL value are skipped.
+    """
+    running = (
+        Window.partitionBy("strategy_name")
+        .orderBy("trade_date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    v = F.col("v")
+    marked = (
+        equity.where(F.col("portfolio_value").isNotNull())
+        .select("strategy_name", "trade_date", F.col("portfolio_value").cast("double").alias("v"))
+        .withColumn("peak", F.greatest(F.lit(1.0), F.max(v).over(running)))
+        .withColumn("at_peak", v >= F.col("peak"))
+        .withColumn("episode", F.sum(F.col("at_peak").cast("int")).over(running))
+    )
+    episodes = marked.groupBy("strategy_name", "episode").agg(
+        F.min(F.when(F.col("at_peak"), F.col("trade_date"))).alias("peak_date"),
+        F.max("peak").alias("peak_value"),
+        F.min(F.struct("v", "trade_date"))["trade_date"].alias("trough_date"),
+        F.min("v").alias("trough_value"),
+        F.count(F.when(~F.col("at_peak"), 1)).alias("n_below"),
+        F.min("trade_date").alias("first_date"),
+    )
+    nxt = Window.partitionBy("strategy_name").orderBy("episode")
+    return (
+        episodes.withColumn("recovery_date", F.lead("first_date").over(nxt))
+        .where(F.col("n_below") > 0)
+        .select(
+            "strategy_name",
+            "peak_date",
+            "trough_date",
+            "recovery_date",
+            "peak_value",
+            "trough_value",
+            (F.col("trough_value") / F.col("peak_value") - F.lit(1.0)).alias("depth"),
+            F.col("n_below").alias("days_below_peak"),
+        )
+    )
+
+
+def signal_drift(prices: DataFrame, signals: DataFrame) -> DataFrame:
+    """How far each ticker's stored signals are from a fresh computation over stored prices.
+
+    Per ticker: keys in both (``n_compared``), of those the rows where any of
+    the seven values differs, NULLs compared as values (``n_differ``, with the
+    first such date), price rows without a stored signal row (``n_missing``)
+    and stored signal rows without a price row (``n_orphan``), which a refresh
+    keeps unchanged.
+    """
+    fresh = compute_signals(prices).select(
+        "ticker", "trade_date", *[F.col(c).alias(f"f_{c}") for c in SIGNAL_VALUES], F.lit(True).alias("_fresh")
+    )
+    stored = signals.select("ticker", "trade_date", *SIGNAL_VALUES, F.lit(True).alias("_stored"))
+    both = fresh.join(stored, ["ticker", "trade_date"], "full_outer")
+    same = F.lit(True)
+    for c in SIGNAL_VALUES:
+        same = same & F.col(c).eqNullSafe(F.col(f"f_{c}"))
+    compared = F.col("_fresh").isNotNull() & F.col("_stored").isNotNull()
+    differs = compared & ~same
+    return both.groupBy("ticker").agg(
+        F.count(F.when(compared, 1)).alias("n_compared"),
+        F.count(F.when(differs, 1)).alias("n_differ"),
+        F.min(F.when(differs, F.col("trade_date"))).alias("first_differ_date"),
+        F.count(F.when(F.col("_stored").isNull(), 1)).alias("n_missing"),
+        F.count(F.when(F.col("_fresh").isNull(), 1)).alias("n_orphan"),
+    )
+
+
+EQUITY_DRIFT_SQL = """
+WITH r AS (
+  SELECT strategy_name, trade_date, portfolio_value AS stored_value,
+         product(1 + coalesce(CAST(daily_return AS DOUBLE), 0)) OVER (
+           PARTITION BY strategy_name ORDER BY trade_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS recomputed_value
+  FROM backtest_equity
+)
+SELECT strategy_name, trade_date, stored_value, recomputed_value,
+       CAST(stored_value AS DOUBLE) - recomputed_value AS difference
+FROM r
+WHERE (stored_value IS NULL) <> (recomputed_value IS NULL)
+   OR abs(CAST(stored_value AS DOUBLE) - recomputed_value) > 1e-6
+"""
+
+DRAWDOWN_PERIODS_SQL = """
+WITH m AS (
+  SELECT strategy_name, trade_date, CAST(portfolio_value AS DOUBLE) AS v,
+         greatest(1.0, max(CAST(portfolio_value AS DOUBLE)) OVER w) AS peak
+  FROM backtest_equity WHERE portfolio_value IS NOT NULL
+  WINDOW w AS (PARTITION BY strategy_name ORDER BY trade_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), e AS (
+  SELECT *, v >= peak AS at_peak,
+         sum(CASE WHEN v >= peak THEN 1 ELSE 0 END) OVER (
+           PARTITION BY strategy_name ORDER BY trade_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM m
+), g AS (
+  SELECT strategy_name, episode,
+         min(CASE WHEN at_peak THEN trade_date END) AS peak_date,
+         max(peak) AS peak_value, min(struct_pack(v := v, d := trade_date)).d AS trough_date,
+         min(v) AS trough_value,
+         count(*) FILTER (WHERE NOT at_peak) AS n_below, min(trade_date) AS first_date
+  FROM e GROUP BY strategy_name, episode
+), r AS (
+  SELECT *, lead(first_date) OVER (PARTITION BY strategy_name ORDER BY episode) AS recovery_date FROM g
+)
+SELECT strategy_name, peak_date, trough_date, recovery_date, peak_value, trough_value,
+       trough_value / peak_value - 1 AS depth, n_below AS days_below_peak
+FROM r WHERE n_below > 0
+"""
+
+SIGNAL_DRIFT_SQL = f"""
+WITH f AS ({COMPUTE_SIGNALS_SQL}),
+b AS (
+  SELECT coalesce(f.ticker, s.ticker) AS ticker, coalesce(f.trade_date, s.trade_date) AS trade_date,
+         f.ticker IS NOT NULL AS is_fresh, s.ticker IS NOT NULL AS is_stored,
+         (f.momentum_12_1 IS DISTINCT FROM s.momentum_12_1 OR f.sma_20 IS DISTINCT FROM s.sma_20
+          OR f.sma_50 IS DISTINCT FROM s.sma_50 OR f.sma_200 IS DISTINCT FROM s.sma_200
+          OR f.sma_stack_flag IS DISTINCT FROM s.sma_stack_flag OR f.rsi_14 IS DISTINCT FROM s.rsi_14
+          OR f.rsi_band IS DISTINCT FROM s.rsi_band) AS differs
+  FROM f FULL OUTER JOIN daily_signals s ON f.ticker = s.ticker AND f.trade_date = s.trade_date
+)
+SELECT ticker,
+       count(*) FILTER (WHERE is_fresh AND is_stored) AS n_compared,
+       count(*) FILTER (WHERE is_fresh AND is_stored AND differs) AS n_differ,
+       min(trade_date) FILTER (WHERE is_fresh AND is_stored AND differs) AS first_differ_date,
+       count(*) FILTER (WHERE NOT is_stored) AS n_missing,
+       count(*) FILTER (WHERE NOT is_fresh) AS n_orphan
+FROM b GROUP BY ticker
+"""

@@ -172,6 +172,18 @@ def performance_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.performance_summary(_t(spark, root, "backtest_equity"))
 
 
+def equity_drift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.equity_drift(_t(spark, root, "backtest_equity"))
+
+
+def drawdown_periods(spark: SparkSession, root: str) -> DataFrame:
+    return reports.drawdown_periods(_t(spark, root, "backtest_equity"))
+
+
+def signal_drift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.signal_drift(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
+
+
 # Bar feed.
 
 

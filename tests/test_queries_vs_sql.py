@@ -43,6 +43,9 @@ CASES = [
     (q.price_sma_series, reports.PRICE_SMA_SERIES_SQL, 0, True),
     (q.tickers_missing_from_latest, reports.TICKERS_MISSING_FROM_LATEST_SQL, 0, False),
     (q.performance_summary, reports.PERFORMANCE_SUMMARY_SQL, 0, False),
+    (q.equity_drift, reports.EQUITY_DRIFT_SQL, 0, False),
+    (q.drawdown_periods, reports.DRAWDOWN_PERIODS_SQL, 0, False),
+    (q.signal_drift, reports.SIGNAL_DRIFT_SQL, 0, False),
     (q.coerce_price_rows, ingest.COERCE_PRICE_ROWS_SQL, 0, False),
     (q.filter_universe, ingest.FILTER_UNIVERSE_SQL, 0, False),
     (q.filter_date_range, ingest.FILTER_DATE_RANGE_SQL, 0, False),
