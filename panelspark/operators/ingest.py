@@ -63,13 +63,16 @@ def filter_date_range(
 
     ``None`` for either bound leaves that side open.
     """
-    d = F.col(date_col)
-    cond = F.lit(True)
+    return bars.where(_in_range(F.col(date_col), start, end))
+
+
+def _in_range(d: Column, start: str | dt.date | None, end: str | dt.date | None) -> Column:
+    cond = d.isNotNull()
     if start is not None:
         cond = cond & (d >= _date(start))
     if end is not None:
         cond = cond & (d < _date(end))
-    return bars.where(cond)
+    return cond
 
 
 def validate_keys(bars: DataFrame) -> DataFrame:
@@ -96,6 +99,26 @@ def assert_keys_present(bars: DataFrame, what: str = "batch", date_col: str = "t
         raise ValueError(f"{what} holds a NULL key (ticker, trade_date); nothing was written")
 
 
+def feed_check(
+    bars: DataFrame,
+    universe: DataFrame,
+    start: str | dt.date | None = DEFAULT_START,
+    end: str | dt.date | None = RUN_DAY,
+) -> tuple[int, int]:
+    """(lines with a NULL ticker or date, candidate lines of universe tickers in the window), in one job."""
+    members = universe.select("ticker").distinct().withColumn("_member", F.lit(True))
+    candidate = F.col("_member").isNotNull() & _in_range(F.col("bar_date"), start, end)
+    row = (
+        bars.join(members, "ticker", "left")
+        .agg(
+            F.count(F.when(F.col("ticker").isNull() | F.col("bar_date").isNull(), 1)).alias("null_keys"),
+            F.count(F.when(candidate, 1)).alias("candidates"),
+        )
+        .collect()[0]
+    )
+    return int(row["null_keys"]), int(row["candidates"])
+
+
 def missing_tickers(
     universe: DataFrame, bars: DataFrame, start: str | dt.date | None = DEFAULT_START
 ) -> DataFrame:
