@@ -16,21 +16,18 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, from the session.
 
-    Reads ``spark.checkpoint.dir``. A local-mode session without it gets a new
-    temporary folder, which also becomes its checkpoint folder; a cluster
-    session without it is an error, since executors need a shared path.
+    Reads ``spark.checkpoint.dir``, then the context's checkpoint folder. A
+    local-mode session with neither gets a new temporary folder, which also
+    becomes its checkpoint folder; a cluster session without one is an
+    error, since executors need a shared path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="panelspark-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelspark-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
