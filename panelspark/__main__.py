@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     sub.choices["stream"].add_argument("--landing", required=True, help="folder where bar files land")
     sub.choices["stream"].add_argument("--checkpoint", required=True, help="stream progress folder")
     sub.choices["stream"].add_argument("--continuous", action="store_true")
+    sub.choices["stream"].add_argument("--format", choices=["parquet", "csv"], default="csv",
+                                       help="landed file format: vendor CSV or Parquet feed lines")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"panelspark-{args.command}").getOrCreate()
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         query = start_bar_ingest(
             store, args.landing, args.checkpoint, universe, args.start,
-            refresh_signals=True, available_now=not args.continuous,
+            refresh_signals=True, available_now=not args.continuous, file_format=args.format,
         )
         query.awaitTermination()
 

@@ -233,3 +233,33 @@ def test_daily_refresh_restart_reaches_the_same_tables(spark):
         assert table(stopped, name) == table(whole, name), name
     latest = [tuple(r) for r in result.latest.collect()]
     assert latest == sorted(latest, key=lambda r: r[0]) and len({r[0] for r in latest}) == len(latest)
+
+
+def test_csv_stream_loads_like_a_batch_of_the_same_files(spark):
+    from panelspark.sources.bar_files import landed_bars, read_raw_lines
+
+    universe = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
+    landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ckpt-")
+    streamed = new_store(spark)
+    header = "Date,Open,High,Low,Close,Adj Close,Volume"
+    waves = [
+        {"v1/AAA_00000001.csv": [header, "2021-06-01,1,1,1,1,1.5,10", "2021-06-02,1,1,1,1,1.6,"]},
+        {
+            "v2/AAA_00000002.csv": [header, "2021-06-02,1,1,1,1,9.9,10", "2021-06-03,1,1,1,1,1.7,10.9"],
+            "v2/BBB_00000003.csv": [header, ",BBB,BBB,BBB,BBB,BBB,BBB", "2021-06-01,2,2,2,2,2.5,5"],
+        },
+    ]
+    for files in waves:
+        for name, lines in files.items():
+            _write(f"{landing}/{name}", lines)
+        start_bar_ingest(streamed, landing, checkpoint, universe, file_format="csv").awaitTermination()
+    got = {(r["ticker"], r["trade_date"]): r["adj_close"] for r in streamed.read("prices_daily").collect()}
+    assert got == {
+        ("AAA", D1): Decimal("1.500000"),
+        ("AAA", D2): Decimal("1.600000"),
+        ("AAA", D3): Decimal("1.700000"),
+        ("BBB", D1): Decimal("2.500000"),
+    }
+    batch = new_store(spark)
+    jobs.ingest_prices(batch, landed_bars(read_raw_lines(spark, landing), landing), universe, end=None)
+    assert table(streamed, "prices_daily") == table(batch, "prices_daily")
