@@ -4,8 +4,9 @@
     python -m panelspark stream  --store /shared/panel --landing /landing/bars --universe /ref/universe.parquet
 
 ``refresh`` runs the nightly refresh (load, signals, backtest, CSV export) on
-a store; ``stream`` runs the bar-ingest stream over what has landed, with
-signal refresh, and stops (schedule it, or pass ``--continuous``). ``--attach``
+a store; ``stream`` runs the bar-ingest stream over what has landed (vendor
+CSV files by default, ``--format parquet`` for feed-line files), with signal
+refresh, and stops (schedule it, or pass ``--continuous``). ``--attach``
 names a folder of ``<table>.parquet`` files that the store starts from.
 """
 
