@@ -3,7 +3,6 @@
 from panelspark.functions.numeric import (
     dec6,
     exact_mean,
-    finite_or_null,
     to_price,
     to_volume,
 )
@@ -12,7 +11,6 @@ from panelspark.functions.signals import rsi_band, rsi_from_sums, stack_flag
 __all__ = [
     "dec6",
     "exact_mean",
-    "finite_or_null",
     "to_price",
     "to_volume",
     "rsi_band",

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from panelspark.schemas import DEC_SQL
 
 
-def finite_or_null(c: Column) -> Column:
-    """A double with NaN and infinities replaced by NULL."""
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
-
-
 def dec6(c: Column) -> Column:
     """Round to six decimals, half away from zero; NULL for NaN or overflow."""
     return c.try_cast(DEC_SQL)

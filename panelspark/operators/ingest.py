@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import finite_or_null, to_price, to_volume
+from panelspark.functions.numeric import to_price, to_volume
 from panelspark.schemas import DEFAULT_START, PRICE_COLUMNS
 
 PRICE_FIELDS = ["open", "high", "low", "close", "adj_close"]
@@ -127,9 +127,11 @@ def missing_tickers(
     Lines with NULL or NaN prices still count as data.
     """
     since = _date(start)
+    in_window = F.col("bar_date") >= since if since is not None else F.col("bar_date").isNotNull()
+    before = F.col("bar_date") < since if since is not None else F.lit(False)
     per_ticker = bars.groupBy("ticker").agg(
-        F.count(F.when(F.col("bar_date") >= since, 1)).alias("in_window"),
-        F.count(F.when(F.col("bar_date") < since, 1)).alias("lines_before_window"),
+        F.count(F.when(in_window, 1)).alias("in_window"),
+        F.count(F.when(before, 1)).alias("lines_before_window"),
     )
     return (
         universe.select("ticker")
@@ -234,11 +236,6 @@ def preview_prices(bars: DataFrame, n: int = 5) -> DataFrame:
     return bars.orderBy("ticker", "bar_date", "received_at", "delivery_id").limit(n)
 
 
-def finite_prices(bars: DataFrame) -> DataFrame:
-    """Feed lines with NaN and infinite prices set to NULL, other columns unchanged."""
-    return bars.withColumns({c: finite_or_null(F.col(c)) for c in PRICE_FIELDS})
-
-
 COERCE_PRICE_ROWS_SQL = """
 SELECT ticker, bar_date AS trade_date,
        CASE WHEN NOT isnan(open) THEN CAST(open AS DECIMAL(18,6)) END AS open,
