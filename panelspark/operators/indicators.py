@@ -6,9 +6,11 @@ windows share one partitioning (ticker) and one ordering (trade_date), so the
 whole signal set costs a single shuffle and a single sort; Spark evaluates the
 window nodes on the same sorted partitions.
 
-Moving sums are taken as differences of running sums (``C[i] - C[i-n]``),
+Moving averages are taken as differences of running sums (``C[i] - C[i-n]``),
 which is linear in the rows of a ticker instead of linear in rows times frame
-length, and exact because prices are decimals. A ticker's rows are bounded by
+length, and exact because prices are decimals; the short 14-row sums of the
+RSI use a sliding frame. The signals take two window passes over the same
+sorted partitions. A ticker's rows are bounded by
 the number of trading days in its history, so a window partition never grows
 with the number of tickers.
 """
@@ -77,23 +79,18 @@ def signal_inputs(prices: DataFrame) -> DataFrame:
             "momentum": F.col("momentum_ratio") - F.lit(1.0),
         }
     )
-    runs = split.withColumns(
-        {
-            "gain_run": F.sum("gain").over(_running()),
-            "loss_run": F.sum("loss").over(_running()),
-        }
-    )
+    last_14 = _by_ticker().rowsBetween(-(RSI_LENGTH - 1), Window.currentRow)
     full = F.col("row") >= F.lit(RSI_LENGTH)
     cols: dict[str, Column] = {
-        "gain_sum": F.when(full, _trailing_sum(F.col("gain_run"), RSI_LENGTH)),
-        "loss_sum": F.when(full, _trailing_sum(F.col("loss_run"), RSI_LENGTH)),
+        "gain_sum": F.when(full, F.sum("gain").over(last_14)),
+        "loss_sum": F.when(full, F.sum("loss").over(last_14)),
     }
     for n in SMA_LENGTHS:
         complete = _trailing_sum(F.col("count_run"), n) == F.lit(n)
         cols[f"sma_{n}_exact"] = F.when(
             complete, exact_mean(_trailing_sum(F.col("price_run"), n), n)
         )
-    return runs.withColumns(cols)
+    return split.withColumns(cols)
 
 
 def compute_signals(prices: DataFrame) -> DataFrame:
