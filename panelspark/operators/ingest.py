@@ -148,6 +148,16 @@ def assert_any_covered(universe: DataFrame, bars: DataFrame, start: str | dt.dat
         raise RuntimeError("no universe ticker has bars in the load window")
 
 
+def _arrival_order(coerced: DataFrame) -> Column:
+    """Sort key of a line among the lines of its key: earliest arrival, then smaller
+    delivery, then fewer NULL fields, then smaller values."""
+    payload = PRICE_COLUMNS[2:]
+    n_nulls = sum((F.col(c).isNull().cast("int") for c in payload), F.lit(0))
+    return F.struct(
+        F.col("received_at"), F.col("delivery_id"), n_nulls.alias("n_nulls"), *[F.col(c) for c in payload]
+    )
+
+
 def first_arrivals(coerced: DataFrame) -> DataFrame:
     """The earliest-received line of each (ticker, trade_date), ties to the smaller delivery.
 
@@ -157,11 +167,7 @@ def first_arrivals(coerced: DataFrame) -> DataFrame:
     map side before the shuffle.
     """
     payload = PRICE_COLUMNS[2:]
-    n_nulls = sum((F.col(c).isNull().cast("int") for c in payload), F.lit(0))
-    best = F.min(
-        F.struct(F.col("received_at"), F.col("delivery_id"), n_nulls.alias("n_nulls"), *[F.col(c) for c in payload])
-    ).alias("w")
-    return coerced.groupBy("ticker", "trade_date").agg(best).select(
+    return coerced.groupBy("ticker", "trade_date").agg(F.min(_arrival_order(coerced)).alias("w")).select(
         "ticker", "trade_date", *[F.col(f"w.{c}").alias(c) for c in payload]
     )
 
@@ -188,43 +194,32 @@ def restated_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Keys whose feed lines and stored row carry two or more distinct six-decimal adj_close values.
 
     ``kept_value`` is what first-write-wins keeps: the stored value when the
-    key is stored, else that of the line :func:`first_arrivals` picks.
-    Distinct values are found by a (key, value) aggregate before the per-key
-    count, so copies of a hot key collapse on the map side.
+    key is stored, else that of the line :func:`first_arrivals` picks. Feed
+    lines and stored rows go through one aggregate per key; its distinct
+    count is planned as a (key, value) aggregate first, so copies of a hot key
+    collapse on the map side.
     """
     key = ["ticker", "trade_date"]
-    lines = bars.select(
-        "ticker",
-        F.col("bar_date").alias("trade_date"),
-        to_price(F.col("adj_close")).alias("v"),
-        "received_at",
-        "delivery_id",
+    coerced = coerce_price_rows(bars)
+    lines = coerced.select(
+        *key, F.col("adj_close").alias("v"), _arrival_order(coerced).alias("ord"), F.lit(False).alias("is_stored")
     )
-    per_key = (
-        first_arrivals(coerce_price_rows(bars))
-        .select(*key, F.col("adj_close").alias("first_v"))
-        .join(
-            stored.select(*key, F.col("adj_close").alias("stored_v"), F.lit(True).alias("is_stored")),
-            key,
-            "left",
-        )
+    kept = stored.select(
+        *key, F.col("adj_close").alias("v"), F.lit(None).cast(lines.schema["ord"].dataType).alias("ord"),
+        F.lit(True).alias("is_stored"),
     )
-    values = (
-        lines.select(*key, "v")
-        .unionByName(per_key.select(*key, F.col("stored_v").alias("v")))
-        .where(F.col("v").isNotNull())
-        .distinct()
-        .groupBy(*key)
-        .agg(
-            F.count(F.lit(1)).alias("n_values"),
-            F.min("v").alias("min_value"),
-            F.max("v").alias("max_value"),
-        )
-        .where(F.col("n_values") >= 2)
+    per_key = lines.unionByName(kept).groupBy(*key).agg(
+        F.count(F.when(~F.col("is_stored"), 1)).alias("n_lines"),
+        F.max(F.col("is_stored")).alias("has_stored"),
+        F.max(F.when(F.col("is_stored"), F.col("v"))).alias("stored_v"),
+        F.min("ord").alias("first"),
+        F.countDistinct("v").alias("n_values"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
     )
-    return values.join(per_key, key, "inner").select(
+    return per_key.where((F.col("n_lines") > 0) & (F.col("n_values") >= 2)).select(
         *key,
-        F.when(F.col("is_stored"), F.col("stored_v")).otherwise(F.col("first_v")).alias("kept_value"),
+        F.when(F.col("has_stored"), F.col("stored_v")).otherwise(F.col("first.adj_close")).alias("kept_value"),
         "min_value",
         "max_value",
         "n_values",
