@@ -99,24 +99,50 @@ def assert_keys_present(bars: DataFrame, what: str = "batch", date_col: str = "t
         raise ValueError(f"{what} holds a NULL key (ticker, trade_date); nothing was written")
 
 
-def feed_check(
+def ticker_coverage(
     bars: DataFrame,
-    universe: DataFrame,
     start: str | dt.date | None = DEFAULT_START,
     end: str | dt.date | None = RUN_DAY,
-) -> tuple[int, int]:
-    """(lines with a NULL ticker or date, candidate lines of universe tickers in the window), in one job."""
+) -> DataFrame:
+    """Per feed ticker (NULL included): lines in the load window, from the start on, before it, without a date.
+
+    One aggregate over the feed, combined on the map side; the result has one
+    row per ticker, and both the load checks and the missing-ticker report
+    read it.
+    """
+    d = F.col("bar_date")
+    since = _date(start)
+    return bars.groupBy("ticker").agg(
+        F.count(F.when(_in_range(d, start, end), 1)).alias("in_load_window"),
+        F.count(F.when(d >= since if since is not None else d.isNotNull(), 1)).alias("in_window"),
+        F.count(F.when(d < since if since is not None else F.lit(False), 1)).alias("lines_before_window"),
+        F.count(F.when(d.isNull(), 1)).alias("null_dates"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+def feed_check(coverage: DataFrame, universe: DataFrame) -> tuple[int, int]:
+    """(lines with a NULL ticker or date, candidate lines of universe tickers in the load window)."""
     members = universe.select("ticker").distinct().withColumn("_member", F.lit(True))
-    candidate = F.col("_member").isNotNull() & _in_range(F.col("bar_date"), start, end)
     row = (
-        bars.join(members, "ticker", "left")
+        coverage.join(members, "ticker", "left")
         .agg(
-            F.count(F.when(F.col("ticker").isNull() | F.col("bar_date").isNull(), 1)).alias("null_keys"),
-            F.count(F.when(candidate, 1)).alias("candidates"),
+            F.sum(F.when(F.col("ticker").isNull(), F.col("lines")).otherwise(F.col("null_dates"))).alias("null_keys"),
+            F.sum(F.when(F.col("_member"), F.col("in_load_window"))).alias("candidates"),
         )
         .collect()[0]
     )
-    return int(row["null_keys"]), int(row["candidates"])
+    return int(row["null_keys"] or 0), int(row["candidates"] or 0)
+
+
+def missing_from_coverage(universe: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Universe tickers without a line from the start on, with their count of earlier lines."""
+    return (
+        universe.select("ticker")
+        .join(coverage, "ticker", "left")
+        .where(F.coalesce(F.col("in_window"), F.lit(0)) == 0)
+        .select("ticker", F.coalesce(F.col("lines_before_window"), F.lit(0)).alias("lines_before_window"))
+    )
 
 
 def missing_tickers(
@@ -126,19 +152,7 @@ def missing_tickers(
 
     Lines with NULL or NaN prices still count as data.
     """
-    since = _date(start)
-    in_window = F.col("bar_date") >= since if since is not None else F.col("bar_date").isNotNull()
-    before = F.col("bar_date") < since if since is not None else F.lit(False)
-    per_ticker = bars.groupBy("ticker").agg(
-        F.count(F.when(in_window, 1)).alias("in_window"),
-        F.count(F.when(before, 1)).alias("lines_before_window"),
-    )
-    return (
-        universe.select("ticker")
-        .join(per_ticker, "ticker", "left")
-        .where(F.coalesce(F.col("in_window"), F.lit(0)) == 0)
-        .select("ticker", F.coalesce(F.col("lines_before_window"), F.lit(0)).alias("lines_before_window"))
-    )
+    return missing_from_coverage(universe, ticker_coverage(bars, start, None))
 
 
 def assert_any_covered(universe: DataFrame, bars: DataFrame, start: str | dt.date | None = DEFAULT_START) -> None:

@@ -49,13 +49,17 @@ def ingest_prices(
     tickers without bars are written to the ``missing_tickers`` report. Fails
     without writing when a candidate has a NULL key or there is no candidate.
     """
-    null_keys, n_candidates = ingest.feed_check(bars, universe, start, end)
-    if null_keys:
-        raise ValueError("bar feed holds a NULL key (ticker, bar_date); nothing was written")
-    if n_candidates == 0:
-        raise RuntimeError("no bars of universe tickers in the load window; nothing was written")
+    coverage = ingest.ticker_coverage(bars, start, end).cache()
+    try:
+        null_keys, n_candidates = ingest.feed_check(coverage, universe)
+        if null_keys:
+            raise ValueError("bar feed holds a NULL key (ticker, bar_date); nothing was written")
+        if n_candidates == 0:
+            raise RuntimeError("no bars of universe tickers in the load window; nothing was written")
+        store.replace("missing_tickers", ingest.missing_from_coverage(universe, coverage))
+    finally:
+        coverage.unpersist()
     candidates = load_candidates(bars, universe, start, end)
-    store.replace("missing_tickers", ingest.missing_tickers(universe, bars, start))
     stored = store.read("prices_daily")
     store.append("prices_daily", ingest.new_price_rows(candidates, stored))
     return store.read("prices_daily")
