@@ -52,7 +52,8 @@ def _trailing_sum(running: Column, n: int) -> Column:
 def signal_inputs(prices: DataFrame) -> DataFrame:
     """Price panel with every intermediate of the signals, unrounded.
 
-    Adds: ``row`` (1-based row of the ticker), ``delta``, ``gain``, ``loss``,
+    Adds: ``row`` (1-based row of the ticker), ``bad_key`` (a NULL key part
+    or a date repeated within the ticker), ``delta``, ``gain``, ``loss``,
     ``gain_sum``/``loss_sum`` (last 14 rows), ``sma_<n>_exact`` and
     ``momentum`` (double). Unused columns are pruned by the optimizer, so each
     single-signal query only computes what it selects.
@@ -70,6 +71,11 @@ def signal_inputs(prices: DataFrame) -> DataFrame:
         ).alias("momentum_ratio"),
         F.coalesce(F.sum(p).over(_running()), F.lit(0)).alias("price_run"),
         F.count(p).over(_running()).alias("count_run"),
+        (
+            F.col("ticker").isNull()
+            | F.col("trade_date").isNull()
+            | F.coalesce(F.lag("trade_date", 1).over(_by_ticker()) == F.col("trade_date"), F.lit(False))
+        ).alias("bad_key"),
     )
     d = F.col("delta")
     split = base.withColumns(
@@ -93,19 +99,27 @@ def signal_inputs(prices: DataFrame) -> DataFrame:
     return split.withColumns(cols)
 
 
-def compute_signals(prices: DataFrame) -> DataFrame:
+def compute_signals(prices: DataFrame, reject_bad_keys: bool = False) -> DataFrame:
     """The nine columns of ``daily_signals`` for every stored price row.
 
     momentum_12_1 = p[i-21] / p[i-252] - 1 (doubles); sma_n exact means of the
     last n rows, NULL unless all n prices exist; sma_stack_flag on unrounded
     means; rsi_14 = 100 - 100 / (1 + G/L) from 14-row sums of gains and losses;
     rsi_band on the exact RSI. Measures round half away from zero to six decimals.
+
+    With ``reject_bad_keys``, a NULL key part or a repeated (ticker, date)
+    fails the job that evaluates the rows; the check rides on the signal
+    windows' own sort, so it costs no extra pass over the prices.
     """
     s = signal_inputs(prices)
     g, l_ = F.col("gain_sum"), F.col("loss_sum")
     rsi = rsi_from_sums(g, l_)
+    ticker = F.col("ticker")
+    if reject_bad_keys:
+        message = "signal batch has a NULL or repeated (ticker, trade_date) key; nothing was written"
+        ticker = F.when(F.col("bad_key"), F.raise_error(F.lit(message))).otherwise(ticker)
     return s.select(
-        "ticker",
+        ticker.alias("ticker"),
         "trade_date",
         dec6(F.col("momentum")).alias("momentum_12_1"),
         *[dec6(F.col(f"sma_{n}_exact")).alias(f"sma_{n}") for n in SMA_LENGTHS],

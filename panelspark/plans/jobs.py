@@ -20,7 +20,7 @@ from panelspark.operators import backtest as bt
 from panelspark.operators import indicators, ingest, views
 from panelspark.schemas import DEFAULT_START, STRATEGY_NAME, TOP_N
 from panelspark.sources.export import export_csv
-from panelspark.sources.store import PanelStore, assert_unique_keys
+from panelspark.sources.store import PanelStore
 
 log = logging.getLogger(__name__)
 
@@ -76,9 +76,9 @@ def insert_prices_if_absent(store: PanelStore, bars: DataFrame) -> DataFrame:
 def refresh_signals(store: PanelStore, prices: DataFrame | None = None) -> DataFrame:
     """Recomputes every ticker's signals from stored prices and upserts them whole."""
     prices = store.read("prices_daily") if prices is None else prices
-    assert_unique_keys(prices, ["ticker", "trade_date"], "signal batch")
     # One signal row per price row, so the price keys are the recomputed keys.
-    store.replace_keys("daily_signals", indicators.compute_signals(prices), prices)
+    # A NULL or repeated key fails the write, which then never commits.
+    store.replace_keys("daily_signals", indicators.compute_signals(prices, reject_bad_keys=True), prices)
     return store.read("daily_signals")
 
 

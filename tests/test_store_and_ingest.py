@@ -263,3 +263,11 @@ def test_csv_stream_loads_like_a_batch_of_the_same_files(spark):
     batch = new_store(spark)
     jobs.ingest_prices(batch, landed_bars(read_raw_lines(spark, landing), landing), universe, end=None)
     assert table(streamed, "prices_daily") == table(batch, "prices_daily")
+
+
+def test_repeated_price_key_rejects_the_signal_refresh(spark):
+    store = new_store(spark)
+    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1), price("X", D1, 2)], PRICES_DAILY))
+    with pytest.raises(Exception, match="repeated"):
+        jobs.refresh_signals(store)
+    assert store.versions("daily_signals") == []
