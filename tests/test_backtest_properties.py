@@ -20,6 +20,7 @@ def q6(x) -> Decimal:
 
 
 def random_panel(seed: int):
+    """A made-up panel: gaps, NULL and zero prices, NULL and tied momentum, orphan signals."""
     rnd = random.Random(seed)
     prices, signals = [], []
     for t in range(14):
@@ -80,6 +81,7 @@ def test_backtest_matches_direct_loops(spark, seed):
 
 
 def random_feed(seed: int):
+    """Made-up feed lines: repeated keys, NaN and NULL values, ties on arrival and delivery."""
     rnd = random.Random(seed)
     t0 = dt.datetime(2021, 1, 1)
     lines = []

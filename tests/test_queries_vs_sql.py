@@ -13,7 +13,7 @@ from panelspark.plans import jobs
 from panelspark.plans import panel_queries as q
 from tests.conftest import assert_same_rows, duck, panel
 
-# (query, reference statement, numeric tolerance, compare in order)
+# (query, DuckDB statement of the same result, numeric tolerance, compare in order)
 CASES = [
     (q.scan_price_history, indicators.SCAN_PRICE_HISTORY_SQL, 0, False),
     (q.momentum_12_1, indicators.MOMENTUM_12_1_SQL, 0, False),

@@ -120,6 +120,7 @@ def _write(path, lines):
 
 def test_header_layouts_give_the_same_rows(spark):
     root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up vendor files: the same two bars in the flat, two-level and reordered layouts.
     data = ["2021-06-01,1.5,2.5,0.5,2.0,1.75,100.0", "2021-06-02,,2.5,0.5,2.0,1.25,"]
     _write(f"{root}/a/AAA_00000001.csv", ["Date,Open,High,Low,Close,Adj Close,Volume"] + data)
     _write(
@@ -145,6 +146,7 @@ def test_header_layouts_give_the_same_rows(spark):
 
 def test_unknown_header_is_rejected(spark):
     root = tempfile.mkdtemp(prefix="landing-")
+    # A made-up vendor file whose first label is wrong on purpose.
     _write(f"{root}/X_00000001.csv", ["Day,Open,High,Low,Close,Adj Close,Volume", "2021-06-01,1,1,1,1,1,1"])
     with pytest.raises(LayoutError):
         scan_price_files(spark, root).collect()
