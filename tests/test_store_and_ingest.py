@@ -273,3 +273,23 @@ def test_repeated_price_key_rejects_the_signal_refresh(spark):
     with pytest.raises(Exception, match="repeated"):
         jobs.refresh_signals(store)
     assert store.versions("daily_signals") == []
+
+
+def test_replayed_micro_batch_after_a_stop_between_writes(spark):
+    from panelspark.streaming.bars import ingest_batch
+
+    universe = spark.createDataFrame([("X",)], "ticker string")
+    first = spark.createDataFrame([bar("X", D1 - dt.timedelta(days=i), 10.0 + i, i) for i in range(30)], BAR_FEED)
+    late = spark.createDataFrame([bar("X", D2, 50.0, 100, 2)], BAR_FEED)
+    store = new_store(spark)
+    ingest_batch(store, first, universe, refresh_signals=True)
+    # The late batch's price append commits, then the job stops before the signal write.
+    store.append("prices_daily", ingest.new_price_rows(jobs.load_candidates(late, universe, end=None),
+                                                       store.read("prices_daily")))
+    ingest_batch(store, late, universe, refresh_signals=True)
+    ingest_batch(store, late, universe, refresh_signals=True)
+    full = new_store(spark)
+    jobs.ingest_prices(full, first.unionByName(late), universe, end=None)
+    jobs.refresh_signals(full)
+    assert table(store, "prices_daily") == table(full, "prices_daily")
+    assert table(store, "daily_signals") == table(full, "daily_signals")
