@@ -14,8 +14,8 @@ partitioning of the full sort key:
    number of rows of its group in earlier partitions;
 4. rank = rows in earlier slices + position within the slice.
 
-The tagged slices are checkpointed to the shared checkpoint folder, so both
-uses of them read the same partitioning.
+The input and the tagged slices are checkpointed to the shared checkpoint
+folder, so every use of them reads the same rows and partitioning.
 """
 
 from __future__ import annotations
@@ -43,7 +43,13 @@ def rank_within(
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Adds ``name`` = row_number() within ``group`` by ``order``, exact at any group size."""
+    """Adds ``name`` = row_number() within ``group`` by ``order``, exact at any group size.
+
+    ``df`` is checkpointed first, so the size check and the ranking read the
+    same materialised rows instead of computing the input twice.
+    """
+    work_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if largest_group(df, group) <= max_group_rows:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return _ranged_rank(df, group, order, name, partitions)
@@ -51,7 +57,6 @@ def rank_within(
 
 def _ranged_rank(df: DataFrame, group: str, order: list[Column], name: str, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
-    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col(group), *order]
     tagged = (
