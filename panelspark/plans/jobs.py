@@ -47,7 +47,7 @@ def ingest_prices(
 
     Stored rows always win; a new key takes its first-arrived line. Universe
     tickers without bars are written to the ``missing_tickers`` report. Fails
-    without writing when a candidate has a NULL key or there is no candidate.
+    without writing when a feed line has a NULL key or there is no candidate.
     """
     coverage = ingest.ticker_coverage(bars, start, end).cache()
     try:
