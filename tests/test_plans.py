@@ -41,3 +41,30 @@ def test_date_window_reaches_the_scan(spark):
 def test_signal_scan_reads_three_columns(spark):
     text = plan(q.compute_signals(spark, panel("sf0.01")))
     assert "ReadSchema: struct<ticker:string,trade_date:date,adj_close:decimal(18,6)>" in text
+
+
+ALL_READ_ONLY = [
+    q.scan_price_history, q.momentum_12_1, q.sma_20, q.sma_50, q.sma_200, q.sma_stack_flag, q.price_delta,
+    q.gain_loss_split, q.avg_gain_loss, q.rsi_14, q.rsi_band, q.compute_signals, q.join_prices_signals,
+    q.daily_return, q.filter_valid_signals, q.top_n_momentum, q.equal_weight_return, q.backtest_top_momentum,
+    q.portfolio_value, q.latest_date_per_ticker, q.v_latest_signals, q.v_signal_history, q.v_backtest_equity,
+    q.price_sma_series, q.latest_signals_for_watchlist, q.tickers_missing_from_latest, q.performance_summary,
+    q.equity_drift, q.drawdown_periods, q.signal_drift, q.coerce_price_rows, q.filter_universe,
+    q.filter_date_range, q.validate_keys, q.restated_bars, q.preview_prices,
+]
+
+
+@pytest.mark.parametrize("query", ALL_READ_ONLY, ids=[f.__name__ for f in ALL_READ_ONLY])
+def test_no_pairing_joins(spark, query):
+    text = plan(query(spark, panel("sf0.01")))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_feed_copies_combine_before_the_shuffle(spark):
+    from panelspark.operators import ingest
+    from panelspark.sources.tables import read_table
+
+    bars = read_table(spark, panel("sf0.01"), "bar_feed")
+    text = plan(ingest.first_arrivals(ingest.coerce_price_rows(bars)))
+    assert "partial_min" in text
+    assert "partial_count" in plan(q.validate_keys(spark, panel("sf0.01")))
