@@ -293,3 +293,19 @@ def test_replayed_micro_batch_after_a_stop_between_writes(spark):
     jobs.refresh_signals(full)
     assert table(store, "prices_daily") == table(full, "prices_daily")
     assert table(store, "daily_signals") == table(full, "daily_signals")
+
+
+def test_prices_over_jdbc_read_in_slices(spark):
+    from panelspark.sources.tables import read_table_jdbc
+
+    # An in-process, in-memory database: no server and no port.
+    url = "jdbc:derby:memory:panel_prices;create=true"
+    rows = [price("X", D1 + dt.timedelta(days=i), 1 + i) for i in range(30)] + [price("Y", D1, None)]
+    spark.createDataFrame(rows, PRICES_DAILY).write.jdbc(url, "prices_daily", mode="overwrite")
+    df = read_table_jdbc(
+        spark, url, "prices_daily", partition_column="trade_date",
+        lower_bound="2021-06-01", upper_bound="2021-07-01", num_partitions=4,
+    )
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in PRICES_DAILY]
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
