@@ -42,50 +42,62 @@ def attached_store(spark: SparkSession, root: str, label: str) -> PanelStore:
 
 
 def scan_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored panel as (ticker, trade_date, price), price being the adjusted close."""
     return indicators.price_history(_t(spark, root, "prices_daily"))
 
 
 def momentum_12_1(spark: SparkSession, root: str) -> DataFrame:
+    """12-1 momentum of every stored price row: price 21 rows back over price 252 rows back, minus one."""
     return indicators.momentum_12_1(_t(spark, root, "prices_daily"))
 
 
 def sma_20(spark: SparkSession, root: str) -> DataFrame:
+    """20-row simple moving average of the adjusted close for every stored price row."""
     return indicators.sma(_t(spark, root, "prices_daily"), 20)
 
 
 def sma_50(spark: SparkSession, root: str) -> DataFrame:
+    """50-row simple moving average of the adjusted close for every stored price row."""
     return indicators.sma(_t(spark, root, "prices_daily"), 50)
 
 
 def sma_200(spark: SparkSession, root: str) -> DataFrame:
+    """200-row simple moving average of the adjusted close for every stored price row."""
     return indicators.sma(_t(spark, root, "prices_daily"), 200)
 
 
 def sma_stack_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Bullish stack flag (price > SMA20 > SMA50 > SMA200) for every stored price row."""
     return indicators.sma_stack_flag(_t(spark, root, "prices_daily"))
 
 
 def price_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the adjusted close from the ticker's previous row."""
     return indicators.price_delta(_t(spark, root, "prices_daily"))
 
 
 def gain_loss_split(spark: SparkSession, root: str) -> DataFrame:
+    """Non-negative gain and loss parts of each price change, the inputs of the RSI."""
     return indicators.gain_loss_split(_t(spark, root, "prices_daily"))
 
 
 def avg_gain_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Plain 14-row means of gains and losses, as the RSI uses them."""
     return indicators.avg_gain_loss(_t(spark, root, "prices_daily"))
 
 
 def rsi_14(spark: SparkSession, root: str) -> DataFrame:
+    """14-row RSI from simple means of gains and losses for every stored price row."""
     return indicators.rsi_14(_t(spark, root, "prices_daily"))
 
 
 def rsi_band(spark: SparkSession, root: str) -> DataFrame:
+    """Band (oversold, neutral, overbought) of every stored RSI value."""
     return indicators.classify_rsi(_t(spark, root, "daily_signals"))
 
 
 def compute_signals(spark: SparkSession, root: str) -> DataFrame:
+    """All nine signal columns recomputed from the stored prices."""
     return indicators.compute_signals(_t(spark, root, "prices_daily"))
 
 
@@ -97,30 +109,37 @@ def _joined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_prices_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored prices paired with stored momentum on the same ticker and date."""
     return bt.join_prices_signals(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
 
 
 def daily_return(spark: SparkSession, root: str) -> DataFrame:
+    """Daily return per ticker over the paired price and signal rows, missing prices filled forward."""
     return bt.with_daily_return(_joined(spark, root)).select("ticker", "trade_date", "daily_return")
 
 
 def filter_valid_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Paired rows with both momentum and a daily return, the backtest's candidates."""
     return bt.filter_valid_signals(bt.with_daily_return(_joined(spark, root)))
 
 
 def top_n_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-momentum candidates of each date with their ranks."""
     return bt.top_n_momentum(bt.filter_valid_signals(bt.with_daily_return(_joined(spark, root))))
 
 
 def equal_weight_return(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weight mean return of each date's top-ten picks."""
     return bt.equal_weight_return(top_n_momentum(spark, root))
 
 
 def backtest_top_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Equity curve of the daily top-ten momentum portfolio from stored prices and signals."""
     return bt.backtest_top_momentum(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
 
 
 def portfolio_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored curve recompounded from its stored daily returns."""
     return bt.portfolio_value(_t(spark, root, "backtest_equity"))
 
 
@@ -128,22 +147,27 @@ def portfolio_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_date_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Newest signal date of each ticker."""
     return views.latest_date_per_ticker(_t(spark, root, "daily_signals"))
 
 
 def v_latest_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's newest signals with that day's price, for the screener."""
     return views.v_latest_signals(_t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"))
 
 
 def v_signal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price and signals of every ticker and date that has both, for history charts."""
     return views.v_signal_history(_t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"))
 
 
 def v_backtest_equity(spark: SparkSession, root: str) -> DataFrame:
+    """All stored equity curves in strategy and date order."""
     return views.v_backtest_equity(_t(spark, root, "backtest_equity"))
 
 
 def screen_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Every screener rule applied to the latest signals, with ranks within each rule."""
     latest = views.v_latest_signals(
         _t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"), ordered=False
     )
@@ -151,36 +175,43 @@ def screen_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_sma_series(spark: SparkSession, root: str) -> DataFrame:
+    """Price and moving-average history of each watchlist's tickers."""
     return reports.price_sma_series(
         _t(spark, root, "watchlist_items"), _t(spark, root, "daily_signals"), _t(spark, root, "prices_daily")
     )
 
 
 def latest_signals_for_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Latest signals of each watchlist's tickers."""
     return reports.latest_signals_for_watchlist(
         _t(spark, root, "watchlist_items"), _t(spark, root, "daily_signals"), _t(spark, root, "prices_daily")
     )
 
 
 def tickers_missing_from_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Why universe tickers are absent from the latest-signals view."""
     return reports.tickers_missing_from_latest(
         _t(spark, root, "ticker_universe"), _t(spark, root, "daily_signals"), _t(spark, root, "prices_daily")
     )
 
 
 def performance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Span, returns, volatility, Sharpe and drawdown of each stored equity curve."""
     return reports.performance_summary(_t(spark, root, "backtest_equity"))
 
 
 def equity_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored equity rows that disagree with their recompounded value."""
     return reports.equity_drift(_t(spark, root, "backtest_equity"))
 
 
 def drawdown_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Drawdown episodes of each stored equity curve."""
     return reports.drawdown_periods(_t(spark, root, "backtest_equity"))
 
 
 def signal_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, how far stored signals are from a fresh computation."""
     return reports.signal_drift(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
 
 
@@ -188,32 +219,39 @@ def signal_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coerce_price_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines converted to stored price types, one row per line."""
     return ingest.coerce_price_rows(_t(spark, root, "bar_feed"))
 
 
 def filter_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines of universe tickers."""
     return ingest.filter_universe(_t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe"))
 
 
 def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines dated from 2015-01-01 up to, not including, 2025-07-01."""
     return ingest.filter_date_range(_t(spark, root, "bar_feed"), DATE_RANGE_START, DATE_RANGE_END)
 
 
 def validate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Feed keys that are NULL or repeated, with their distinct adjusted closes."""
     return ingest.validate_keys(_t(spark, root, "bar_feed"))
 
 
 def missing_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Universe tickers without feed lines from 2015-01-01; fails when none has any."""
     universe, bars = _t(spark, root, "ticker_universe"), _t(spark, root, "bar_feed")
     ingest.assert_any_covered(universe, bars)
     return ingest.missing_tickers(universe, bars)
 
 
 def restated_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Feed keys whose lines or stored row disagree on the adjusted close."""
     return ingest.restated_bars(_t(spark, root, "bar_feed"), _t(spark, root, "prices_daily"))
 
 
 def preview_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The first five feed lines by ticker, date and arrival."""
     return ingest.preview_prices(_t(spark, root, "bar_feed"))
 
 
@@ -221,11 +259,13 @@ def preview_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_prices_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """The price table after merging every feed line first-write-wins."""
     store = attached_store(spark, root, "insert_prices_if_absent")
     return jobs.insert_prices_if_absent(store, _t(spark, root, "bar_feed"))
 
 
 def ingest_prices(spark: SparkSession, root: str, end: str | dt.date | None = ingest.RUN_DAY) -> DataFrame:
+    """The price table after loading universe tickers' lines in the load window."""
     store = attached_store(spark, root, "ingest_prices")
     return jobs.ingest_prices(
         store, _t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe"), end=end
@@ -233,20 +273,24 @@ def ingest_prices(spark: SparkSession, root: str, end: str | dt.date | None = in
 
 
 def refresh_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The signal table after recomputing all signals and upserting them."""
     return jobs.refresh_signals(attached_store(spark, root, "refresh_signals"))
 
 
 def refresh_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The equity table after running the backtest and upserting its rows."""
     return jobs.refresh_backtest(attached_store(spark, root, "refresh_backtest"))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly run (load, signals, backtest, CSV export); returns the latest signals."""
     store = attached_store(spark, root, "daily_refresh")
     result = jobs.daily_refresh(store, _t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe"))
     return result.latest
 
 
 def export_latest_signals_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the latest-signals CSV export, numbered from 1."""
     latest = views.v_latest_signals(_t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"))
     path = export_csv(latest, scratch_dir(spark, "export_latest_signals_csv"), ["ticker"])
     return read_lines(spark, path)
