@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import dec6
-from panelspark.schemas import DEC_SQL, STRATEGY_NAME, TOP_N
+from panelspark.operators.pairing import pair_by_key
+from panelspark.schemas import STRATEGY_NAME, TOP_N
 
 
 def _by_ticker() -> Window:
@@ -36,28 +37,14 @@ def join_prices_signals(prices: DataFrame, signals: DataFrame) -> DataFrame:
 def paired_prices_signals(prices: DataFrame, signals: DataFrame) -> DataFrame:
     """The rows of :func:`join_prices_signals`, partitioned and sorted by ticker and date.
 
-    Both tables are stacked and sorted per ticker by (date, side), so a price
-    row whose next row is the same day's signal row pairs with it (keys are
-    unique in each table). This costs one exchange by ticker, which the
+    Paired inside one exchange by ticker (:func:`pair_by_key`), which the
     return window that follows reuses, where a join would shuffle both sides
     by (ticker, trade_date) and the window would shuffle the result again.
     """
-    none = F.lit(None).cast(DEC_SQL)
-    stacked = prices.select(
-        "ticker", "trade_date", F.col("adj_close").alias("price"), none.alias("momentum_12_1"),
-        F.lit(0).alias("_side"),
-    ).unionByName(
-        signals.select("ticker", "trade_date", none.alias("price"), "momentum_12_1", F.lit(1).alias("_side"))
+    return pair_by_key(
+        prices.select("ticker", "trade_date", F.col("adj_close").alias("price")),
+        signals.select("ticker", "trade_date", "momentum_12_1"),
     )
-    w = Window.partitionBy("ticker").orderBy("trade_date", "_side")
-    nxt = {c: F.lead(c).over(w) for c in ("trade_date", "_side", "momentum_12_1")}
-    return stacked.select(
-        "ticker",
-        "trade_date",
-        "price",
-        nxt["momentum_12_1"].alias("momentum_12_1"),
-        ((F.col("_side") == 0) & (nxt["_side"] == 1) & (nxt["trade_date"] == F.col("trade_date"))).alias("_pair"),
-    ).where("_pair").drop("_pair")
 
 
 def with_daily_return(joined: DataFrame, fill_forward: bool = True) -> DataFrame:

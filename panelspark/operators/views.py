@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.pairing import pair_by_key
 from panelspark.schemas import SIGNAL_COLUMNS, SIGNAL_VALUES, VIEW_COLUMNS
 
 
@@ -40,11 +41,16 @@ def v_latest_signals(signals: DataFrame, prices: DataFrame, ordered: bool = True
 
 
 def v_signal_history(signals: DataFrame, prices: DataFrame, ordered: bool = True) -> DataFrame:
-    """Price and stored signals for every key present in both tables."""
-    out = signals.join(
+    """Price and stored signals for every key present in both tables, by ticker and date.
+
+    The two tables are paired inside one range exchange on ticker
+    (:func:`pair_by_key`), so the history comes out in (ticker, trade_date)
+    order without a join exchange or a separate global sort.
+    """
+    out = pair_by_key(
         prices.select("ticker", "trade_date", F.col("adj_close").alias("price")),
-        ["ticker", "trade_date"],
-        "inner",
+        signals.select("ticker", "trade_date", *SIGNAL_VALUES),
+        ordered=ordered,
     ).select("ticker", "trade_date", "price", *SIGNAL_VALUES)
     return out.orderBy("ticker", "trade_date") if ordered else out
 

@@ -68,3 +68,8 @@ def test_feed_copies_combine_before_the_shuffle(spark):
     text = plan(ingest.first_arrivals(ingest.coerce_price_rows(bars)))
     assert "partial_min" in text
     assert "partial_count" in plan(q.validate_keys(spark, panel("sf0.01")))
+
+
+def test_signal_history_needs_one_exchange(spark):
+    text = plan(q.v_signal_history(spark, panel("sf0.01")))
+    assert text.count("Exchange") == 1 and "rangepartitioning(ticker" in text
