@@ -309,3 +309,20 @@ def test_prices_over_jdbc_read_in_slices(spark):
     assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in PRICES_DAILY]
     assert df.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
+
+
+def test_command_line_refresh_writes_tables_and_export(spark, capsys):
+    from panelspark.__main__ import main
+    from tests.conftest import panel
+
+    root = panel("sf0.001")
+    store_root = tempfile.mkdtemp(prefix="store-")
+    main([
+        "refresh", "--store", store_root, "--attach", root,
+        "--bars", f"{root}/bar_feed.parquet", "--universe", f"{root}/ticker_universe.parquet",
+    ])
+    csv_path = capsys.readouterr().out.strip().splitlines()[-1]
+    assert os.path.exists(csv_path.replace("file:", ""))
+    store = PanelStore(spark, store_root)
+    for name in ("prices_daily", "daily_signals", "backtest_equity", "missing_tickers"):
+        assert store.versions(name), name
