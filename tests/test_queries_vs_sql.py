@@ -66,3 +66,15 @@ def test_query_matches_sql(spark, folder, query, sql, tol, ordered):
     root = panel(folder)
     got = [tuple(r) for r in query(spark, root).collect()]
     assert_same_rows(got, duck(sql, root), tol=tol, ordered=ordered)
+
+
+def test_screen_ranks_across_tasks_match_sql(spark):
+    from panelspark.sources.tables import read_table
+
+    root = panel("sf0.01")
+    latest = views.v_latest_signals(
+        read_table(spark, root, "daily_signals"), read_table(spark, root, "prices_daily"), ordered=False
+    )
+    ranked = reports.screen_latest(latest, read_table(spark, root, "screen_rules"), max_group_rows=1)
+    got = [tuple(r) for r in ranked.collect()]
+    assert_same_rows(got, duck(reports.SCREEN_LATEST_SQL, root))
