@@ -31,6 +31,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> PanelStore:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs the refresh or the stream on a new or existing session."""
     parser = argparse.ArgumentParser(prog="panelspark")
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("refresh", "stream"):

@@ -1,4 +1,4 @@
-"""Dashboard tables: screener, watchlists, coverage gaps and performance summary."""
+"""Dashboard and audit tables: screener, watchlists, coverage gaps, performance, drawdowns and drift."""
 
 from __future__ import annotations
 

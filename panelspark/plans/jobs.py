@@ -93,6 +93,8 @@ def refresh_backtest(store: PanelStore, n: int = TOP_N, strategy_name: str = STR
 
 @dataclass
 class RefreshResult:
+    """What a nightly refresh returns: the latest-signals view and the exported CSV file."""
+
     latest: DataFrame
     csv_path: str
 

@@ -14,6 +14,7 @@ from panelspark.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in a panel folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -23,6 +24,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Several stored tables of a panel folder, in the order named."""
     return [read_table(spark, root, n) for n in names]
 
 
