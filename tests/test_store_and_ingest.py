@@ -326,3 +326,21 @@ def test_command_line_refresh_writes_tables_and_export(spark, capsys):
     store = PanelStore(spark, store_root)
     for name in ("prices_daily", "daily_signals", "backtest_equity", "missing_tickers"):
         assert store.versions(name), name
+
+
+def test_validate_keys_reports_null_and_repeated_keys(spark):
+    lines = [
+        bar("X", D1, 1.0, 1), bar("X", D1, 1.0000004, 2), bar("X", D1, 2.0, 3),
+        bar("X", D2, 1.0, 4),
+        bar(None, D1, 1.0, 5), bar(None, D1, float("nan"), 6),
+        bar("Y", None, 1.0, 7),
+    ]
+    got = {
+        (r["ticker"], r["trade_date"]): (r["n_lines"], r["n_values"], r["null_key"])
+        for r in ingest.validate_keys(spark.createDataFrame(lines, BAR_FEED)).collect()
+    }
+    assert got == {
+        ("X", D1): (3, 2, False),
+        (None, D1): (2, 1, True),
+        ("Y", None): (1, 1, True),
+    }
