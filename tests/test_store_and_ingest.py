@@ -344,3 +344,39 @@ def test_validate_keys_reports_null_and_repeated_keys(spark):
         (None, D1): (2, 1, True),
         ("Y", None): (1, 1, True),
     }
+
+
+def test_any_column_order_and_label_padding_scan_the_same(spark):
+    import random
+
+    labels = ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]
+    # Made-up vendor rows: values in file order Date, Open, High, Low, Close, Adj Close, Volume.
+    rows = [
+        ["2021-06-01", "1.5", "2.5", "0.5", "2.0", "1.75", "100.0"],
+        ["2021-06-02", "", "2.25", "0.25", "", "1.5", ""],
+        ["2021-06-02", "", "2.25", "0.25", "", "1.5", ""],
+    ]
+    rnd = random.Random(11)
+    root = tempfile.mkdtemp(prefix="landing-")
+    for i in range(6):
+        order = list(range(7))
+        rnd.shuffle(order)
+        header = ",".join(" " * rnd.randrange(3) + labels[j] + " " * rnd.randrange(3) for j in order)
+        lines = [header]
+        if i % 2:
+            lines.append(",".join("" if j == 0 else "ZZZ" for j in order))
+        lines += [",".join(r[j] for j in order) for r in rows]
+        _write(f"{root}/d{i}/ZZZ_{i:08d}.csv", lines)
+    got = scan_price_files(spark, root).collect()
+    per_file = {}
+    for r in got:
+        per_file.setdefault(r["file_name"], []).append(
+            (r["trade_date"], r["open"], r["high"], r["low"], r["close"], r["adj_close"], r["volume"]))
+    want = sorted([
+        (D1, 1.5, 2.5, 0.5, 2.0, 1.75, 100.0),
+        (D2, None, 2.25, 0.25, None, 1.5, None),
+        (D2, None, 2.25, 0.25, None, 1.5, None),
+    ], key=str)
+    assert len(per_file) == 6
+    assert all(sorted(v, key=str) == want for v in per_file.values())
+    assert {r["ticker"] for r in got} == {"ZZZ"}
