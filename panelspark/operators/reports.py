@@ -87,22 +87,36 @@ def watchlist_entries(items: DataFrame) -> DataFrame:
 
 
 def latest_signals_for_watchlist(items: DataFrame, signals: DataFrame, prices: DataFrame) -> DataFrame:
-    """The latest-signals rows of each watchlist's tickers, ordered by list and ticker."""
-    latest = v_latest_signals(signals, prices, ordered=False)
+    """The latest-signals rows of each watchlist's tickers, ordered by list and ticker.
+
+    Prices and signals are first cut to the listed tickers with semi-joins
+    whose small side is the list of tickers, so only those tickers' rows are
+    aggregated and joined.
+    """
+    entries = watchlist_entries(items)
+    listed = entries.select("ticker").distinct()
+    latest = v_latest_signals(
+        signals.join(listed, "ticker", "left_semi"), prices.join(listed, "ticker", "left_semi"), ordered=False
+    )
     return (
-        watchlist_entries(items)
-        .join(latest, "ticker", "inner")
+        entries.join(latest, "ticker", "inner")
         .select("watchlist_id", "first_added_at", *VIEW_COLUMNS)
         .orderBy("watchlist_id", "ticker")
     )
 
 
 def price_sma_series(items: DataFrame, signals: DataFrame, prices: DataFrame) -> DataFrame:
-    """Price and moving-average history of every watchlist's tickers, for the linked chart."""
+    """Price and moving-average history of every watchlist's tickers, for the linked chart.
+
+    Only the listed tickers' prices and signals are paired (semi-joins on the
+    small list of tickers first), so the history of unlisted tickers is never
+    shuffled.
+    """
     chosen = items.select("watchlist_id", "ticker").distinct()
-    history = v_signal_history(signals, prices, ordered=False).select(
-        "ticker", "trade_date", "price", "sma_20", "sma_50", "sma_200"
-    )
+    listed = chosen.select("ticker").distinct()
+    history = v_signal_history(
+        signals.join(listed, "ticker", "left_semi"), prices.join(listed, "ticker", "left_semi"), ordered=False
+    ).select("ticker", "trade_date", "price", "sma_20", "sma_50", "sma_200")
     return (
         chosen.join(history, "ticker", "inner")
         .select("watchlist_id", "ticker", "trade_date", "price", "sma_20", "sma_50", "sma_200")
