@@ -128,13 +128,16 @@ def tickers_missing_from_latest(universe: DataFrame, signals: DataFrame, prices:
     """Why universe tickers are absent from the latest-signals view.
 
     ``no_signals`` when the ticker has no signal row; otherwise its newest
-    signal date has no price row (``no_price_on_latest``).
+    signal date has no price row (``no_price_on_latest``). Prices and signals
+    are cut to universe tickers first (semi-joins on the ticker list).
     """
+    members = universe.select("ticker").distinct()
+    signals = signals.join(members, "ticker", "left_semi")
+    prices = prices.join(members, "ticker", "left_semi")
     shown = v_latest_signals(signals, prices, ordered=False).select("ticker")
     priced = prices.select("ticker").distinct().withColumn("has_prices", F.lit(True))
     return (
-        universe.select("ticker")
-        .join(shown, "ticker", "left_anti")
+        members.join(shown, "ticker", "left_anti")
         .join(latest_date_per_ticker(signals), "ticker", "left")
         .join(priced, "ticker", "left")
         .select(
