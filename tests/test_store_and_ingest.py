@@ -298,7 +298,10 @@ def test_replayed_micro_batch_after_a_stop_between_writes(spark):
 def test_prices_over_jdbc_read_in_slices(spark):
     from panelspark.sources.tables import read_table_jdbc
 
-    # An in-process, in-memory database: no server and no port.
+    # An in-process, in-memory database: no server and no port; its log goes to a scratch folder.
+    spark.sparkContext._jvm.System.setProperty(
+        "derby.stream.error.file", os.path.join(tempfile.mkdtemp(prefix="derby-"), "derby.log")
+    )
     url = "jdbc:derby:memory:panel_prices;create=true"
     rows = [price("X", D1 + dt.timedelta(days=i), 1 + i) for i in range(30)] + [price("Y", D1, None)]
     spark.createDataFrame(rows, PRICES_DAILY).write.jdbc(url, "prices_daily", mode="overwrite")
