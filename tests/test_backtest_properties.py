@@ -126,3 +126,24 @@ def test_first_write_wins_matches_direct_loops(spark, seed):
     merged = ingest.insert_prices_if_absent(bars, spark.createDataFrame(stored, PRICES_DAILY))
     got = {(r["ticker"], r["trade_date"]): r["adj_close"] for r in merged.collect()}
     assert got == direct_merge(lines, stored)
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+@pytest.mark.parametrize("ordered", [False, True])
+def test_pairing_equals_a_join(spark, seed, ordered):
+    from panelspark.operators.pairing import pair_by_key
+
+    rnd = random.Random(seed)
+    # Made-up tables with unique keys and gaps on both sides.
+    left = [(t, DAY0 + dt.timedelta(days=d), rnd.choice([None, rnd.random()]))
+            for t in ("A", "B", "C") for d in range(60) if rnd.random() < 0.7]
+    right = [(t, DAY0 + dt.timedelta(days=d), rnd.choice([None, "x", "y"]))
+             for t in ("A", "B", "D") for d in range(60) if rnd.random() < 0.6]
+    lf = spark.createDataFrame(left, "ticker string, trade_date date, a double")
+    rf = spark.createDataFrame(right, "ticker string, trade_date date, b string")
+    paired = pair_by_key(lf, rf, ordered=ordered)
+    joined = lf.join(rf, ["ticker", "trade_date"], "inner")
+    assert sorted(map(tuple, paired.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
+    if ordered:
+        keys = [(r["ticker"], r["trade_date"]) for r in paired.collect()]
+        assert keys == sorted(keys)
