@@ -106,7 +106,7 @@ def window_hashes(values: np.ndarray, n: int, start: np.ndarray | None = None) -
         size = max(0, len(values) - n + 1)
         if n > 8:
             start = np.arange(size)
-            return _rolled(None, values, start, start + n)
+            return rolled_hashes(values, start, start + n)
         parts = (values[i : i + size] for i in range(n))
     else:
         parts = (values[start + i] for i in range(n))
@@ -116,6 +116,11 @@ def window_hashes(values: np.ndarray, n: int, start: np.ndarray | None = None) -
     return mix(total)
 
 
+def rolled_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values in each span; both ``start`` and ``end`` ascend."""
+    return _rolled(None, values, start, end)
+
+
 def _rolled(table: np.ndarray | None, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Differences of one running polynomial sum, shifted back to the span's start."""
     low, high = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
