@@ -1,10 +1,10 @@
 """Groups of texts linked by high Jaccard similarity of their word shingles, exactly.
 
 1. A text is the set of its distinct shingle hashes. Equal sets are one node from the start.
-2. Two linked sets differ in a bounded number of shingles. The hash range is cut into more
-   segments than that bound, so linked sets agree on whole segments; a segment's content is a
-   key, and sets that share a key fall into one family. Keys belong to a size band, which
-   fixes the number of segments.
+2. A linked set lacks few of the other's shingles, so with all shingles in one order, linked sets
+   share one among the first few of each. Sets that share such a key fall into one family. The
+   order puts rare shingles first, by counts over all texts in a table of fixed size; how
+   well the counts tell shingles apart changes the families' size, never the result.
 3. A family's sets are compared in tiles of one size band and bounded bytes. Bitmaps of hashed
    shingles bound each overlap from above; pairs that pass, and are not joined already, get
    an exact intersection of their sorted arrays. A tile returns a forest, not all its pairs.
@@ -13,11 +13,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from panelspark.llm.word_arrays import mix, span_hashes, split_words, text_block
 TILE_SHINGLES = 1_000_000
 #: What a set counts for in a tile beside its shingles, so that tiles of short texts stay small too.
 SET_WEIGHT = 200
+#: Slots of the table that counts shingles.
+COUNT_SLOTS = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,27 +63,41 @@ def bands(size: int, percent: int) -> range:
     return range(int(low), int(high) + 1)
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked, different sets share at least one."""
-    found, summed = [], np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-    for band in bands(len(shingles), percent):
-        differ = int(2 * _tops()[band]) * (100 - percent) // (100 + percent)
-        if not differ:
-            continue  # sets this small link only if equal
-        spare = differ // (8 if percent >= 90 else 3) + 2
-        n = differ + 1 + spare
-        segment = ((shingles >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-        edge = np.searchsorted(segment, np.arange(n + 1, dtype=np.uint64))
-        keys = mix(summed[edge[1:]] - summed[edge[:-1]] + mix(np.arange(n, dtype=np.uint64) + np.uint64(band << 40)))
-        # Linked sets agree on more than `spare` segments, so a set may hold back that many thin
-        # ones, which unrelated texts could share by chance.
-        thin = np.diff(edge) < 2
-        found.append(keys if thin.sum() > spare else keys[~thin])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+def _shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
+    """How many texts hold a shingle of each slot, over all texts; slots are shared by hash."""
+    parts = 16
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_SLOTS, np.uint32)
+        for batch in batches:
+            for a, b in text_blocks(batch.column(0)):
+                for s in shingle_sets(batch.column(0).slice(a, b - a), words):
+                    np.add.at(total, s & np.uint64(COUNT_SLOTS - 1), 1)
+        if total.any():
+            packed = [zlib.compress(x.tobytes(), 1) for x in np.split(total, parts)]
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() // 64] * parts, pa.int32()), pa.array(range(parts), pa.int32()), pa.array(packed)], ["bunch", "part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(zlib.decompress(x), np.uint32) for x in table["counts"].to_pylist())
+        return pa.table({"bunch": table["bunch"][:1], "part": table["part"][:1], "counts": [zlib.compress(total.astype(np.uint32).tobytes(), 1)]})
+
+    schema = "bunch int, part int, counts binary"
+    counted = docs.select(text).mapInArrow(count, schema).groupBy("bunch", "part").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
+    total = np.zeros((parts, COUNT_SLOTS // parts), np.uint32)
+    for row in counted.collect():  # 16 rows, of a fixed size together
+        total[row.part] = np.frombuffer(zlib.decompress(row.counts), np.uint32)
+    return total.ravel()
+
+
+def first_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, so many that two linked sets share one of them."""
+    order = np.lexsort((shingles, counts[shingles & np.uint64(len(counts) - 1)]))
+    return shingles[order[: len(shingles) - -(-len(shingles) * percent // 100) + 1]]
 
 
 def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """(key, n_shingles, set_id, keys) of every row; the set_id of an empty set is null."""
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, text, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +106,7 @@ def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> Dat
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([segment_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([first_shingles(s, counts.value, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ], [key, "n_shingles", "set_id", "keys"])
 
     return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_shingles long, set_id long, keys array<long>")
