@@ -1,10 +1,10 @@
 """Groups of texts linked by high Jaccard similarity of their word shingles, exactly.
 
 1. A text is the set of its distinct shingle hashes. Equal sets are one node from the start.
-2. A linked set lacks few of the other's shingles, so with all shingles in one order, linked sets
-   share one among the first few of each. Sets that share such a key fall into one family. The
-   order puts rare shingles first, by counts over all texts in a table of fixed size; how
-   well the counts tell shingles apart changes the families' size, never the result.
+2. Two linked sets differ in a bounded number of shingles. The hash range is cut into more segments than
+   that, so linked sets agree on whole segments. A segment's content is a key, and sets that share a key fall
+   into one family. Each set emits just as many keys as it must, first those with most rare shingles, by
+   counts over all texts in a table of fixed size; the counts change the families' size, never the result.
 3. A family's sets are compared in tiles of one size band and bounded bytes. Bitmaps of hashed
    shingles bound each overlap from above; pairs that pass, and are not joined already, get
    an exact intersection of their sorted arrays. A tile returns a forest, not all its pairs.
@@ -89,15 +89,29 @@ def _shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return total.ravel()
 
 
-def first_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a set, so many that two linked sets share one of them."""
-    order = np.lexsort((shingles, counts[shingles & np.uint64(len(counts) - 1)]))
-    return shingles[order[: len(shingles) - -(-len(shingles) * percent // 100) + 1]]
+def segment_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two linked, different sets share at least one."""
+    found = []
+    mixed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+    rare = np.concatenate([[0], np.cumsum(~frequent[shingles & np.uint64(len(frequent) - 1)])])
+    for band in bands(len(shingles), percent):
+        differ = int(2 * _tops()[band]) * (100 - percent) // (100 + percent)
+        if not differ:
+            continue  # sets this small link only if equal
+        n = differ + 1 + differ // 4 + 2
+        segment = ((shingles >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+        edge = np.searchsorted(segment, np.arange(n + 1, dtype=np.uint64))
+        keys = mix(mixed[edge[1:]] - mixed[edge[:-1]] + mix(np.arange(n, dtype=np.uint64) + np.uint64(band << 40)))
+        # All but `differ` segments agree, so one of the first `differ + 1` does, in any order that the
+        # contents alone decide: those with most rare shingles say most about a text.
+        found.append(keys[np.lexsort((keys, rare[edge[:-1]] - rare[edge[1:]]))[: differ + 1]])
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """(key, n_shingles, set_id, keys) of every row; the set_id of an empty set is null."""
-    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, text, words))
+    counts = _shingle_counts(docs, text, words)
+    frequent = docs.sparkSession.sparkContext.broadcast(counts > counts.mean() + 4 * np.sqrt(counts.mean()) + 4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +120,7 @@ def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> Dat
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([first_shingles(s, counts.value, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                    pa.array([segment_keys(s, frequent.value, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ], [key, "n_shingles", "set_id", "keys"])
 
     return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_shingles long, set_id long, keys array<long>")
