@@ -34,18 +34,17 @@ def read_ranks(folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _rank_of(ranks: Mapping[bytes, int]):
-    """A function from a column with bytes, written as Latin-1 text, to their rank or null.
+def _rank_maps(ranks: Mapping[bytes, int]) -> tuple[Column, int]:
+    """A literal map from byte strings, written as Latin-1 text, to ranks, cut by checksum into that many maps.
 
-    A lookup in a Spark map walks its keys, so the literal map is cut into many small ones by checksum.
+    A lookup in a Spark map walks its keys, so each map must be small.
     """
-    size = max(1, 2 * len(ranks))
+    size = max(1, len(ranks) // 2)
     parts: list[dict[str, int]] = [{} for _ in range(size)]
     for token, rank in ranks.items():
         key = token.decode("latin-1")
         parts[zlib.crc32(key.encode()) % size][key] = rank
-    table = F.from_json(F.lit(json.dumps(parts)), "array<map<string,int>>")
-    return lambda key: F.try_element_at(F.get(table, F.crc32(key) % size), key)
+    return F.from_json(F.lit(json.dumps(parts)), "array<map<string,int>>"), size
 
 
 def _merge_one(parts: Column, ranks: Column, best: Column) -> Column:
@@ -100,8 +99,10 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids:
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), rows), pa.array([words], pa.list_(pa.binary()))], ["rows", "words"])
 
     blocks = docs.select(text, *(f.name for f in others)).mapInArrow(run, schema)
-    rank_of = _rank_of(ranks)
-    known = F.transform("words", lambda w: _fold(F.decode(w, "ISO-8859-1"), rank_of))
+    maps, size = _rank_maps(ranks)
+    # The literal stands in the plan once; inside, a variable refers to it.
+    known = F.flatten(F.transform(F.array(maps), lambda maps: F.transform("words", lambda w: _fold(
+        F.decode(w, "ISO-8859-1"), lambda key: F.try_element_at(F.get(maps, F.crc32(key) % size), key)))))
     picked = F.flatten(F.transform(F.array(known), lambda known: F.transform("rows", lambda r: F.struct(
         *(r[f.name].alias(f.name) for f in fields), F.flatten(F.transform(r.pieces, lambda i: F.get(known, i))).alias("ids")))))
     rows = blocks.select(F.inline(picked))
