@@ -172,15 +172,15 @@ def _arrival_order(coerced: DataFrame) -> Column:
     )
 
 
-def first_arrivals(coerced: DataFrame) -> DataFrame:
+def first_arrivals(coerced: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """The earliest-received line of each (ticker, trade_date), ties to the smaller delivery.
 
     Lines still tied (same arrival and delivery) go to the one with fewer NULL
     fields, then to the smaller values, so the pick is deterministic. An
     aggregate of the minimum struct, so copies of a hot key collapse on the
-    map side before the shuffle.
+    map side before the shuffle. ``keep_arrival`` adds the line's received_at and delivery_id.
     """
-    payload = PRICE_COLUMNS[2:]
+    payload = [*PRICE_COLUMNS[2:], *(["received_at", "delivery_id"] if keep_arrival else [])]
     return coerced.groupBy("ticker", "trade_date").agg(F.min(_arrival_order(coerced)).alias("w")).select(
         "ticker", "trade_date", *[F.col(f"w.{c}").alias(c) for c in payload]
     )

@@ -1,11 +1,8 @@
 """Row numbers within groups that may be too large for one task.
 
 ``row_number()`` over ``Window.partitionBy(group)`` sorts each group in a
-single task. That is right for small groups; for a group that can hold a
-large share of all rows it sends the whole group through one task.
-:func:`rank_within` checks the largest group first and only uses the plain
-window when it is below a bound; beyond it, it numbers rows from a range
-partitioning of the full sort key:
+single task, which a group with a large share of all rows overloads.
+:func:`rank_within` numbers rows from a range partitioning of the full sort key:
 
 1. rows are range-partitioned on (group, sort key) and sorted within each
    partition, so each task holds a contiguous slice of the global order;
@@ -14,8 +11,8 @@ partitioning of the full sort key:
    number of rows of its group in earlier partitions;
 4. rank = rows in earlier slices + position within the slice.
 
-The input and the tagged slices are checkpointed to the shared checkpoint
-folder, so every use of them reads the same rows and partitioning.
+The tagged slices are checkpointed to the shared checkpoint folder, so both
+uses of them read the same rows and partitioning.
 """
 
 from __future__ import annotations
@@ -25,38 +22,13 @@ from pyspark.sql import functions as F
 
 from panelspark.session import work_root
 
-# Groups up to this many rows are numbered by one task each.
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, group: str) -> int:
-    """Row count of the largest group (0 for no rows)."""
-    row = df.groupBy(group).count().agg(F.max("count").alias("m")).collect()[0]
-    return int(row["m"] or 0)
-
 
 def rank_within(
-    df: DataFrame,
-    group: str,
-    order: list[Column],
-    name: str = "rank",
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    partitions: int | None = None,
+    df: DataFrame, group: str, order: list[Column], name: str = "rank", partitions: int | None = None
 ) -> DataFrame:
-    """Adds ``name`` = row_number() within ``group`` by ``order``, exact at any group size.
-
-    ``df`` is checkpointed first, so the size check and the ranking read the
-    same materialised rows instead of computing the input twice.
-    """
-    work_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    if largest_group(df, group) <= max_group_rows:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return _ranged_rank(df, group, order, name, partitions)
-
-
-def _ranged_rank(df: DataFrame, group: str, order: list[Column], name: str, partitions: int | None) -> DataFrame:
+    """Adds ``name`` = row_number() within ``group`` by ``order``, exact at any group size."""
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col(group), *order]
     tagged = (

@@ -7,8 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.backtest import compound
-from panelspark.operators.ranking import DEFAULT_MAX_GROUP_ROWS, rank_within
+from panelspark.operators.ranking import rank_within
 from panelspark.operators.indicators import COMPUTE_SIGNALS_SQL, compute_signals
 from panelspark.operators.views import latest_date_per_ticker, v_latest_signals, v_signal_history
 from panelspark.schemas import SIGNAL_VALUES, TRADING_DAYS_PER_YEAR, VIEW_COLUMNS
@@ -45,9 +44,7 @@ def _row_keys(latest: DataFrame) -> DataFrame:
     )
 
 
-def screen_latest(
-    latest: DataFrame, rules: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
-) -> DataFrame:
+def screen_latest(latest: DataFrame, rules: DataFrame) -> DataFrame:
     """Every rule applied to the latest-signals rows, with each passing ticker's rank in its rule.
 
     A row passes when the rule's flag is NULL or equal to the row's flag, its
@@ -55,8 +52,7 @@ def screen_latest(
     or strictly below the row's momentum. Instead of pairing every rule with
     every row, each row is listed under the few requirement keys it meets and
     equi-joined to the rules on those keys, so the join emits only matches.
-    Rank: momentum descending with NULLs last, then ticker; a rule passing
-    more than ``max_group_rows`` tickers is ranked across many tasks.
+    Rank: momentum descending with NULLs last, then ticker, numbered across tasks.
     """
     matched = _row_keys(latest).join(_rule_keys(rules), ["flag_key", "band_key"], "inner").where(
         F.col("min_momentum").isNull() | (F.col("momentum_12_1") > F.col("min_momentum"))
@@ -66,7 +62,6 @@ def screen_latest(
         "rule_id",
         [F.col("momentum_12_1").desc_nulls_last(), F.col("ticker").asc()],
         name="rank_in_rule",
-        max_group_rows=max_group_rows,
     )
     return ranked.select(
         "rule_id",
@@ -201,39 +196,7 @@ def performance_summary(equity: DataFrame, periods_per_year: int = TRADING_DAYS_
     )
 
 
-SCREEN_LATEST_SQL = """
-WITH v AS (
-  SELECT s.ticker, s.trade_date, p.adj_close AS price, s.momentum_12_1, s.sma_stack_flag,
-         s.rsi_14, s.rsi_band
-  FROM (SELECT * FROM daily_signals
-        QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) = 1) s
-  JOIN prices_daily p USING (ticker, trade_date)
-), m AS (
-  SELECT r.rule_id, v.* FROM v JOIN screen_rules r ON
-    (r.require_flag IS NULL OR r.require_flag = v.sma_stack_flag)
-    AND (r.band IS NULL OR r.band = v.rsi_band)
-    AND (r.min_momentum IS NULL OR v.momentum_12_1 > r.min_momentum)
-)
-SELECT rule_id, ticker, trade_date, price, momentum_12_1, sma_stack_flag, rsi_14, rsi_band,
-       CAST(row_number() OVER (PARTITION BY rule_id
-            ORDER BY momentum_12_1 DESC NULLS LAST, ticker) AS INTEGER) AS rank_in_rule
-FROM m
-"""
 
-LATEST_SIGNALS_FOR_WATCHLIST_SQL = """
-WITH v AS (
-  SELECT s.ticker, s.trade_date, p.adj_close AS price, s.momentum_12_1, s.sma_20, s.sma_50,
-         s.sma_200, s.sma_stack_flag, s.rsi_14, s.rsi_band
-  FROM (SELECT * FROM daily_signals
-        QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) = 1) s
-  JOIN prices_daily p USING (ticker, trade_date)
-), w AS (
-  SELECT watchlist_id, ticker, min(added_at) AS first_added_at
-  FROM watchlist_items GROUP BY watchlist_id, ticker
-)
-SELECT w.watchlist_id, w.first_added_at, v.*
-FROM w JOIN v USING (ticker) ORDER BY w.watchlist_id, v.ticker
-"""
 
 PRICE_SMA_SERIES_SQL = """
 WITH w AS (SELECT DISTINCT watchlist_id, ticker FROM watchlist_items)
@@ -279,25 +242,25 @@ FROM a
 """
 
 
-def equity_drift(equity: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Stored equity rows whose value differs from the curve recompounded from stored returns.
+def equity_drift(equity: DataFrame) -> DataFrame:
+    """Stored equity rows whose value does not follow from the row before and the stored return.
 
-    The recompounded value follows the stored daily returns (a NULL return
-    is a factor of 1, no seed row); a row is reported when the two differ by
-    more than ``tolerance`` or exactly one of them is NULL.
+    The expected value is the previous stored value (1 before the first row) times one plus the
+    return, a NULL return counting as 0. Values and returns are stored with six decimals, so a row is
+    reported when it is further off than their rounding allows, or NULL. An edited value shows up on its own
+    row and on the next; a row after a NULL value is not checked.
     """
-    recomputed = compound(equity.select("strategy_name", "trade_date", "daily_return", "portfolio_value"
-                                        ).withColumnRenamed("portfolio_value", "stored_value"))
-    stored = F.col("stored_value").cast("double")
-    diff = stored - F.col("portfolio_value")
-    return recomputed.where(
-        (stored.isNull() != F.col("portfolio_value").isNull()) | (F.abs(diff) > F.lit(tolerance))
-    ).select(
+    order = Window.partitionBy("strategy_name").orderBy("trade_date")
+    stored, before = F.col("portfolio_value").cast("double"), F.col("before")
+    growth = F.lit(1.0) + F.coalesce(F.col("daily_return").cast("double"), F.lit(0.0))
+    rounding = (F.lit(1.0) + F.abs(growth) + F.abs(before)) * 0.5e-6 + 1e-9
+    rows = equity.withColumn("before", F.when(F.row_number().over(order) == 1, F.lit(1.0)).otherwise(F.lag(stored).over(order)))
+    return rows.where(stored.isNull() | (F.abs(stored - before * growth) > rounding)).select(
         "strategy_name",
         "trade_date",
-        F.col("stored_value"),
-        F.col("portfolio_value").alias("recomputed_value"),
-        diff.alias("difference"),
+        F.col("portfolio_value").alias("stored_value"),
+        (before * growth).alias("recomputed_value"),
+        (stored - before * growth).alias("difference"),
     )
 
 
@@ -376,20 +339,6 @@ def signal_drift(prices: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
-EQUITY_DRIFT_SQL = """
-WITH r AS (
-  SELECT strategy_name, trade_date, portfolio_value AS stored_value,
-         product(1 + coalesce(CAST(daily_return AS DOUBLE), 0)) OVER (
-           PARTITION BY strategy_name ORDER BY trade_date
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS recomputed_value
-  FROM backtest_equity
-)
-SELECT strategy_name, trade_date, stored_value, recomputed_value,
-       CAST(stored_value AS DOUBLE) - recomputed_value AS difference
-FROM r
-WHERE (stored_value IS NULL) <> (recomputed_value IS NULL)
-   OR abs(CAST(stored_value AS DOUBLE) - recomputed_value) > 1e-6
-"""
 
 DRAWDOWN_PERIODS_SQL = """
 WITH m AS (

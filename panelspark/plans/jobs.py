@@ -31,9 +31,13 @@ def load_candidates(
     start: str | dt.date | None = DEFAULT_START,
     end: str | dt.date | None = ingest.RUN_DAY,
 ) -> DataFrame:
-    """Feed lines of universe tickers inside [start, end), coerced to stored types."""
-    kept = ingest.filter_date_range(ingest.filter_universe(bars, universe), start, end)
-    return ingest.coerce_price_rows(kept)
+    """The first-arrived line of each key of a universe ticker inside [start, end), in stored types.
+
+    Copies collapse before the join with the universe, so a ticker resent in many files brings it one
+    line a date.
+    """
+    coerced = ingest.coerce_price_rows(ingest.filter_date_range(bars, start, end))
+    return ingest.filter_universe(ingest.first_arrivals(coerced, keep_arrival=True), universe)
 
 
 def ingest_prices(

@@ -294,20 +294,3 @@ def export_latest_signals_csv(spark: SparkSession, root: str) -> DataFrame:
     latest = views.v_latest_signals(_t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"))
     path = export_csv(latest, scratch_dir(spark, "export_latest_signals_csv"), ["ticker"])
     return read_lines(spark, path)
-
-
-# DuckDB statement of the exported file's lines, used by the tests.
-EXPORT_LATEST_SIGNALS_CSV_SQL = """
-WITH v AS (""" + views.V_LATEST_SIGNALS_SQL + """)
-SELECT 1 AS line_no,
-       'ticker,trade_date,price,momentum_12_1,sma_20,sma_50,sma_200,sma_stack_flag,rsi_14,rsi_band' AS line
-UNION ALL
-SELECT CAST(row_number() OVER (ORDER BY ticker) + 1 AS INTEGER),
-       concat_ws(',', ticker, strftime(trade_date, '%Y-%m-%d'),
-         coalesce(CAST(price AS VARCHAR), ''), coalesce(CAST(momentum_12_1 AS VARCHAR), ''),
-         coalesce(CAST(sma_20 AS VARCHAR), ''), coalesce(CAST(sma_50 AS VARCHAR), ''),
-         coalesce(CAST(sma_200 AS VARCHAR), ''),
-         CASE WHEN sma_stack_flag THEN 't' WHEN NOT sma_stack_flag THEN 'f' ELSE '' END,
-         coalesce(CAST(rsi_14 AS VARCHAR), ''), coalesce(rsi_band, ''))
-FROM v
-"""

@@ -2,7 +2,7 @@
 
 Dashboards take one CSV file with a header line, ISO dates, decimals in plain
 notation with six digits, booleans as ``t``/``f`` and NULL as an empty field.
-The rows are sorted in parallel; only the final file is written by one task,
+Text is written as it is, without quotes. One task sorts and writes the rows,
 because one file has one writer.
 """
 
@@ -32,18 +32,21 @@ def csv_fields(df: DataFrame) -> DataFrame:
 
 def export_csv(df: DataFrame, folder: str, order_by: list[str]) -> str:
     """Writes ``df`` sorted by ``order_by`` as one CSV file in ``folder``; returns the file path."""
+    spark, fields = df.sparkSession, csv_fields(df)
+    line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in fields.columns]).alias("line")
+    rows = fields.select(F.lit(1).alias("_body"), *[F.col(c).alias(f"_by{i}") for i, c in enumerate(order_by)], line)
+    header = rows.limit(0).unionByName(spark.range(1).select(F.lit(0).alias("_body"), F.lit(",".join(fields.columns)).alias("line")), allowMissingColumns=True)
+    # The task that writes also sorts. Whole lines go out as single fields whose separator and quote
+    # are control characters, so the text in them stays as it is.
     (
-        csv_fields(df)
-        .orderBy(*order_by)
-        .coalesce(1)
+        header.unionByName(rows)
+        .repartition(1)
+        .sortWithinPartitions("_body", *[f"_by{i}" for i in range(len(order_by))])
+        .select("line")
         .write.mode("errorifexists")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("quoteAll", False)
+        .options(sep="\u0001", quote="\u0002", escape="\u0003", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(folder)
     )
-    spark = df.sparkSession
     parts = sorted(n for n in list_names(spark, folder) if n.startswith("part-") and n.endswith(".csv"))
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV file in {folder}, found {len(parts)}")

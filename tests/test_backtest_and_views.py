@@ -136,6 +136,7 @@ def test_performance_summary_drawdown_and_sharpe(spark):
 
 
 def test_ranked_slices_equal_one_task_ranking(spark):
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     from panelspark.operators.ranking import rank_within
@@ -143,7 +144,7 @@ def test_ranked_slices_equal_one_task_ranking(spark):
     rows = [(g, f"T{i:04d}", None if i % 7 == 0 else float((i * 37) % 50)) for g in (1, 2) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, ticker string, m double")
     order = [F.col("m").desc_nulls_last(), F.col("ticker").asc()]
-    plain = rank_within(df, "g", order, max_group_rows=10**9)
-    ranged = rank_within(df, "g", order, max_group_rows=10, partitions=7)
+    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    ranged = rank_within(df, "g", order, partitions=7)
     assert plain.exceptAll(ranged).count() == 0 and ranged.exceptAll(plain).count() == 0
     assert sorted(r["rank"] for r in ranged.where("g = 1").collect()) == list(range(1, 401))

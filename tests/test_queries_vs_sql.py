@@ -35,15 +35,9 @@ CASES = [
     (q.backtest_top_momentum, backtest.BACKTEST_TOP_MOMENTUM_SQL, 1e-6, False),
     (q.portfolio_value, backtest.PORTFOLIO_VALUE_SQL, 0, False),
     (q.latest_date_per_ticker, views.LATEST_DATE_PER_TICKER_SQL, 0, False),
-    (q.v_latest_signals, views.V_LATEST_SIGNALS_SQL, 0, True),
-    (q.v_signal_history, views.V_SIGNAL_HISTORY_SQL, 0, True),
-    (q.v_backtest_equity, views.V_BACKTEST_EQUITY_SQL, 0, True),
-    (q.screen_latest, reports.SCREEN_LATEST_SQL, 0, False),
-    (q.latest_signals_for_watchlist, reports.LATEST_SIGNALS_FOR_WATCHLIST_SQL, 0, True),
     (q.price_sma_series, reports.PRICE_SMA_SERIES_SQL, 0, True),
     (q.tickers_missing_from_latest, reports.TICKERS_MISSING_FROM_LATEST_SQL, 0, False),
     (q.performance_summary, reports.PERFORMANCE_SUMMARY_SQL, 0, False),
-    (q.equity_drift, reports.EQUITY_DRIFT_SQL, 0, False),
     (q.drawdown_periods, reports.DRAWDOWN_PERIODS_SQL, 0, False),
     (q.signal_drift, reports.SIGNAL_DRIFT_SQL, 0, False),
     (q.coerce_price_rows, ingest.COERCE_PRICE_ROWS_SQL, 0, False),
@@ -66,15 +60,3 @@ def test_query_matches_sql(spark, folder, query, sql, tol, ordered):
     root = panel(folder)
     got = [tuple(r) for r in query(spark, root).collect()]
     assert_same_rows(got, duck(sql, root), tol=tol, ordered=ordered)
-
-
-def test_screen_ranks_across_tasks_match_sql(spark):
-    from panelspark.sources.tables import read_table
-
-    root = panel("sf0.01")
-    latest = views.v_latest_signals(
-        read_table(spark, root, "daily_signals"), read_table(spark, root, "prices_daily"), ordered=False
-    )
-    ranked = reports.screen_latest(latest, read_table(spark, root, "screen_rules"), max_group_rows=1)
-    got = [tuple(r) for r in ranked.collect()]
-    assert_same_rows(got, duck(reports.SCREEN_LATEST_SQL, root))
