@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ BLOCK, END_ID = 128, 2
 FITTING = 0.9
 #: Bytes of text in a row of the files, whole documents only.
 ROW_BYTES = 4 << 20
+#: Distinct pieces whose ids a task remembers, about.
+KNOWN_PIECES = 300_000
 #: doc_ids, n_tokens: int64 a document; low: uint32, width: uint8, start: uint32 a block; odd_at, odd: uint32 an exception.
 _PARTS = ("doc_ids", "n_tokens", "low", "width", "start", "packed", "odd_at", "odd")
 FILE_SCHEMA = "part int, run int, total long, " + ", ".join(f"{name} binary" for name in _PARTS)
@@ -72,15 +75,21 @@ def _tokenizer(path: str) -> Tokenizer:
     return found
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, each text closed by ``end_id``, and how many each has.
 
     The tokenizer encodes a byte-level piece alone as it does inside a text, so each distinct piece is encoded once.
+    ``known`` keeps pieces' ids from call to call; it starts anew when it has grown over KNOWN_PIECES.
     """
     at, index, words = split_pieces(texts)
-    known = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-    size = np.array([len(ids) for ids in known], np.int64)
-    flat = np.fromiter((i for ids in known for i in ids), np.uint32, int(size.sum()))
+    if len(known) > KNOWN_PIECES:
+        known.clear()
+    fresh = [w for w in words if w not in known]
+    for w, e in zip(fresh, tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)):
+        known[w] = array("I", e.ids).tobytes()
+    found = [known[w] for w in words]
+    size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    flat = np.frombuffer(b"".join(found), np.uint32)
     first, taken = np.cumsum(size) - size, size[index]
     ends = np.cumsum(taken)
     ids = flat[np.repeat(first[index] - (ends - taken), taken) + np.arange(int(taken.sum()))]
@@ -97,10 +106,10 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     ordered = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null").repartitionByRange("doc").sortWithinPartitions("doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, n = _tokenizer(tokenizer_path), 0
+        tokenizer, known, n = _tokenizer(tokenizer_path), {}, 0
         for batch in batches:
             for a, b in text_blocks(batch.column(1), ROW_BYTES):
-                ids, counts = token_ids(batch.column(1).slice(a, b - a), tokenizer)
+                ids, counts = token_ids(batch.column(1).slice(a, b - a), tokenizer, known)
                 parts = pack(ids) | {"doc_ids": np.asarray(batch.column(0).slice(a, b - a)), "n_tokens": counts}
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "run": pa.array([n], pa.int32()), "total": [len(ids)],
