@@ -129,7 +129,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     chosen = rows.join(F.broadcast(sample), "key").select("key", "text", *rows.columns[2:], "label")  # at most LABELLED + UNLABELLED keys
     schema = f"key {rows.schema['key'].dataType.simpleString()}, " + ", ".join(f"page{i} string" for i in range(len(page))) + ", size long, label int, slots array<int>, sums array<float>"
-    got = chosen.mapInArrow(compact, schema).orderBy("key", "size").toArrow()
+    got = chosen.mapInArrow(compact, schema).toArrow().sort_by([("key", "ascending"), ("size", "ascending")])  # ordered here, so that the texts are read once
     slots = got["slots"].combine_chunks() if len(got) else pa.array([], pa.list_(pa.int32()))
     counts = np.diff(slots.offsets.to_numpy()) if len(got) else np.zeros(0, np.int64)
     texts = Sparse(np.repeat(np.arange(len(got)), counts), slots.flatten().to_numpy().astype(np.int64), got["sums"].combine_chunks().flatten().to_numpy().astype(float) if len(got) else np.zeros(0), len(got))
