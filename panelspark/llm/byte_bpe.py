@@ -3,7 +3,8 @@
 A task splits a block of texts into pieces and lists the block's distinct ones. Spark's
 higher-order functions then fold each distinct piece: it starts as single bytes, and the neighbours
 whose concatenation has the lowest rank merge until none has a rank. Ranks come from a literal
-map, and every text picks its pieces' ids by position. Decoding joins each id's bytes. Nothing is shuffled.
+map, and every text picks its pieces' ids by position. Pieces that most blocks share are folded once,
+before, and their ids sent to every task. Decoding joins each id's bytes. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -14,16 +15,20 @@ import os
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.llm.pieces import split_pieces
+from panelspark.llm.tables import most_counted, written
 from panelspark.llm.word_arrays import text_blocks
 
 #: Bytes of text whose distinct pieces are encoded together.
 BLOCK_BYTES = 8 << 20
+#: Pieces whose ids every task holds, at most; each block folds its others.
+KNOWN_PIECES = 500_000
 #: Pieces of more bytes than this merge all places of the lowest rank in one step.
 LONG_PIECE = 32
 
@@ -47,12 +52,6 @@ def _rank_maps(ranks: Mapping[bytes, int]) -> tuple[Column, int]:
     return F.from_json(F.lit(json.dumps(parts)), "array<map<string,int>>"), size
 
 
-def _merge_one(parts: Column, ranks: Column, best: Column) -> Column:
-    at = F.array_position(ranks, best).cast("int")
-    joined = F.concat(F.get(parts, at - 1), F.get(parts, at))
-    return F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joined), F.slice(parts, at + 2, F.size(parts)))
-
-
 def _merge_all(parts: Column, ranks: Column, best: Column) -> Column:
     """Merges every place of the lowest rank, from the left; of overlapping ones each second stays."""
     marks = F.array_join(F.transform(ranks, lambda r: F.when(r == best, "1").otherwise("0")), "")
@@ -63,22 +62,52 @@ def _merge_all(parts: Column, ranks: Column, best: Column) -> Column:
 
 
 def _fold(piece: Column, rank_of) -> Column:
-    """The ids of one piece, given as Latin-1 text."""
+    """The ids of one piece, given as Latin-1 text.
+
+    The state holds the parts and the rank of each pair of neighbours, with a null at both ends; a merge looks up
+    only the two pairs that it changes. Null ranks mean that no pair is left.
+    """
     let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))  # evaluates a value once
+    none = F.array(F.lit(None).cast("int"))
+    pairs = lambda parts: F.concat(none, F.transform(parts, lambda p, i: rank_of(F.concat(p, F.get(parts, i + 1)))))
 
-    def step(state: Column, _: Column) -> Column:
-        def merged(ranks: Column) -> Column:
-            return let(F.array_min(ranks), lambda best: F.when(best.isNull(), F.struct(state.parts.alias("parts"), F.lit(False).alias("open"))).otherwise(F.struct(
-                F.when(F.size(state.parts) > LONG_PIECE, _merge_all(state.parts, ranks, best)).otherwise(_merge_one(state.parts, ranks, best)).alias("parts"), F.lit(True).alias("open"))))
+    def merge_one(state: Column, at: Column) -> Column:
+        def merged(joined: Column) -> Column:
+            changed = F.array(rank_of(F.concat(F.get(state.parts, at - 3), joined)), rank_of(F.concat(joined, F.get(state.parts, at))))
+            return F.struct(
+                F.concat(F.slice(state.parts, F.lit(1), at - 2), F.array(joined), F.slice(state.parts, at + 1, F.size(state.parts))).alias("parts"),
+                F.concat(F.slice(state.ranks, F.lit(1), at - 2), changed, F.slice(state.ranks, at + 2, F.size(state.parts))).alias("ranks"))
 
-        ranks = F.transform(state.parts, lambda p, i: rank_of(F.concat(p, F.get(state.parts, i + 1))))
-        return F.when(state.open, let(ranks, merged)).otherwise(state)
+        return let(F.concat(F.get(state.parts, at - 2), F.get(state.parts, at - 1)), merged)
 
-    start = F.struct(F.split(piece, "").alias("parts"), F.lit(True).alias("open"))
+    def step(state: Column, _: Column) -> Column:
+        return let(F.array_min(state.ranks), lambda best: F.when(best.isNull(), F.struct(state.parts.alias("parts"), F.lit(None).cast("array<int>").alias("ranks"))).when(
+            F.size(state.parts) > LONG_PIECE, let(_merge_all(state.parts, F.slice(state.ranks, 2, F.size(state.parts)), best), lambda parts: F.struct(parts.alias("parts"), pairs(parts).alias("ranks")))).otherwise(
+            let(F.array_position(state.ranks, best).cast("int"), lambda at: merge_one(state, at))))
+
+    start = let(F.split(piece, ""), lambda parts: F.struct(parts.alias("parts"), pairs(parts).alias("ranks")))
     parts = F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, step, lambda state: state.parts)
     return let(rank_of(piece), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(parts, rank_of)))
 
 
+def _frequent_pieces(texts: DataFrame, ids_of) -> dict[bytes, bytes]:
+    """The ids, as 32-bit integers, of the pieces that most blocks of the one-column ``texts`` share, KNOWN_PIECES at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_blocks(batch.column(0), BLOCK_BYTES):
+                yield pa.RecordBatch.from_arrays([pa.array(split_pieces(batch.column(0).slice(a, b - a))[2], pa.binary())], ["piece"])
+
+    counts = written(texts.mapInArrow(run, "piece binary").groupBy("piece").agg(F.count("*").alias("n")).where("n > 1"), "pieces")
+    pieces = most_counted(counts, "n", KNOWN_PIECES).select("piece").repartition(KNOWN_PIECES // 10_000)
+    got = pieces.select("piece", ids_of("piece").alias("ids")).toArrow().combine_chunks()
+    if not len(got):
+        return {}
+    ids = got["ids"].chunk(0)
+    at, raw = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().tobytes()
+    return dict(zip(got["piece"].to_pylist(), (raw[a:b] for a, b in zip(at[:-1], at[1:]))))
+
+
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the column ``ids`` in place of ``text``: the token ids of each text.
 
@@ -88,22 +117,32 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids:
     others = [f for f in docs.schema if f.name != text]
     fields = [T.StructField(f"c{i}", f.dataType) for i, f in enumerate(others)]
     row = T.StructType([*fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
-    schema = T.StructType([T.StructField("rows", T.ArrayType(row)), T.StructField("words", T.ArrayType(T.BinaryType()))])
+    schema = T.StructType([T.StructField("rows", T.ArrayType(row)), T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("known", T.ArrayType(T.ArrayType(T.IntegerType())))])
+    maps, size = _rank_maps(ranks)
+
+    def ids_of(words: str | Column, known: str | Column) -> Column:
+        """The ids of each word: those known, or else the fold's."""
+        # The literal stands in the plan once; inside, a variable refers to it.
+        return F.flatten(F.transform(F.array(maps), lambda maps: F.zip_with(words, known, lambda w, ids: F.when(F.size(ids) > 0, ids).otherwise(_fold(
+            F.decode(w, "ISO-8859-1"), lambda key: F.try_element_at(F.get(maps, F.crc32(key) % size), key))))))
+
+    alone = lambda piece: F.get(ids_of(F.array(piece), F.array(F.array().cast("array<int>"))), F.lit(0))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pieces(docs.select(text), alone))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_blocks(batch.column(0), BLOCK_BYTES):
                 at, index, words = split_pieces(batch.column(0).slice(a, b - a))
+                found = [frequent.value.get(w, b"") for w in words]
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                known = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 pieces = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(index, pa.int32()))
                 rows = pa.StructArray.from_arrays([*(c.slice(a, b - a) for c in batch.columns[1:]), pieces], [f.name for f in row])
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), rows), pa.array([words], pa.list_(pa.binary()))], ["rows", "words"])
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), rows),
+                                                  pa.array([words], pa.list_(pa.binary())), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), known)], ["rows", "words", "known"])
 
     blocks = docs.select(text, *(f.name for f in others)).mapInArrow(run, schema)
-    maps, size = _rank_maps(ranks)
-    # The literal stands in the plan once; inside, a variable refers to it.
-    known = F.flatten(F.transform(F.array(maps), lambda maps: F.transform("words", lambda w: _fold(
-        F.decode(w, "ISO-8859-1"), lambda key: F.try_element_at(F.get(maps, F.crc32(key) % size), key)))))
-    picked = F.flatten(F.transform(F.array(known), lambda known: F.transform("rows", lambda r: F.struct(
+    picked = F.flatten(F.transform(F.array(ids_of("words", "known")), lambda known: F.transform("rows", lambda r: F.struct(
         *(r[f.name].alias(f.name) for f in fields), F.flatten(F.transform(r.pieces, lambda i: F.get(known, i))).alias("ids")))))
     rows = blocks.select(F.inline(picked))
     return rows.select(*(F.col(f"c{i}").alias(f.name) for i, f in enumerate(others)), F.col("ids").alias(ids))

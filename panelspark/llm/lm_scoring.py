@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.attention import SUBWORDS, Attention, windows
-from panelspark.llm.tables import written
+from panelspark.llm.tables import most_counted, written
 from panelspark.llm.word_arrays import mix, span_hashes, split_words, text_blocks
 
 #: Words whose counts every task holds, at most; the counts of all others are joined.
@@ -49,17 +49,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The words from the least count at which no more than FREQUENT are left, by hash, with their counts."""
-    sizes = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()  # a row a count
-    total, least = 0, None
-    for row in sizes:
-        total += row["count"]
-        if total > FREQUENT:
-            break
-        least = row["n"]
-    if least is None:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    top = counts.where(F.col("n") >= least).select("word", "n").toArrow()
+    """The FREQUENT most counted words at most, by hash, with their counts."""
+    top = most_counted(counts, "n", FREQUENT).select("word", "n").toArrow()
     word, n = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.argsort(word)
     return word[order], n[order]

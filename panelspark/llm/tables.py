@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelspark.session import scratch_dir
 
@@ -16,3 +17,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def most_counted(counts: DataFrame, n: str, most: int) -> DataFrame:
+    """The rows of ``counts`` from the least value of ``n`` at which no more than ``most`` rows are left."""
+    sizes = counts.groupBy(F.least(n, F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()  # 10,000 rows at most
+    total, least = 0, None
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            break
+        least = row["n"]
+    return counts.where(F.lit(False) if least is None else F.col(n) >= least)
