@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 
-from panelspark.llm.identifiers import find_identifiers, mask_identifiers
+from panelspark.llm.identifiers import find_identifiers, identifiers_in_documents, mask_identifiers
 
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -57,3 +59,15 @@ def test_masks_keep_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "é write to a@b.c or +1 212 555 0100.", 5), (1, "é write to a@b.c or +1 212 555 0100.", 5), (None, "", None)], "doc_id long, text string, spans int")
     assert sorted(map(str, (tuple(r) for r in mask_identifiers(docs).collect()))) == sorted(map(str, [(1, "é write to <email> or <phone>.", 5)] * 2 + [(None, "", None)]))
     assert mask_identifiers(docs.limit(0)).count() == 0
+
+
+def test_counts_and_digests_of_all_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = identifiers_in_documents(spark, folder).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = plain(texts[r.doc_id])
+        joined = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in ("email", "ip", "card", "phone")]
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest() and r.spans.startswith(joined)
