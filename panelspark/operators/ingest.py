@@ -157,8 +157,8 @@ def missing_tickers(
 
 def assert_any_covered(universe: DataFrame, bars: DataFrame, start: str | dt.date | None = DEFAULT_START) -> None:
     """Fail when no universe ticker has a line in the window: there is nothing to load."""
-    in_window = bars.where(F.col("bar_date") >= _date(start)) if start is not None else bars
-    if filter_universe(in_window, universe).limit(1).count() == 0:
+    covered = ticker_coverage(bars, start, None).where("in_window > 0")  # a row a ticker, not the feed, meets the universe
+    if filter_universe(covered, universe).limit(1).count() == 0:
         raise RuntimeError("no universe ticker has bars in the load window")
 
 

@@ -186,6 +186,26 @@ def test_stream_restart_equals_batch_load(spark):
     assert table(streamed, "daily_signals") == table(batch, "daily_signals")
 
 
+def test_new_stream_refreshes_tickers_that_get_no_bars(spark):
+    store = new_store(spark)
+    store.append("prices_daily", spark.createDataFrame([price("OLD", D1, 5), price("OLD", D2, 6)], PRICES_DAILY))
+    store.append("daily_signals", spark.createDataFrame([], DAILY_SIGNALS))
+    landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ckpt-")
+    spark.createDataFrame([bar("NEW", D1, 1.0, 1)], BAR_FEED).write.parquet(f"{landing}/wave=0")
+    universe = spark.createDataFrame([("OLD",), ("NEW",)], "ticker string")
+    start_bar_ingest(store, landing, checkpoint, universe, refresh_signals=True).awaitTermination()
+    got = store.read("daily_signals").select("ticker", "trade_date").collect()
+    assert sorted(map(tuple, got)) == [("NEW", D1), ("OLD", D1), ("OLD", D2)]
+
+
+def test_no_covered_ticker_fails_the_report(spark):
+    universe = spark.createDataFrame([("X",), ("OLD",)], "ticker string")
+    bars = [bar("OLD", dt.date(2014, 5, 1), 1.0, 1), bar("OTHER", D1, 1.0, 2)]
+    with pytest.raises(RuntimeError):
+        ingest.assert_any_covered(universe, spark.createDataFrame(bars, BAR_FEED))
+    ingest.assert_any_covered(universe, spark.createDataFrame([*bars, bar("X", D1, 1.0, 3)], BAR_FEED))
+
+
 def test_catalog_is_created_once_and_serves_views(spark):
     from panelspark.sources.catalog import init_catalog
 
