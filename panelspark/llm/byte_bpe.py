@@ -26,7 +26,7 @@ from panelspark.llm.tables import most_counted, written
 from panelspark.llm.word_arrays import text_blocks
 
 #: Bytes of text whose distinct pieces are encoded together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Pieces whose ids every task holds, at most; each block folds its others.
 KNOWN_PIECES = 500_000
 #: Pieces of more bytes than this merge all places of the lowest rank in one step.
