@@ -4,7 +4,7 @@
     python -m panelspark stream  --store /shared/panel --landing /landing/bars --universe /ref/universe.parquet
 
 ``refresh`` runs the nightly refresh (load, signals, backtest, CSV export) on
-a store; ``stream`` runs the bar-ingest stream over what has landed (vendor
+a store, from Parquet feed lines or, with ``--format csv``, a folder of vendor CSV files; ``stream`` runs the bar-ingest stream over what has landed (vendor
 CSV files by default, ``--format parquet`` for feed-line files), with signal
 refresh, and stops (schedule it, or pass ``--continuous``). ``--attach``
 names a folder of ``<table>.parquet`` files that the store starts from.
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from panelspark.plans import jobs
 from panelspark.schemas import BAR_FEED, DEFAULT_START, TICKER_UNIVERSE
+from panelspark.sources.bar_files import landed_bars, read_raw_lines
 from panelspark.sources.store import PanelStore
 from panelspark.sources.tables import table_path
 from panelspark.streaming.bars import start_bar_ingest
@@ -40,20 +41,24 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--universe", required=True, help="Parquet table of tickers to load")
         p.add_argument("--attach", help="folder of existing <table>.parquet files to start from")
         p.add_argument("--start", default=DEFAULT_START, help="first bar date to load")
-    sub.choices["refresh"].add_argument("--bars", required=True, help="Parquet bar lines to load")
+    sub.choices["refresh"].add_argument("--bars", required=True, help="bar lines to load")
     sub.choices["refresh"].add_argument("--end", default=None, help="first bar date not to load (default: today)")
     sub.choices["stream"].add_argument("--landing", required=True, help="folder where bar files land")
     sub.choices["stream"].add_argument("--checkpoint", required=True, help="stream progress folder")
     sub.choices["stream"].add_argument("--continuous", action="store_true")
-    sub.choices["stream"].add_argument("--format", choices=["parquet", "csv"], default="csv",
-                                       help="landed file format: vendor CSV or Parquet feed lines")
+    for name, usual in (("refresh", "parquet"), ("stream", "csv")):
+        sub.choices[name].add_argument("--format", choices=["parquet", "csv"], default=usual,
+                                       help="format of the bars: vendor CSV or Parquet feed lines")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"panelspark-{args.command}").getOrCreate()
     store = _store(spark, args)
     universe = spark.read.schema(TICKER_UNIVERSE).parquet(args.universe)
     if args.command == "refresh":
-        bars = spark.read.schema(BAR_FEED).parquet(args.bars)
+        if args.format == "csv":
+            bars = landed_bars(read_raw_lines(spark, args.bars), args.bars)
+        else:
+            bars = spark.read.schema(BAR_FEED).parquet(args.bars)
         end = args.end if args.end is not None else jobs.ingest.RUN_DAY
         result = jobs.daily_refresh(store, bars, universe, start=args.start, end=end)
         print(result.csv_path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -119,6 +121,23 @@ def price_sma_series(items: DataFrame, signals: DataFrame, prices: DataFrame) ->
     )
 
 
+def signal_history_range(
+    tickers: DataFrame, signals: DataFrame, prices: DataFrame, start: str | dt.date, end: str | dt.date
+) -> DataFrame:
+    """Signal history of the chosen ``tickers`` from ``start`` to ``end``, both included.
+
+    For the date filter of the history chart. Tickers match exactly, and one chosen several times
+    gives its rows once. Both tables are cut to the dates and tickers before they are paired.
+    """
+    chosen = tickers.select("ticker").distinct()
+
+    def cut(table: DataFrame) -> DataFrame:
+        dates = F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+        return table.where(dates).join(chosen, "ticker", "left_semi")
+
+    return v_signal_history(cut(signals), cut(prices))
+
+
 def tickers_missing_from_latest(universe: DataFrame, signals: DataFrame, prices: DataFrame) -> DataFrame:
     """Why universe tickers are absent from the latest-signals view.
 

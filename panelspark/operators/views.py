@@ -1,9 +1,9 @@
 """The serving views: latest signals, signal history and stored equity curves.
 
-The newest signal row of each ticker is found with one aggregate,
-``max_by(struct(row), trade_date)``, which combines partially before its
-shuffle (one row per ticker per map task), instead of a self-join of the
-signal table with its own per-ticker maximum.
+The newest signal row of each ticker is found by its date: a hash aggregate of
+two columns gives one small row per ticker, and both signals and prices are
+joined with those keys, so neither history is sorted or, while the keys are
+small enough to broadcast, shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.pairing import pair_by_key
-from panelspark.schemas import SIGNAL_COLUMNS, SIGNAL_VALUES, VIEW_COLUMNS
+from panelspark.schemas import SIGNAL_VALUES, VIEW_COLUMNS
 
 
 def latest_date_per_ticker(signals: DataFrame) -> DataFrame:
@@ -20,23 +20,12 @@ def latest_date_per_ticker(signals: DataFrame) -> DataFrame:
     return signals.groupBy("ticker").agg(F.max("trade_date").alias("latest_date"))
 
 
-def latest_signal_rows(signals: DataFrame) -> DataFrame:
-    """Each ticker's signal row with the greatest trade_date (keys are unique per date)."""
-    row = F.struct(*[F.col(c) for c in SIGNAL_COLUMNS[1:]])
-    return (
-        signals.groupBy("ticker")
-        .agg(F.max_by(row, F.col("trade_date")).alias("r"))
-        .select("ticker", "r.*")
-    )
-
-
 def v_latest_signals(signals: DataFrame, prices: DataFrame, ordered: bool = True) -> DataFrame:
     """Newest signals of each ticker with that day's price; absent if that day has no price."""
-    out = latest_signal_rows(signals).join(
-        prices.select("ticker", "trade_date", F.col("adj_close").alias("price")),
-        ["ticker", "trade_date"],
-        "inner",
-    ).select(*VIEW_COLUMNS)
+    newest = latest_date_per_ticker(signals).withColumnRenamed("latest_date", "trade_date")
+    price = prices.select("ticker", "trade_date", F.col("adj_close").alias("price"))
+    key = ["ticker", "trade_date"]
+    out = price.join(newest, key).join(signals, key).select(*VIEW_COLUMNS)
     return out.orderBy("ticker") if ordered else out
 
 

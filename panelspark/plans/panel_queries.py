@@ -28,6 +28,10 @@ STORED = ("prices_daily", "daily_signals", "backtest_equity")
 DATE_RANGE_START = "2015-01-01"
 DATE_RANGE_END = "2025-07-01"
 
+# The dates of the signal-history query, both included.
+HISTORY_START = "2020-01-01"
+HISTORY_END = "2020-12-31"
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -188,6 +192,14 @@ def latest_signals_for_watchlist(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def signal_history_range(spark: SparkSession, root: str) -> DataFrame:
+    """Signal history of all watched tickers over one year, as the history chart's date filter asks for it."""
+    return reports.signal_history_range(
+        _t(spark, root, "watchlist_items"), _t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"),
+        HISTORY_START, HISTORY_END,
+    )
+
+
 def tickers_missing_from_latest(spark: SparkSession, root: str) -> DataFrame:
     """Why universe tickers are absent from the latest-signals view."""
     return reports.tickers_missing_from_latest(

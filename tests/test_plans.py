@@ -43,6 +43,11 @@ def test_signal_scan_reads_three_columns(spark):
     assert "ReadSchema: struct<ticker:string,trade_date:date,adj_close:decimal(18,6)>" in text
 
 
+def test_latest_signals_sort_no_history_before_the_aggregate(spark):
+    text = plan(q.v_latest_signals(spark, panel("sf0.01")))
+    assert "SortAggregate" not in text and "HashAggregate" in text
+
+
 ALL_READ_ONLY = [
     q.scan_price_history, q.momentum_12_1, q.sma_20, q.sma_50, q.sma_200, q.sma_stack_flag, q.price_delta,
     q.gain_loss_split, q.avg_gain_loss, q.rsi_14, q.rsi_band, q.compute_signals, q.join_prices_signals,

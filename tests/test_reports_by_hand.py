@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from panelspark.operators.reports import equity_drift, screen_latest
-from panelspark.schemas import BACKTEST_EQUITY
+from panelspark.operators.reports import equity_drift, screen_latest, signal_history_range
+from panelspark.schemas import BACKTEST_EQUITY, DAILY_SIGNALS, PRICES_DAILY
 from panelspark.sources.bar_files import LayoutError, scan_price_files
 from panelspark.sources.export import export_csv
 
@@ -38,6 +38,18 @@ def test_screen(spark):
     assert got == [(1, 1, "E"), (1, 2, "A"), (1, 3, "B"), (1, 4, "C"), (2, 1, "A"), (2, 2, "B"), (3, 1, "E")]
 
 
+def test_signal_history_range_includes_both_ends(spark):
+    days = [D + dt.timedelta(days=i) for i in range(5)]
+    prices = spark.createDataFrame([(t, d, *[Decimal(i)] * 5, 1) for t in ("A", "a", "B") for i, d in enumerate(days)], PRICES_DAILY)
+    # B has no signals on the third day.
+    signals = spark.createDataFrame([(t, d, None, Decimal(i), None, None, False, None, None) for t in ("A", "a", "B") for i, d in enumerate(days) if (t, i) != ("B", 2)], DAILY_SIGNALS)
+    chosen = spark.createDataFrame([("B",), ("A",), ("A",), ("none",), (None,)], "ticker string")
+    got = signal_history_range(chosen, signals, prices, days[1], days[3])
+    assert [(r.ticker, (r.trade_date - D).days, int(r.price), int(r.sma_20)) for r in got.collect()] == [
+        ("A", 1, 1, 1), ("A", 2, 2, 2), ("A", 3, 3, 3), ("B", 1, 1, 1), ("B", 3, 3, 3)]
+    assert signal_history_range(chosen, signals, prices, days[3], days[1]).count() == 0
+
+
 def test_export_leaves_text_as_it_is(spark, tmp_path):
     rows = [("b, \"x\" ", True), ("a", None), (" A", False)]
     path = export_csv(spark.createDataFrame(rows, "ticker string, flag boolean").repartition(3), f"{tmp_path}/out", ["ticker"])

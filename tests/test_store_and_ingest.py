@@ -14,7 +14,7 @@ from panelspark.plans import jobs
 from panelspark.schemas import BAR_FEED, DAILY_SIGNALS, PRICES_DAILY
 from panelspark.sources.bar_files import LayoutError, scan_price_files
 from panelspark.sources.export import export_csv, read_lines
-from panelspark.sources.store import PanelStore
+from panelspark.sources.store import ConcurrentWriteError, PanelStore
 from panelspark.streaming.bars import start_bar_ingest
 
 D1, D2, D3 = dt.date(2021, 6, 1), dt.date(2021, 6, 2), dt.date(2021, 6, 3)
@@ -112,6 +112,49 @@ def test_stopped_write_is_ignored_and_never_reused(spark):
     assert len(table(store, "prices_daily")) == 2
 
 
+class InterruptedStore(PanelStore):
+    """A store in which another job runs between the start and the commit of each write."""
+
+    other_job = staticmethod(lambda: None)
+
+    def _stage(self, name, df):
+        staged = super()._stage(name, df)
+        self.other_job()
+        return staged
+
+
+def test_append_survives_a_compaction_that_ran_meanwhile(spark):
+    store = new_store(spark)
+    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
+    store.append("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
+    slow = InterruptedStore(spark, store.root)
+    slow.other_job = lambda: store.compact("prices_daily")
+    slow.append("prices_daily", spark.createDataFrame([price("X", D3, 3)], PRICES_DAILY))
+    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2), price("X", D3, 3)]
+
+
+def test_compaction_keeps_rows_appended_meanwhile(spark):
+    store = new_store(spark)
+    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
+    slow = InterruptedStore(spark, store.root)
+    slow.other_job = lambda: store.append("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
+    slow.compact("prices_daily")
+    store.append("prices_daily", spark.createDataFrame([price("X", D3, 3)], PRICES_DAILY))
+    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2), price("X", D3, 3)]
+    store.compact("prices_daily")
+    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2), price("X", D3, 3)]
+
+
+def test_second_of_two_overlapping_upserts_fails(spark):
+    store = new_store(spark)
+    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
+    slow = InterruptedStore(spark, store.root)
+    slow.other_job = lambda: store.upsert("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
+    with pytest.raises(ConcurrentWriteError):
+        slow.upsert("prices_daily", spark.createDataFrame([price("X", D3, 3)], PRICES_DAILY))
+    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2)]
+
+
 def _write(path, lines):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
