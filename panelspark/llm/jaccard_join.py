@@ -223,7 +223,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     size = rows.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.min(key).alias("least_key"))
     in_bands = F.udf(lambda n: list(bands(n, percent)), "array<int>")
     members = size.join(families.withColumnsRenamed({"node": "set_id", "component": "family"}), "set_id")
-    tiles = _tiles(written(members.select("family", "set_id", "least_key", "n_shingles", F.explode(in_bands("n_shingles")).alias("band")), "members"))
+    members = written(members.select("family", "set_id", "least_key", "n_shingles", F.explode(in_bands("n_shingles")).alias("band")), "members")
+    # Written, so that Spark knows the size before it reads the texts: a small table goes to them, and they are not shuffled.
+    tiles = written(_tiles(members), "tiles")
 
     def compare(table: pa.Table) -> pa.Table:
         cols = table.select(["set_id", "side", "shingles"]).to_pydict()
