@@ -25,7 +25,7 @@ _VALUE = r"[A-Za-z0-9_-]+$"
 #: Values that seed the labels beside the kinds above: digests and keys in hexadecimal.
 KEY_SEED = r"^[0-9a-fA-F]{32,128}$"
 ROUNDS, LEAST_SCORE, LEAST_VALUES = 3, 0.5, 3
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -33,7 +33,7 @@ def plain(text):
 
 def made():
     rng = random.Random(9)
-    parts = ["a@b.c", "x.y+z@mail-1.example.org", "@", "a@b", "1.2.3.4", "1.2.3.4.5.6", "300.1.1.1", "0255.001.1.9", "4111 1111 1111 1111", "4111-1111-1111-1112",
+    parts = ["a@b.c", "x.y+z@mail-1.example.org", "@", "a@b", "1.2.3.4", "1.2.3.4.5.6", "300.1.1.1", "0255.001.1.9", "10.0.0.1", "0.0.0.0", "192.168.0.1", "4111 1111 1111 1111", "4111-1111-1111-1112",
              "5500005555555559", "+1 (212) 555-0100", "+49 30", "+1", "é", "𝒳", "_d@e.f", "word", ".", "-", " ", "\n", "7", "12345678901234567890123"]
     return [None, "", *("".join(rng.choice(parts) + rng.choice(["", " ", " "]) for _ in range(rng.randrange(1, 25))) for _ in range(400))]
 
