@@ -1,8 +1,8 @@
 r"""Personal identifiers in text, by their form and by the labels that stand before them.
 
 Emails, IP addresses, card and phone numbers are found by pattern. Beyond those, contextual extraction
-is bootstrapped: values of a known form are seeds; the label before a value (``token = "``,
-``account no: ``) is a lexical pattern. Labels and values make a graph, scored in rounds:
+is bootstrapped: values of a known form are seeds; the label right before a value (``token = "``,
+``phone: ``) is a lexical pattern. Labels and values make a graph, scored in rounds:
 a label is as sure as the mean of its values, a value as sure as its best label. Labels that end up
 sure and well supported mark every value behind them, of whatever form. Only built-in functions are used.
 """
@@ -19,9 +19,14 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A label of a word and a mark, then a value of six or more characters with a digit.
-LABELLED = r"""[\p{L}_-]{2,30}+\x20?[:=#]\x20?["']?(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,}+"""
-_VALUE = r"[A-Za-z0-9_-]+$"
+#: A label is a word and a mark; it has _LABEL_SIZE characters at most.
+LABEL, _LABEL_SIZE = r"""[\p{L}_-]{2,30}+\x20?[:=#]\x20?["']?""", 34
+#: Groups of digits, as in phone and card numbers, which no letter follows; or one word with a digit or an @, dots and plus signs within.
+_NUMBER = r"[+(]{0,2}+[0-9]++(?:[\x20().-]{1,3}+[0-9]++(?![A-Za-z_]))*+(?!-?[A-Za-z_@])"
+_WORD = r"(?=[A-Za-z_.+-]*+[0-9@])[A-Za-z0-9_-]++(?:[.@+][A-Za-z0-9_-]++)*+"
+LABELLED = f"{LABEL}(?:{_NUMBER}|{_WORD})"
+#: What a labelled value has: six characters and, among them all, a digit or an @.
+_VALUE = "^(?=.*[0-9@]).{6}"
 #: Values that seed the labels beside the kinds above: digests and keys in hexadecimal.
 KEY_SEED = r"^[0-9a-fA-F]{32,128}$"
 ROUNDS, LEAST_SCORE, LEAST_VALUES = 3, 0.5, 3
@@ -29,14 +34,14 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """array<struct<start, hit>>: leftmost matches that do not overlap, by code point."""
+    """array<struct<start, hit, before>>: leftmost matches that do not overlap, by code point, and the end of the text between each and the last."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
-    none = F.array().cast("array<struct<start:int,hit:string>>")
+    none = F.array().cast("array<struct<start:int,hit:string,before:string>>")
     return F.aggregate(
         pieces, F.struct(F.lit(0).alias("at"), none.alias("found")),
         lambda done, x: F.struct(
             (done.at + F.length(x.gap) + F.coalesce(F.length(x.hit), F.lit(0))).alias("at"),
-            F.when(x.hit.isNull(), done.found).otherwise(F.concat(done.found, F.array(F.struct((done.at + F.length(x.gap)).alias("start"), x.hit.alias("hit"))))).alias("found")),
+            F.when(x.hit.isNull(), done.found).otherwise(F.concat(done.found, F.array(F.struct((done.at + F.length(x.gap)).alias("start"), x.hit.alias("hit"), F.right(x.gap, F.lit(_LABEL_SIZE)).alias("before"))))).alias("found")),
         lambda done: done.found)
 
 
@@ -62,8 +67,9 @@ def _kinds(text: Column) -> dict[str, Column]:
 
 
 def _spans(kind: str, matches: Column) -> Column:
-    return F.coalesce(F.transform(matches, lambda x: F.struct(F.lit(kind).alias("kind"), x.start.alias("start"), (x.start + F.length(x.hit)).alias("end"))),
-                      F.array().cast("array<struct<kind:string,start:int,end:int>>"))
+    return F.coalesce(F.transform(matches, lambda x: F.struct(
+        F.lit(kind).alias("kind"), x.start.alias("start"), (x.start + F.length(x.hit)).alias("end"), F.lower(F.regexp_substr(x.before, F.lit(rf"{LABEL}\z"))).alias("label"), x.hit.alias("value"))),
+        F.array().cast("array<struct<kind:string,start:int,end:int,label:string,value:string>>"))
 
 
 def sure_labels(labelled: DataFrame) -> DataFrame:
@@ -87,14 +93,18 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     body = F.coalesce(F.col(text), F.lit(""))
     kinds = F.concat(*(_spans(k, m) for k, m in _kinds(body).items()))
     labelled = F.transform(F.when(body.rlike("[:=#]"), _matches(body, LABELLED)), lambda x: F.struct(
-        F.lower(F.regexp_replace(x.hit, _VALUE, "")).alias("label"), F.regexp_substr(x.hit, F.lit(_VALUE)).alias("value"), (x.start + F.length(x.hit)).alias("end")))
-    rows = written(docs.select(F.col(key).alias("id"), kinds.alias("base"), labelled.alias("labelled")).withColumn("row", F.monotonically_increasing_id()), "identifiers")
-    values = rows.select("row", "base", F.explode("labelled").alias("x")).select("row", "x.*", (F.col("x.end") - F.length("x.value")).alias("start"), F.exists(
-        "base", lambda s: (s.start < F.col("x.end")) & (s.end > F.col("x.end") - F.length("x.value"))).alias("known"))
-    values = values.withColumn("seed", F.col("known") | F.col("value").rlike(KEY_SEED))
-    more = values.join(sure_labels(values), "label").where("not known").groupBy("row").agg(
+        F.regexp_substr(x.hit, F.lit(f"^{LABEL}")).alias("label"), x.hit.alias("hit"), (x.start + F.length(x.hit)).alias("end")))
+    labelled = F.transform(labelled, lambda x: F.struct(F.lower(x.label).alias("label"), F.substring(x.hit, F.length(x.label) + 1, F.length(x.hit)).alias("value"), x.end.alias("end")))
+    rows = written(docs.select(F.col(key).alias("id"), kinds.alias("found"), F.filter(labelled, lambda x: x.value.rlike(_VALUE)).alias("labelled")).withColumn(
+        "row", F.monotonically_increasing_id()), "identifiers")
+    known = rows.select(F.explode("found").alias("x")).where("x.label is not null").select("x.label", "x.value", F.lit(True).alias("seed"))
+    values = rows.select("row", "found", F.explode("labelled").alias("x")).select("row", "found", "x.*", (F.col("x.end") - F.length("x.value")).alias("start"))
+    values = values.where(~F.exists("found", lambda s: (s.start < F.col("end")) & (s.end > F.col("start")))).drop("found")
+    graph = known.unionByName(values.select("label", "value", F.col("value").rlike(KEY_SEED).alias("seed")))
+    more = values.join(sure_labels(graph), "label").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct(F.lit("labelled").alias("kind"), "start", "end"))).alias("more"))
-    return rows.join(more, "row", "left").select(F.col("id").alias(key), "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more")).alias("spans"))
+    base = F.transform("found", lambda s: F.struct(s.kind, s.start, s.end)).alias("base")
+    return rows.select("id", "row", base).join(more, "row", "left").select(F.col("id").alias(key), "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more")).alias("spans"))
 
 
 def mask_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:

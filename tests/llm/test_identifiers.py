@@ -55,6 +55,18 @@ def test_labels_learned_from_seeds_find_new_forms(spark):
     assert masked[0] == 'note 0 token = "<labelled>" end'
 
 
+def test_labels_before_every_kind_find_other_forms(spark):
+    seeds = [f"{label}{value}, seen" for label, values in {
+        "phone: ": ["+1 415 555 0100", "+1 (415) 555-0101", "+49 30 5550 102"], "mail: ": ["ann@x.org", "bo@x.org", "cy@mail.x.org"],
+        "host=": ["192.168.10.11", "10.0.0.1", "10.0.0.2"], "card: ": ["4111 1111 1111 1111", "5500005555555559", "4012-8888-8888-1881"]}.items() for value in values]
+    new = {"Phone: 415-555-0100.": "Phone: <labelled>.", "phone: (415) 555 0100 at 9": "phone: <labelled> at 9", "phone: 415.555.0100 2nd floor": "phone: <labelled> 2nd floor",
+           "mail: dee@localhost": "mail: <labelled>", "host=db-7.internal": "host=<labelled>", "card: 4111 1111 1111 1112\n": "card: <labelled>\n",
+           "phone: none, host=unknown": "phone: none, host=unknown", "room: 415-555-0100": "room: 415-555-0100", "room: " + "1 " * 20000: "room: " + "1 " * 20000}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*seeds, *new])], "doc_id int, text string")
+    got = [r.text for r in mask_identifiers(docs).orderBy("doc_id").collect()]
+    assert got[len(seeds):] == list(new.values())
+
+
 def test_masks_keep_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "é write to a@b.c or +1 212 555 0100.", 5), (1, "é write to a@b.c or +1 212 555 0100.", 5), (None, "", None)], "doc_id long, text string, spans int")
     assert sorted(map(str, (tuple(r) for r in mask_identifiers(docs).collect()))) == sorted(map(str, [(1, "é write to <email> or <phone>.", 5)] * 2 + [(None, "", None)]))
