@@ -1,8 +1,8 @@
 """Log probabilities of texts under a language model learned from the corpus.
 
 A word's probability is that of its subword id after the ids before it, by a small attention model, times the word's share among
-all counted words with that id. The subword is the word's ending, hashed to a fixed number of ids. Word counts cover every training
-text; the attention model is trained on a bounded sample of them.
+all counted words with that id. The subword is the word's ending, hashed to a fixed number of ids. Word counts and
+the attention model cover every training text.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.attention import SUBWORDS, Attention, windows
+from panelspark.llm.attention import BATCH, SCORED, SUBWORDS, Attention, windows
 from panelspark.llm.tables import most_counted, written
 from panelspark.llm.word_arrays import mix, span_hashes, split_words, text_blocks
 
 #: Words whose counts every task holds, at most; the counts of all others are joined.
 FREQUENT = 500_000
-#: Texts that train the attention model, at most, taken by hash of their key.
-SAMPLE_TEXTS = 1000
+#: The step size of each round of training, and the steps a task makes in a round, at least.
+RATES, STEPS = (0.02, 0.01, 0.005, 0.002), 100
+#: Weights are summed as whole multiples of 1 / _FIXED, so that the order of tasks does not matter.
+_FIXED = 1 << 24
 _END = np.uint64(0x5851F42D4C957F2D)
 _COUNT_BYTES, _WINDOWS = 8 << 20, 512
 
@@ -56,29 +58,36 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return word[order], n[order]
 
 
-def _trained(docs: DataFrame, per_id: np.ndarray) -> Attention:
-    """The attention model, trained on a sample of the training texts."""
-    sample = docs.where("not held_out").select("key", "text")
-    keys = sample.select("key").orderBy(F.xxhash64("key"), "key").limit(SAMPLE_TEXTS).distinct()
+def _trained(texts: DataFrame, per_id: np.ndarray) -> tuple[Attention, int]:
+    """The attention model, trained on all windows of the one-column ``texts``, and how many windows it took.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(11)
-        for batch in batches:
-            for a, b in text_blocks(batch.column(1)):
-                _, ids, first = tokens(batch.column(1).slice(a, b - a))
-                taken, scored = windows(ids, first)
-                text = np.repeat(np.arange(b - a), -(-np.diff(first) // 32))
-                order = np.lexsort((rng.random(len(text)), text))  # a few windows of each text
-                start = np.searchsorted(text, np.arange(b - a))
-                keep = order[np.arange(len(text)) - start[text] < 16]
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in taken[keep].astype(np.uint8)]), pa.array([x.tobytes() for x in scored[keep]])], ["taken", "scored"])
-
-    got = sample.join(F.broadcast(keys), "key").mapInArrow(run, "taken binary, scored binary").orderBy("taken", "scored").toArrow()
-    matrix = lambda name, kind: np.frombuffer(b"".join(got[name].to_pylist()), kind).reshape(len(got), -1)
-    model = Attention(per_id)
-    if len(got):
-        model.train(matrix("taken", np.uint8).astype(np.int64), matrix("scored", bool))
-    return model
+    In each round every task trains the common weights on its own texts, and their mean, by number of windows, goes into the next
+    round. Each round takes its own share of the texts; those too few to divide all take part in several rounds.
+    """
+    model, trained = Attention(per_id), 0
+    enough = int(per_id.sum()) // (SCORED * BATCH * STEPS)  # shares that keep one task busy for a round
+    shares = min(max(enough, 1), len(RATES))
+    for i, rate in enumerate(RATES):
+        start = texts.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch], start=start, rate=rate) -> Iterator[pa.RecordBatch]:
+            own = Attention(np.ones(SUBWORDS))
+            own.weights = {k: w.copy() for k, w in start.value.weights.items()}
+            blocks = (windows(*tokens(batch.column(0).slice(a, b - a))[1:]) for batch in batches for a, b in text_blocks(batch.column(0)))
+            n = own.train(blocks, rate, STEPS)
+            flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float64)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(np.rint(flat * _FIXED).astype(np.int64) * n), pa.array(np.full(len(flat), n))], ["place", "weight", "n"])
+
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == i % shares).coalesce(max(enough // shares, 1))
+        got = share.mapInArrow(run, "place long, weight long, n long").groupBy("place").agg(F.sum("weight").alias("weight"), F.sum("n").alias("n")).toArrow()
+        if len(got):
+            flat, n = np.empty(len(got)), got["n"].to_numpy()
+            flat[got["place"].to_numpy()] = got["weight"].to_numpy() / n / _FIXED
+            ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
+            model.weights = {k: x.reshape(w.shape).astype(np.float32) for (k, w), x in zip(model.weights.items(), np.split(flat, ends))}
+            trained += int(n[0])
+    return model, trained
 
 
 def score_texts(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,7 +105,7 @@ def score_texts(docs: DataFrame, held_out, key: str = "doc_id", text: str = "tex
     total, distinct = int(per_id.sum()), int(kinds.sum())
     within = np.log10(per_id + kinds + 1)
     session = docs.sparkSession.sparkContext
-    frequent, model = session.broadcast(_frequent(counts)), session.broadcast(_trained(docs, per_id))
+    frequent, model = session.broadcast(_frequent(counts)), session.broadcast(_trained(docs.where("not held_out").select("text"), per_id)[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n_known = frequent.value

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.llm import lm_scoring
-from panelspark.llm.attention import CONTEXT, SUBWORDS, Attention, windows
+from panelspark.llm.attention import CONTEXT, SCORED, SUBWORDS, Attention, windows
 from panelspark.llm.lm_scoring import score_texts
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -45,6 +45,15 @@ def test_counts_and_gain_over_them(spark, monkeypatch, frequent):
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_model_learns_from_every_window(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "STEPS", 2)
+    texts = ["one two " * 10] * 1500 + [f"{i} three " * 40 for i in range(50)] + ["long text " * 20000, "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    sizes = [len((t or "").split()) + 1 for t in texts]
+    per_id = np.full(SUBWORDS, sum(sizes) / SUBWORDS)
+    assert lm_scoring._trained(docs, per_id)[1] == sum(-(-n // SCORED) for n in sizes)
+
+
 def test_each_id_is_scored_once_and_sees_only_earlier_ones():
     first = np.array([0, 1, 70, 70, 102])
     ids = np.random.default_rng(1).integers(0, SUBWORDS, 102)
