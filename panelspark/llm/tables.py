@@ -20,12 +20,23 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def most_counted(counts: DataFrame, n: str, most: int) -> DataFrame:
-    """The rows of ``counts`` from the least value of ``n`` at which no more than ``most`` rows are left."""
-    sizes = counts.groupBy(F.least(n, F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()  # 10,000 rows at most
-    total, least = 0, None
-    for row in sizes:
-        total += row["count"]
-        if total > most:
+    """The ``most`` rows of ``counts`` with the largest ``n``, or all if there are no more.
+
+    Of rows whose ``n`` agrees in its first ten binary digits, those with the smallest hash come first.
+    """
+    # Rounded down to ten digits, counts have at most 30,000 values.
+    level = F.expr(f"`{n}` - `{n}` % shiftleft(1L, greatest(length(bin(`{n}`)) - 10, 0))")
+    place = F.xxhash64(*counts.columns)
+    room, least, last = most, None, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toLocalIterator():
+        if row["count"] > room:
+            last = row
             break
-        least = row["n"]
-    return counts.where(F.lit(False) if least is None else F.col(n) >= least)
+        room, least = room - row["count"], row["level"]
+    whole = counts.where(F.lit(False) if least is None else level >= least)
+    if last is None or not room:
+        return whole
+    # About twice as many as there is room for, so that one task can sort them.
+    share = min(1.0, (2 * room + 100) / last["count"])
+    some = counts.where((level == last["level"]) & (place.cast("double") <= (2 * share - 1) * 2.0**63))
+    return whole.unionByName(some.orderBy(place).limit(room))
