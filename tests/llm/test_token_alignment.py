@@ -21,7 +21,7 @@ TEXTS = [
 def by_hand(texts, tok):
     docs = []
     for text in texts:
-        left, right = ta.encode_both([text], tok)[0]
+        left, right = ta.encode_both([text], tok)[0] if text else ([], [])
         cut = lambda ids, table: [(i, sum(len(table[x]) for x in ids[:n]), sum(len(table[x]) for x in ids[: n + 1])) for n, i in enumerate(ids)]
         a, b = cut(left, tok.left_bytes), cut(right, tok.right_bytes)
         ends = sorted({e for _, _, e in a} & {e for _, _, e in b})
