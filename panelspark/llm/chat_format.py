@@ -20,18 +20,19 @@ OTHERS = ("[/INST]",)
 LEARNED = "assistant"
 
 _ANY = "|".join(re.escape(m) for m in (*MARKS, *OTHERS))
-# The place after a control string's first character, whatever backslashes follow.
-_INSIDE = "|".join(rf"(?<={re.escape(m[0])}){{}}(?=\\*{re.escape(m[1:])})" for m in (*MARKS, *OTHERS))
+# What may follow a first character: backslashes and the rest of a control string.
+_FIRST = "([" + "".join(re.escape(c) for c in sorted({m[0] for m in (*MARKS, *OTHERS)})) + "])"
+_REST = r"(?=\\*(?:" + "|".join(re.escape(m[1:]) for m in (*MARKS, *OTHERS)) + "))"
 
 
 def escaped(text: Column) -> Column:
     """``text`` with one more backslash inside every control string."""
-    return F.regexp_replace(text, F.lit(_INSIDE.replace("{}", "")), F.lit(r"\\"))
+    return F.regexp_replace(text, F.lit(_FIRST + _REST), F.lit(r"$1\\"))
 
 
 def unescaped(text: Column) -> Column:
     """What :func:`escaped` was given."""
-    return F.regexp_replace(text, F.lit(_INSIDE.replace("{}", r"\\")), F.lit(""))
+    return F.regexp_replace(text, F.lit(_FIRST + r"\\" + _REST), F.lit("$1"))
 
 
 def read_turns(written: Column) -> Column:
