@@ -6,8 +6,8 @@
 ``refresh`` runs the nightly refresh (load, signals, backtest, CSV export) on
 a store, from Parquet feed lines or, with ``--format csv``, a folder of vendor CSV files; ``stream`` runs the bar-ingest stream over what has landed (vendor
 CSV files by default, ``--format parquet`` for feed-line files), with signal
-refresh, and stops (schedule it, or pass ``--continuous``). ``--attach``
-names a folder of ``<table>.parquet`` files that the store starts from.
+refresh, and stops (schedule it, or pass ``--continuous``). ``--seed``
+names a folder of ``<table>.parquet`` files that fill empty tables first.
 """
 
 from __future__ import annotations
@@ -19,16 +19,19 @@ from pyspark.sql import SparkSession
 from panelspark.plans import jobs
 from panelspark.schemas import BAR_FEED, DEFAULT_START, TICKER_UNIVERSE
 from panelspark.sources.bar_files import landed_bars, read_raw_lines
-from panelspark.sources.store import PanelStore
-from panelspark.sources.tables import table_path
+from panelspark.sources.catalog import init_catalog
+from panelspark.sources.store import STORED, PanelStore
+from panelspark.sources.tables import read_table
 from panelspark.streaming.bars import start_bar_ingest
 
-STORED = ("prices_daily", "daily_signals", "backtest_equity")
-
-
 def _store(spark: SparkSession, args: argparse.Namespace) -> PanelStore:
-    attached = {n: table_path(args.attach, n) for n in STORED} if args.attach else {}
-    return PanelStore(spark, args.store, attached)
+    store = PanelStore(spark, args.store, args.database)
+    init_catalog(store)
+    if args.seed:
+        for name in STORED:
+            if store.read(name).isEmpty():
+                store.append(name, read_table(spark, args.seed, name))
+    return store
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -37,9 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("refresh", "stream"):
         p = sub.add_parser(name)
-        p.add_argument("--store", required=True, help="folder of the versioned tables")
+        p.add_argument("--store", required=True, help="folder of the stored tables")
+        p.add_argument("--database", default="panel", help="catalog database that the tables and views belong to")
         p.add_argument("--universe", required=True, help="Parquet table of tickers to load")
-        p.add_argument("--attach", help="folder of existing <table>.parquet files to start from")
+        p.add_argument("--seed", help="folder of <table>.parquet files that fill tables which are still empty")
         p.add_argument("--start", default=DEFAULT_START, help="first bar date to load")
     sub.choices["refresh"].add_argument("--bars", required=True, help="bar lines to load")
     sub.choices["refresh"].add_argument("--end", default=None, help="first bar date not to load (default: today)")

@@ -11,6 +11,7 @@ per key, however many copies arrive.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ def coerce_price_rows(bars: DataFrame) -> DataFrame:
     """Raw bar lines as stored price rows, one per line, keeping arrival columns.
 
     Prices round half away from zero to six decimals, NaN and NULL give NULL;
-    volume NaN and NULL give NULL, other values truncate toward zero.
+    volume NaN and NULL give NULL, other values truncate toward zero. ``line``, a
+    line's place in its file, is kept where the bars have it.
     """
     return bars.select(
         "ticker",
@@ -45,6 +47,7 @@ def coerce_price_rows(bars: DataFrame) -> DataFrame:
         to_volume(F.col("volume")).alias("volume"),
         "delivery_id",
         "received_at",
+        *(["line"] if "line" in bars.columns else []),
     )
 
 
@@ -118,21 +121,34 @@ def ticker_coverage(
         F.count(F.when(d < since if since is not None else F.lit(False), 1)).alias("lines_before_window"),
         F.count(F.when(d.isNull(), 1)).alias("null_dates"),
         F.count(F.lit(1)).alias("lines"),
+        F.min(F.when(_in_range(d, start, end), d)).alias("first_date"),
+        F.max(F.when(_in_range(d, start, end), d)).alias("last_date"),
     )
 
 
-def feed_check(coverage: DataFrame, universe: DataFrame) -> tuple[int, int]:
-    """(lines with a NULL ticker or date, candidate lines of universe tickers in the load window)."""
+class FeedCheck(NamedTuple):
+    """What a load must know about its feed before it writes."""
+
+    null_keys: int  # lines with a NULL ticker or date
+    candidates: int  # lines of universe tickers in the load window
+    first_date: dt.date | None  # of the candidates
+    last_date: dt.date | None
+
+
+def feed_check(coverage: DataFrame, universe: DataFrame) -> FeedCheck:
+    """The check of a feed by its :func:`ticker_coverage`."""
     members = universe.select("ticker").distinct().withColumn("_member", F.lit(True))
     row = (
         coverage.join(members, "ticker", "left")
         .agg(
             F.sum(F.when(F.col("ticker").isNull(), F.col("lines")).otherwise(F.col("null_dates"))).alias("null_keys"),
             F.sum(F.when(F.col("_member"), F.col("in_load_window"))).alias("candidates"),
+            F.min(F.when(F.col("_member"), F.col("first_date"))).alias("first_date"),
+            F.max(F.when(F.col("_member"), F.col("last_date"))).alias("last_date"),
         )
         .collect()[0]
     )
-    return int(row["null_keys"] or 0), int(row["candidates"] or 0)
+    return FeedCheck(row["null_keys"] or 0, row["candidates"] or 0, row["first_date"], row["last_date"])
 
 
 def missing_from_coverage(universe: DataFrame, coverage: DataFrame) -> DataFrame:
@@ -163,40 +179,36 @@ def assert_any_covered(universe: DataFrame, bars: DataFrame, start: str | dt.dat
 
 
 def _arrival_order(coerced: DataFrame) -> Column:
-    """Sort key of a line among the lines of its key: earliest arrival, then smaller
-    delivery, then fewer NULL fields, then smaller values."""
+    """Sort key of a line among the lines of its key: earliest arrival, smaller delivery, higher up in its file,
+    then fewer NULL fields and smaller values."""
     payload = PRICE_COLUMNS[2:]
     n_nulls = sum((F.col(c).isNull().cast("int") for c in payload), F.lit(0))
-    return F.struct(
-        F.col("received_at"), F.col("delivery_id"), n_nulls.alias("n_nulls"), *[F.col(c) for c in payload]
-    )
+    line = ["line"] if "line" in coerced.columns else []
+    return F.struct("received_at", "delivery_id", *line, n_nulls.alias("n_nulls"), *payload)
 
 
-def first_arrivals(coerced: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def first_arrivals(coerced: DataFrame) -> DataFrame:
     """The earliest-received line of each (ticker, trade_date), ties to the smaller delivery.
 
-    Lines still tied (same arrival and delivery) go to the one with fewer NULL
-    fields, then to the smaller values, so the pick is deterministic. An
+    Lines with a place in their file (``line``) are then taken from the top. Lines still tied go to the
+    one with fewer NULL fields, then to the smaller values, so the pick is deterministic. An
     aggregate of the minimum struct, so copies of a hot key collapse on the
-    map side before the shuffle. ``keep_arrival`` adds the line's received_at and delivery_id.
+    map side before the shuffle.
     """
-    payload = [*PRICE_COLUMNS[2:], *(["received_at", "delivery_id"] if keep_arrival else [])]
     return coerced.groupBy("ticker", "trade_date").agg(F.min(_arrival_order(coerced)).alias("w")).select(
-        "ticker", "trade_date", *[F.col(f"w.{c}").alias(c) for c in payload]
+        "ticker", "trade_date", *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS[2:]]
     )
 
 
-def new_price_rows(coerced: DataFrame, stored: DataFrame) -> DataFrame:
-    """First-arrived rows of keys not yet stored: the rows a first-write-wins load appends.
-
-    The stored keys are first cut down to those the batch touches with a
-    semi-join, whose small side (the batch's keys) the planner can broadcast,
-    so a daily load scans the stored keys but does not shuffle them.
-    """
+def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` whose key is not stored yet; only the key columns of ``stored`` are read."""
     key = ["ticker", "trade_date"]
-    firsts = first_arrivals(coerced)
-    touched = stored.select(*key).join(firsts.select(*key), key, "left_semi")
-    return firsts.join(touched, key, "left_anti")
+    return rows.join(stored.select(*key), key, "left_anti")
+
+
+def new_price_rows(coerced: DataFrame, stored: DataFrame) -> DataFrame:
+    """First-arrived rows of keys not yet stored: the rows a first-write-wins load appends."""
+    return absent_from(first_arrivals(coerced), stored)
 
 
 def insert_prices_if_absent(coerced: DataFrame, stored: DataFrame) -> DataFrame:
@@ -240,6 +252,24 @@ def restated_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def newest_closes(bars: DataFrame) -> DataFrame:
+    """(ticker, trade_date, newest_close): the last received adjusted close of each key that has one.
+
+    Ties go to the greater delivery, then to the greater value. NULL and NaN don't count.
+    """
+    priced = bars.where(F.col("adj_close").isNotNull() & ~F.isnan("adj_close"))
+    newest = F.max(F.struct("received_at", "delivery_id", "adj_close")).alias("w")
+    return priced.groupBy("ticker", F.col("bar_date").alias("trade_date")).agg(newest).select(
+        "ticker", "trade_date", to_price(F.col("w.adj_close")).alias("newest_close")
+    )
+
+
+def with_newest_closes(prices: DataFrame, newest: DataFrame) -> DataFrame:
+    """``prices`` with the closes of ``newest`` in place of their own, where it has one; no row is added or lost."""
+    closes = F.coalesce("newest_close", "adj_close").alias("adj_close")
+    return prices.join(newest, ["ticker", "trade_date"], "left").select(*[closes if c == "adj_close" else c for c in PRICE_COLUMNS])
+
+
 def preview_prices(bars: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` raw lines by ticker (byte order), date, arrival and delivery."""
     return bars.orderBy("ticker", "bar_date", "received_at", "delivery_id").limit(n)

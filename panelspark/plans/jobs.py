@@ -1,11 +1,10 @@
-"""The writing jobs: load prices, refresh signals, refresh the backtest, nightly refresh.
+"""The writing jobs: load and correct prices, refresh signals and backtest, nightly refresh.
 
 Each job reads the current tables of a :class:`PanelStore`, computes with the
-operators and writes one new version. Every job is idempotent on its inputs:
-a load appends only keys not yet stored, and a refresh recomputes from the
-stored prices and replaces rows by key. A run stopped at any point leaves
-only an uncommitted version behind, which readers ignore, so starting the
-same run again reaches the same tables as one uninterrupted run.
+operators and writes by key. Every job is idempotent on its inputs: a load
+appends only keys not yet stored, and a refresh recomputes from the stored
+prices and replaces rows by key. So starting a run again, wherever it was stopped,
+reaches the same tables as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -15,12 +14,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelspark.operators import backtest as bt
 from panelspark.operators import indicators, ingest, views
 from panelspark.schemas import DEFAULT_START, STRATEGY_NAME, TOP_N
 from panelspark.sources.export import export_csv
-from panelspark.sources.store import PanelStore
+from panelspark.sources.store import PanelStore, bucket_of
+from panelspark.sources.tables import written
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def load_candidates(
     line a date.
     """
     coerced = ingest.coerce_price_rows(ingest.filter_date_range(bars, start, end))
-    return ingest.filter_universe(ingest.first_arrivals(coerced, keep_arrival=True), universe)
+    return ingest.filter_universe(ingest.first_arrivals(coerced), universe)
 
 
 def ingest_prices(
@@ -51,21 +52,21 @@ def ingest_prices(
 
     Stored rows always win; a new key takes its first-arrived line. Universe
     tickers without bars are written to the ``missing_tickers`` report. Fails
-    without writing when a feed line has a NULL key or there is no candidate.
+    without writing when a feed line has a NULL key or there is no candidate. The
+    feed is read twice: once for the checks and the report, once for the rows.
     """
     coverage = ingest.ticker_coverage(bars, start, end).cache()
     try:
-        null_keys, n_candidates = ingest.feed_check(coverage, universe)
-        if null_keys:
+        check = ingest.feed_check(coverage, universe)
+        if check.null_keys:
             raise ValueError("bar feed holds a NULL key (ticker, bar_date); nothing was written")
-        if n_candidates == 0:
+        if not check.candidates:
             raise RuntimeError("no bars of universe tickers in the load window; nothing was written")
-        store.replace("missing_tickers", ingest.missing_from_coverage(universe, coverage))
+        stored = store.read("prices_daily").where(F.col("trade_date").between(check.first_date, check.last_date))
+        store.append("prices_daily", ingest.absent_from(load_candidates(bars, universe, start, end), stored))
+        store.overwrite("missing_tickers", ingest.missing_from_coverage(universe, coverage))
     finally:
         coverage.unpersist()
-    candidates = load_candidates(bars, universe, start, end)
-    stored = store.read("prices_daily")
-    store.append("prices_daily", ingest.new_price_rows(candidates, stored))
     return store.read("prices_daily")
 
 
@@ -77,12 +78,27 @@ def insert_prices_if_absent(store: PanelStore, bars: DataFrame) -> DataFrame:
     return store.read("prices_daily")
 
 
-def refresh_signals(store: PanelStore, prices: DataFrame | None = None) -> DataFrame:
-    """Recomputes every ticker's signals from stored prices and upserts them whole."""
-    prices = store.read("prices_daily") if prices is None else prices
+def reload_restated_prices(store: PanelStore, bars: DataFrame) -> None:
+    """Corrects stored adjusted closes to the newest ones of the feed, then rebuilds signals and backtest.
+
+    Loading keeps the first close of each key, so after a split old and new rows can stand on different bases. Only
+    buckets with a changed close are written, none if the feed brings nothing new; keys and other columns stay.
+    """
+    changes = store.read("prices_daily").join(ingest.newest_closes(bars), ["ticker", "trade_date"]).where("not newest_close <=> adj_close and newest_close is not null")
+    changes = written(changes.select("ticker", "trade_date", "newest_close"), "restated-closes")
+    buckets = [r[0] for r in changes.select(bucket_of()).distinct().collect()]
+    if buckets:
+        store.overwrite("prices_daily", ingest.with_newest_closes(store.read("prices_daily", buckets), changes))
+    refresh_signals(store)
+    refresh_backtest(store)
+
+
+def refresh_signals(store: PanelStore, buckets: list[int] | None = None) -> DataFrame:
+    """Recomputes the signals of every ticker, or of those in ``buckets``, from stored prices and upserts them whole."""
+    prices = store.read("prices_daily", buckets)
     # One signal row per price row, so the price keys are the recomputed keys.
     # A NULL or repeated key fails the write, which then never commits.
-    store.replace_keys("daily_signals", indicators.compute_signals(prices, reject_bad_keys=True), prices)
+    store.upsert("daily_signals", indicators.compute_signals(prices, reject_bad_keys=True), prices, buckets)
     return store.read("daily_signals")
 
 

@@ -3,9 +3,9 @@
 A panel folder holds the stored tables as ``<table>.parquet`` (bar_feed,
 ticker_universe, prices_daily, daily_signals, backtest_equity, screen_rules,
 watchlist_items). Read-only queries return a lazy DataFrame over those
-tables. Writing jobs never touch the folder: they attach its tables as the
-starting state of a new :class:`PanelStore` under the session's shared work
-folder, run, and return what they read back from the store.
+tables. Writing jobs never touch the folder: they start from copies of its
+tables in a new :class:`PanelStore` under the session's shared work folder, run,
+and return what they read back from the store.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from panelspark.operators import indicators, ingest, reports, views
 from panelspark.plans import jobs
 from panelspark.session import scratch_dir
 from panelspark.sources.export import export_csv, read_lines
-from panelspark.sources.store import PanelStore
-from panelspark.sources.tables import read_table, table_path
-
-STORED = ("prices_daily", "daily_signals", "backtest_equity")
+from panelspark.sources.catalog import describe_catalog
+from panelspark.sources.catalog import init_catalog as create_objects
+from panelspark.sources.store import STORED, PanelStore
+from panelspark.sources.tables import read_table
 
 # The fixed window of the date-range query: start inclusive, end exclusive.
 DATE_RANGE_START = "2015-01-01"
@@ -37,9 +37,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def attached_store(spark: SparkSession, root: str, label: str) -> PanelStore:
-    """A new store under the work folder whose tables start as the panel folder's."""
-    return PanelStore(spark, scratch_dir(spark, label), {n: table_path(root, n) for n in STORED})
+def new_store(spark: SparkSession, root: str, label: str, *names: str) -> PanelStore:
+    """A new store under the work folder that holds the panel folder's tables ``names``."""
+    store = PanelStore(spark, scratch_dir(spark, label))
+    for name in names:
+        store.append(name, _t(spark, root, name))
+    return store
 
 
 # Signals over stored prices.
@@ -267,18 +270,18 @@ def preview_prices(spark: SparkSession, root: str) -> DataFrame:
     return ingest.preview_prices(_t(spark, root, "bar_feed"))
 
 
-# Writing jobs, each on a new store attached to the panel folder.
+# Writing jobs, each on copies of the panel folder's tables.
 
 
 def insert_prices_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """The price table after merging every feed line first-write-wins."""
-    store = attached_store(spark, root, "insert_prices_if_absent")
+    store = new_store(spark, root, "insert_prices_if_absent", "prices_daily")
     return jobs.insert_prices_if_absent(store, _t(spark, root, "bar_feed"))
 
 
 def ingest_prices(spark: SparkSession, root: str, end: str | dt.date | None = ingest.RUN_DAY) -> DataFrame:
     """The price table after loading universe tickers' lines in the load window."""
-    store = attached_store(spark, root, "ingest_prices")
+    store = new_store(spark, root, "ingest_prices", "prices_daily")
     return jobs.ingest_prices(
         store, _t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe"), end=end
     )
@@ -286,21 +289,40 @@ def ingest_prices(spark: SparkSession, root: str, end: str | dt.date | None = in
 
 def refresh_signals(spark: SparkSession, root: str) -> DataFrame:
     """The signal table after recomputing all signals and upserting them."""
-    return jobs.refresh_signals(attached_store(spark, root, "refresh_signals"))
+    return jobs.refresh_signals(new_store(spark, root, "refresh_signals", "prices_daily", "daily_signals"))
 
 
 def refresh_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The equity table after running the backtest and upserting its rows."""
-    return jobs.refresh_backtest(attached_store(spark, root, "refresh_backtest"))
+    return jobs.refresh_backtest(new_store(spark, root, "refresh_backtest", *STORED))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The nightly run (load, signals, backtest, CSV export); returns the latest signals."""
-    store = attached_store(spark, root, "daily_refresh")
+    store = new_store(spark, root, "daily_refresh", *STORED)
     result = jobs.daily_refresh(store, _t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe"))
     return result.latest
 
 
+def init_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """What the catalog holds after it was set up, filled with the stored tables and set up again."""
+    store = new_store(spark, root, "init_catalog")
+    create_objects(store)
+    for name in STORED:
+        store.append(name, _t(spark, root, name))
+    create_objects(store)
+    return describe_catalog(store)
+
+
+def reload_restated_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The signal history after loading the feed and correcting prices to its newest adjusted closes."""
+    store = new_store(spark, root, "reload_restated_prices", *STORED)
+    bars = _t(spark, root, "bar_feed")
+    jobs.ingest_prices(store, bars, _t(spark, root, "ticker_universe"), end=None)
+    jobs.reload_restated_prices(store, bars)
+    return views.v_signal_history(store.read("daily_signals"), store.read("prices_daily"))
+
+
 def export_latest_signals_csv(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the latest-signals CSV export, numbered from 1."""
     latest = views.v_latest_signals(_t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.schemas import TABLES
+from panelspark.session import scratch_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,6 +29,13 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder below the session's checkpoint folder and read back, so that it is computed once."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table_jdbc(
     spark: SparkSession,
     url: str,

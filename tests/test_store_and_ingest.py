@@ -8,13 +8,14 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.operators import ingest
 from panelspark.plans import jobs
 from panelspark.schemas import BAR_FEED, DAILY_SIGNALS, PRICES_DAILY
-from panelspark.sources.bar_files import LayoutError, scan_price_files
+from panelspark.sources.bar_files import landed_bars, read_raw_lines, scan_price_files
 from panelspark.sources.export import export_csv, read_lines
-from panelspark.sources.store import ConcurrentWriteError, PanelStore
+from panelspark.sources.store import PanelStore, bucket_of, list_names
 from panelspark.streaming.bars import start_bar_ingest
 
 D1, D2, D3 = dt.date(2021, 6, 1), dt.date(2021, 6, 2), dt.date(2021, 6, 3)
@@ -41,7 +42,7 @@ def table(store, name):
 
 def test_stored_row_and_first_arrival_win(spark):
     store = new_store(spark)
-    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 10)], PRICES_DAILY))
+    store.append("prices_daily", spark.createDataFrame([price("X", D1, 10)], PRICES_DAILY))
     bars = spark.createDataFrame(
         [bar("X", D1, 11.0, 1), bar("X", D2, 13.0, 3, 2), bar("X", D2, 12.0, 2, 1)], BAR_FEED
     )
@@ -59,7 +60,7 @@ def test_upsert_replaces_whole_rows_and_keeps_others(spark):
     def s(d, v):
         return ("X", d, None if v is None else Decimal(v), None, None, None, False, None, None)
 
-    store.seed("daily_signals", spark.createDataFrame([s(D1, "1"), s(D2, "2")], DAILY_SIGNALS))
+    store.append("daily_signals", spark.createDataFrame([s(D1, "1"), s(D2, "2")], DAILY_SIGNALS))
     store.upsert("daily_signals", spark.createDataFrame([s(D2, None), s(D3, "3")], DAILY_SIGNALS))
     got = {r["trade_date"]: r["momentum_12_1"] for r in store.read("daily_signals").collect()}
     assert got == {D1: Decimal("1.000000"), D2: None, D3: Decimal("3.000000")}
@@ -71,7 +72,7 @@ def test_null_key_fails_before_writing(spark):
     bars = spark.createDataFrame([bar("X", D1, 1.0, 1), bar("X", None, 2.0, 2)], BAR_FEED)
     with pytest.raises(ValueError):
         jobs.ingest_prices(store, bars, universe, end=None)
-    assert store.versions("prices_daily") == []
+    assert store.read("prices_daily").isEmpty()
 
 
 def test_no_candidate_fails(spark):
@@ -101,58 +102,38 @@ def test_volume_and_nan_coercion(spark):
     assert got[D3] == (Decimal("2.000000"), 12)
 
 
-def test_stopped_write_is_ignored_and_never_reused(spark):
+def test_failed_write_leaves_the_table_as_it_was(spark):
     store = new_store(spark)
-    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
-    # A version folder without a commit marker, as a stopped job leaves it.
-    os.makedirs(os.path.join(store.root, "prices_daily", "00000002.delta"))
-    assert table(store, "prices_daily") == [price("X", D1, Decimal(1))]
-    path = store.append("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
-    assert path.endswith("00000003.delta")
-    assert len(table(store, "prices_daily")) == 2
+    store.append("prices_daily", spark.createDataFrame([price("X", D1, 1), price("Y", D1, 2)], PRICES_DAILY))
+    broken = store.read("prices_daily").withColumn("volume", F.raise_error(F.lit("stopped")).cast("long"))
+    for write in (store.overwrite, store.append):
+        with pytest.raises(Exception, match="stopped"):
+            write("prices_daily", broken)
+    assert table(store, "prices_daily") == [price("X", D1, 1), price("Y", D1, 2)]
 
 
-class InterruptedStore(PanelStore):
-    """A store in which another job runs between the start and the commit of each write."""
-
-    other_job = staticmethod(lambda: None)
-
-    def _stage(self, name, df):
-        staged = super()._stage(name, df)
-        self.other_job()
-        return staged
-
-
-def test_append_survives_a_compaction_that_ran_meanwhile(spark):
-    store = new_store(spark)
-    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
-    store.append("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
-    slow = InterruptedStore(spark, store.root)
-    slow.other_job = lambda: store.compact("prices_daily")
-    slow.append("prices_daily", spark.createDataFrame([price("X", D3, 3)], PRICES_DAILY))
-    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2), price("X", D3, 3)]
-
-
-def test_compaction_keeps_rows_appended_meanwhile(spark):
+def test_upsert_within_buckets_leaves_other_files_alone(spark):
     store = new_store(spark)
-    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
-    slow = InterruptedStore(spark, store.root)
-    slow.other_job = lambda: store.append("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
-    slow.compact("prices_daily")
-    store.append("prices_daily", spark.createDataFrame([price("X", D3, 3)], PRICES_DAILY))
-    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2), price("X", D3, 3)]
-    store.compact("prices_daily")
-    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2), price("X", D3, 3)]
-
-
-def test_second_of_two_overlapping_upserts_fails(spark):
+    tickers = [f"T{i}" for i in range(40)]
+    store.append("prices_daily", spark.createDataFrame([price(t, D1, 1) for t in tickers], PRICES_DAILY))
+    folder = f"{store.root}/prices_daily"
+    before = {part: list_names(spark, f"{folder}/{part}") for part in list_names(spark, folder) if part.startswith("bucket=")}
+    rows = spark.createDataFrame([price("T3", D1, 9), price("T3", D2, 8)], PRICES_DAILY)
+    bucket = rows.select(bucket_of()).first()[0]
+    store.upsert("prices_daily", rows, buckets=[bucket])
+    after = {part: list_names(spark, f"{folder}/{part}") for part in before}
+    assert {part for part in before if before[part] != after[part]} == {f"bucket={bucket}"} and len(before) > 5
+    assert table(store, "prices_daily") == sorted([*(price(t, D1, 1) for t in tickers if t != "T3"), price("T3", D1, 9), price("T3", D2, 8)])
+
+
+def test_store_is_taken_over_by_a_catalog_that_does_not_know_it(spark):
     store = new_store(spark)
-    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
-    slow = InterruptedStore(spark, store.root)
-    slow.other_job = lambda: store.upsert("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
-    with pytest.raises(ConcurrentWriteError):
-        slow.upsert("prices_daily", spark.createDataFrame([price("X", D3, 3)], PRICES_DAILY))
-    assert table(store, "prices_daily") == [price("X", D1, 1), price("X", D2, 2)]
+    store.append("prices_daily", spark.createDataFrame([price("X", D1, 1)], PRICES_DAILY))
+    store.append("prices_daily", spark.createDataFrame([price("X", D2, 2)], PRICES_DAILY))
+    other = PanelStore(spark, store.root)
+    assert table(other, "prices_daily") == [price("X", D1, 1), price("X", D2, 2)]
+    other.compact("prices_daily")
+    assert table(other, "prices_daily") == [price("X", D1, 1), price("X", D2, 2)]
 
 
 def _write(path, lines):
@@ -191,10 +172,60 @@ def test_unknown_header_is_rejected(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     # A made-up vendor file whose first label is wrong on purpose.
     _write(f"{root}/X_00000001.csv", ["Day,Open,High,Low,Close,Adj Close,Volume", "2021-06-01,1,1,1,1,1,1"])
-    with pytest.raises(LayoutError):
+    with pytest.raises(Exception, match="header of no known layout"):
         scan_price_files(spark, root).collect()
 
 
+HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
+
+
+def test_all_digit_ticker_scans_in_a_two_level_file(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up vendor files of one ticker whose name reads as a number.
+    _write(f"{root}/600519_1.csv", [HEADER, "2021-06-01,1,1,1,1,1,1"])
+    _write(f"{root}/600519_2.csv", [HEADER, ",600519,600519,600519,600519,600519,600519", "2021-06-01,1,1,1,1,1,1"])
+    assert [(r["ticker"], r["trade_date"], r["volume"]) for r in scan_price_files(spark, root).collect()] == [("600519", D1, 1.0)] * 2
+
+
+@pytest.mark.parametrize("line,message", [
+    ("2024-13-45,1,1,1,1,1,1", "unreadable date"), (",1,1,1,1,1,1", "line without a date"), ("2021-06-02,1,1,1,1,1.2.3,1", "unreadable number"),
+    ("2021-06-02,1,1", "wrong number of fields"), ("2010-06-02,1,1,1,one,1,1", "unreadable number"),
+])
+def test_damaged_line_fails_the_load_and_writes_nothing(spark, line, message):
+    root = tempfile.mkdtemp(prefix="landing-")
+    # A made-up vendor file with one line damaged on purpose.
+    _write(f"{root}/X_1.csv", [HEADER, "2021-06-01,1,1,1,1,1,1", line])
+    with pytest.raises(Exception, match=message):
+        scan_price_files(spark, root).select("trade_date").collect()
+    store, universe = new_store(spark), spark.createDataFrame([("X",)], "ticker string")
+    with pytest.raises(Exception, match=message):
+        jobs.ingest_prices(store, landed_bars(read_raw_lines(spark, root), root), universe, end=None)
+    assert store.read("prices_daily").isEmpty()
+    with pytest.raises(Exception, match=message):
+        start_bar_ingest(store, root, tempfile.mkdtemp(prefix="ckpt-"), universe, file_format="csv").awaitTermination()
+    assert store.read("prices_daily").isEmpty()
+
+
+def test_topmost_line_of_the_first_landed_file_wins(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up vendor files that repeat their days with other closes; the one with the greater number landed first.
+    days = [D1 - dt.timedelta(days=i) for i in range(200)]
+    _write(f"{root}/X_7.csv", [HEADER, *(f"{d},1,1,1,1,{n}.5,1" for n in (3, 2, 1) for d in days)])
+    _write(f"{root}/X_5.csv", [HEADER, *(f"{d},,,,,9.5," for d in [*days, D2])])
+    os.utime(f"{root}/X_7.csv", (1_600_000_000, 1_600_000_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        lines = read_raw_lines(spark, root)
+        assert lines.rdd.getNumPartitions() > 3
+        store = new_store(spark)
+        jobs.ingest_prices(store, landed_bars(lines, root), spark.createDataFrame([("X",)], "ticker string"), end=None)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {r["trade_date"]: r["adj_close"] for r in store.read("prices_daily").collect()}
+    assert got == {**{d: Decimal("3.500000") for d in days}, D2: Decimal("9.500000")}
+
+
 def test_csv_export_format(spark):
     df = spark.createDataFrame(
         [("B", D1, Decimal("-0.25"), True, None), ("A", D2, Decimal("0.000001"), False, "neutral")],
@@ -250,21 +281,38 @@ def test_no_covered_ticker_fails_the_report(spark):
 
 
 def test_catalog_is_created_once_and_serves_views(spark):
-    from panelspark.sources.catalog import init_catalog
+    from panelspark.sources.catalog import describe_catalog, init_catalog
 
     store = new_store(spark)
     init_catalog(store)
-    versions = [v.number for v in store.versions("prices_daily")]
+    assert {tuple(r) for r in describe_catalog(store).select("is_view", "n_rows").collect()} == {(False, 0), (True, 0)}
+    store.append("prices_daily", spark.createDataFrame([price("X", D1, 5), price("X", D2, 6), price("OLD", D1, 1)], PRICES_DAILY))
+    signal = lambda t, d, m: (t, d, Decimal(m), None, None, None, False, None, None)
+    store.append("daily_signals", spark.createDataFrame([signal("X", D1, "0.1"), signal("X", D2, "0.2"), signal("OLD", D1, "0.3"), signal("OLD", D3, "0.4")], DAILY_SIGNALS))
     init_catalog(store)
-    assert [v.number for v in store.versions("prices_daily")] == versions
-    store.append("prices_daily", spark.createDataFrame([price("X", D1, 5)], PRICES_DAILY))
-    store.append(
-        "daily_signals",
-        spark.createDataFrame([("X", D1, Decimal("0.1"), None, None, None, False, None, None)], DAILY_SIGNALS),
-    )
-    init_catalog(store)
-    row = spark.sql("SELECT ticker, price, momentum_12_1 FROM v_latest_signals").collect()
-    assert [tuple(r) for r in row] == [("X", Decimal("5.000000"), Decimal("0.100000"))]
+    latest = spark.sql(f"SELECT ticker, price, momentum_12_1 FROM {store.database}.v_latest_signals").collect()
+    assert [tuple(r) for r in latest] == [("X", Decimal("6.000000"), Decimal("0.200000"))]
+    assert sorted(tuple(r) for r in describe_catalog(store).collect()) == [
+        ("backtest_equity", False, 0, None, None), ("daily_signals", False, 4, D1, D3), ("prices_daily", False, 3, D1, D2),
+        ("v_backtest_equity", True, 0, None, None), ("v_latest_signals", True, 1, D2, D2), ("v_signal_history", True, 3, D1, D2)]
+
+
+def test_reload_takes_the_newest_close_and_rebuilds_what_depends_on_it(spark):
+    store = new_store(spark)
+    store.append("prices_daily", spark.createDataFrame([price("X", D1 + dt.timedelta(days=i), 10 + i) for i in range(20)] + [price("Y", D1, 5)], PRICES_DAILY))
+    nan = float("nan")
+    bars = spark.createDataFrame([
+        bar("X", D1, 1.0, 1), bar("X", D1, 3.0, 9, 1), bar("X", D1, 2.0, 9, 2), bar("X", D1, 2.5, 9, 2), bar("X", D1, nan, 20),
+        bar("X", D2, nan, 1), bar("Z", D1, 7.0, 1),
+    ], BAR_FEED)
+    jobs.reload_restated_prices(store, bars)
+    got = {(r["ticker"], r["trade_date"]): (r["adj_close"], r["close"]) for r in store.read("prices_daily").collect()}
+    assert len(got) == 21 and got["X", D1] == (Decimal("2.500000"), Decimal("10.000000")) and got["X", D2][0] == 11 and got["Y", D1][0] == 5
+    sma = {r["trade_date"]: r["sma_20"] for r in store.read("daily_signals").where("ticker = 'X'").collect()}
+    assert sma[D1 + dt.timedelta(days=19)] == Decimal("19.125000")
+    before = [table(store, n) for n in ("prices_daily", "daily_signals", "backtest_equity")]
+    jobs.reload_restated_prices(store, bars)
+    assert [table(store, n) for n in ("prices_daily", "daily_signals", "backtest_equity")] == before
 
 
 def test_union_price_batches_keeps_duplicates(spark):
@@ -276,33 +324,31 @@ def test_union_price_batches_keeps_duplicates(spark):
     assert len(out) == 3 and sum(r["open"] is None for r in out) == 1
 
 
-def test_daily_refresh_restart_reaches_the_same_tables(spark):
-    from panelspark.sources.tables import read_table, table_path
+def test_daily_refresh_restart_reaches_the_same_tables(spark, monkeypatch):
+    from panelspark.plans.panel_queries import new_store as filled_store
+    from panelspark.sources.store import STORED
+    from panelspark.sources.tables import read_table
     from tests.conftest import panel
 
     root = panel("sf0.001")
-    attached = {n: table_path(root, n) for n in ("prices_daily", "daily_signals", "backtest_equity")}
     bars, universe = read_table(spark, root, "bar_feed"), read_table(spark, root, "ticker_universe")
-
-    whole = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), attached)
+    whole = filled_store(spark, root, "whole", *STORED)
     jobs.daily_refresh(whole, bars, universe)
 
-    stopped = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), attached)
-    jobs.ingest_prices(stopped, bars, universe)
-    jobs.refresh_signals(stopped)
-    # The backtest write was cut off: its version folder exists but was never committed.
-    os.makedirs(os.path.join(stopped.root, "backtest_equity", "00000001.base"))
+    stopped = filled_store(spark, root, "stopped", *STORED)
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "refresh_backtest", lambda store: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.daily_refresh(stopped, bars, universe)
     result = jobs.daily_refresh(stopped, bars, universe)
 
-    for name in ("prices_daily", "daily_signals", "backtest_equity"):
+    for name in STORED:
         assert table(stopped, name) == table(whole, name), name
     latest = [tuple(r) for r in result.latest.collect()]
     assert latest == sorted(latest, key=lambda r: r[0]) and len({r[0] for r in latest}) == len(latest)
 
 
 def test_csv_stream_loads_like_a_batch_of_the_same_files(spark):
-    from panelspark.sources.bar_files import landed_bars, read_raw_lines
-
     universe = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
     landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ckpt-")
     streamed = new_store(spark)
@@ -332,10 +378,10 @@ def test_csv_stream_loads_like_a_batch_of_the_same_files(spark):
 
 def test_repeated_price_key_rejects_the_signal_refresh(spark):
     store = new_store(spark)
-    store.seed("prices_daily", spark.createDataFrame([price("X", D1, 1), price("X", D1, 2)], PRICES_DAILY))
+    store.append("prices_daily", spark.createDataFrame([price("X", D1, 1), price("X", D1, 2)], PRICES_DAILY))
     with pytest.raises(Exception, match="repeated"):
         jobs.refresh_signals(store)
-    assert store.versions("daily_signals") == []
+    assert store.read("daily_signals").isEmpty()
 
 
 def test_replayed_micro_batch_after_a_stop_between_writes(spark):
@@ -347,8 +393,7 @@ def test_replayed_micro_batch_after_a_stop_between_writes(spark):
     store = new_store(spark)
     ingest_batch(store, first, universe, refresh_signals=True)
     # The late batch's price append commits, then the job stops before the signal write.
-    store.append("prices_daily", ingest.new_price_rows(jobs.load_candidates(late, universe, end=None),
-                                                       store.read("prices_daily")))
+    store.append("prices_daily", ingest.absent_from(jobs.load_candidates(late, universe, end=None), store.read("prices_daily")))
     ingest_batch(store, late, universe, refresh_signals=True)
     ingest_batch(store, late, universe, refresh_signals=True)
     full = new_store(spark)
@@ -384,14 +429,15 @@ def test_command_line_refresh_writes_tables_and_export(spark, capsys):
     root = panel("sf0.001")
     store_root = tempfile.mkdtemp(prefix="store-")
     main([
-        "refresh", "--store", store_root, "--attach", root,
+        "refresh", "--store", store_root, "--seed", root, "--database", "panel_by_command",
         "--bars", f"{root}/bar_feed.parquet", "--universe", f"{root}/ticker_universe.parquet",
     ])
     csv_path = capsys.readouterr().out.strip().splitlines()[-1]
     assert os.path.exists(csv_path.replace("file:", ""))
     store = PanelStore(spark, store_root)
     for name in ("prices_daily", "daily_signals", "backtest_equity", "missing_tickers"):
-        assert store.versions(name), name
+        assert not store.read(name).isEmpty(), name
+    assert spark.table("panel_by_command.v_latest_signals").count() > 0
 
 
 def test_validate_keys_reports_null_and_repeated_keys(spark):
