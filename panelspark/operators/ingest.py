@@ -180,18 +180,19 @@ def assert_any_covered(universe: DataFrame, bars: DataFrame, start: str | dt.dat
 
 def _arrival_order(coerced: DataFrame) -> Column:
     """Sort key of a line among the lines of its key: earliest arrival, smaller delivery, higher up in its file,
-    then fewer NULL fields and smaller values."""
+    smaller adjusted close (NULL last), then fewer NULL fields and smaller values."""
     payload = PRICE_COLUMNS[2:]
     n_nulls = sum((F.col(c).isNull().cast("int") for c in payload), F.lit(0))
     line = ["line"] if "line" in coerced.columns else []
-    return F.struct("received_at", "delivery_id", *line, n_nulls.alias("n_nulls"), *payload)
+    no_close = F.col("adj_close").isNull().alias("no_close")
+    return F.struct("received_at", "delivery_id", *line, no_close, F.col("adj_close").alias("by_close"), n_nulls.alias("n_nulls"), *payload)
 
 
 def first_arrivals(coerced: DataFrame) -> DataFrame:
     """The earliest-received line of each (ticker, trade_date), ties to the smaller delivery.
 
     Lines with a place in their file (``line``) are then taken from the top. Lines still tied go to the
-    one with fewer NULL fields, then to the smaller values, so the pick is deterministic. An
+    one with the smaller adjusted close, then with fewer NULL fields, then to the smaller values, so the pick is deterministic. An
     aggregate of the minimum struct, so copies of a hot key collapse on the
     map side before the shuffle.
     """
@@ -324,7 +325,7 @@ WITH c AS (
 ), w AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
-              ORDER BY received_at, delivery_id,
+              ORDER BY received_at, delivery_id, adj_close NULLS LAST,
                        (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT
                        + (close IS NULL)::INT + (adj_close IS NULL)::INT + (volume IS NULL)::INT,
                        open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST,
@@ -356,7 +357,7 @@ WITH l AS (
 ), firsts AS (
   SELECT ticker, trade_date, v AS first_v FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
-              ORDER BY received_at, delivery_id,
+              ORDER BY received_at, delivery_id, v NULLS LAST,
                        (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT
                        + (close IS NULL)::INT + (v IS NULL)::INT + (volume IS NULL)::INT,
                        open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST,

@@ -46,6 +46,13 @@ def _row_keys(latest: DataFrame) -> DataFrame:
     )
 
 
+def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row once for every screener rule that it passes, with the rule's id."""
+    return _row_keys(rows).join(_rule_keys(rules), ["flag_key", "band_key"], "inner").where(
+        F.col("min_momentum").isNull() | (F.col("momentum_12_1") > F.col("min_momentum"))
+    )
+
+
 def screen_latest(latest: DataFrame, rules: DataFrame) -> DataFrame:
     """Every rule applied to the latest-signals rows, with each passing ticker's rank in its rule.
 
@@ -56,11 +63,8 @@ def screen_latest(latest: DataFrame, rules: DataFrame) -> DataFrame:
     equi-joined to the rules on those keys, so the join emits only matches.
     Rank: momentum descending with NULLs last, then ticker, numbered across tasks.
     """
-    matched = _row_keys(latest).join(_rule_keys(rules), ["flag_key", "band_key"], "inner").where(
-        F.col("min_momentum").isNull() | (F.col("momentum_12_1") > F.col("min_momentum"))
-    )
     ranked = rank_within(
-        matched,
+        match_rules(latest, rules),
         "rule_id",
         [F.col("momentum_12_1").desc_nulls_last(), F.col("ticker").asc()],
         name="rank_in_rule",

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import backtest as bt
-from panelspark.operators import indicators, ingest, reports, views
+from panelspark.operators import indicators, ingest, reports, research, views
 from panelspark.plans import jobs
 from panelspark.session import scratch_dir
 from panelspark.sources.export import export_csv, read_lines
@@ -230,6 +230,35 @@ def signal_drift(spark: SparkSession, root: str) -> DataFrame:
     return reports.signal_drift(_t(spark, root, "prices_daily"), _t(spark, root, "daily_signals"))
 
 
+# Studies of signals and backtest.
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return views.v_signal_history(_t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"), ordered=False)
+
+
+def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Later returns by RSI band, stack flag and momentum fifth, after a day, a month and a year."""
+    return research.signal_forward_returns(_history(spark, root))
+
+
+def screen_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken stretch in which a ticker passed a screener rule."""
+    return research.screen_episodes(_history(spark, root), _t(spark, root, "screen_rules"))
+
+
+def backtest_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """How much the momentum backtest trades on each date."""
+    return research.backtest_turnover(top_n_momentum(spark, root))
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Flags and bands that would change if the feed's newest closes replaced the first-loaded ones."""
+    bars, stored = _t(spark, root, "bar_feed"), _t(spark, root, "prices_daily")
+    loaded = ingest.absent_from(jobs.load_candidates(bars, _t(spark, root, "ticker_universe"), end=None), stored)
+    return research.restatement_impact(stored.unionByName(loaded), ingest.newest_closes(bars))
+
+
 # Bar feed.
 
 

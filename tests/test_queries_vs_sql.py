@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.operators import backtest, indicators, ingest, reports, views
+from panelspark.operators import backtest, indicators, ingest, reports, research_sql, views
 from panelspark.plans import jobs
 from panelspark.plans import panel_queries as q
 from tests.conftest import assert_same_rows, duck, panel
@@ -40,6 +40,9 @@ CASES = [
     (q.performance_summary, reports.PERFORMANCE_SUMMARY_SQL, 0, False),
     (q.drawdown_periods, reports.DRAWDOWN_PERIODS_SQL, 0, False),
     (q.signal_drift, reports.SIGNAL_DRIFT_SQL, 0, False),
+    (q.signal_forward_returns, research_sql.SIGNAL_FORWARD_RETURNS_SQL, 0, False),
+    (q.screen_episodes, research_sql.SCREEN_EPISODES_SQL, 0, False),
+    (q.backtest_turnover, research_sql.BACKTEST_TURNOVER_SQL, 0, False),
     (q.coerce_price_rows, ingest.COERCE_PRICE_ROWS_SQL, 0, False),
     (q.filter_universe, ingest.FILTER_UNIVERSE_SQL, 0, False),
     (q.filter_date_range, ingest.FILTER_DATE_RANGE_SQL, 0, False),
