@@ -11,16 +11,17 @@ from panelspark.llm.decontamination import drop_leaked, find_leaks
 def plain(docs, items):
     def shingles(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i : i + n]) for n in range(1, 6) for i in range(len(words) - n + 1)}
 
-    wanted = {i: shingles(t) for i, t in items}
+    size = {i: min(5, len((t or "").split())) for i, t in items}
+    wanted = {i: {s for s in shingles(t) if len(s) == size[i]} for i, t in items}
     return sorted((d, i, len(s), len(s & shingles(t))) for d, t in docs for i, s in wanted.items() if s and 5 * len(s & shingles(t)) >= 4 * len(s))
 
 
 def made():
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(3000)}"
-    items = [(i, " ".join(word() for _ in range(rng.choice([4, 5, 8, 25, 60])))) for i in range(30)] + [(30, None), (31, "")]
+    items = [(i, " ".join(word() for _ in range(rng.choice([1, 2, 4, 5, 8, 25, 60])))) for i in range(30)] + [(30, None), (31, "")]
     docs = [(0, None), (1, "")]
     for i in range(2, 120):
         words = [word() for _ in range(rng.choice([0, 10, 300]))]
@@ -48,3 +49,12 @@ def test_only_leaked_rows_go(spark):
     assert sorted(map(str, drop_leaked(docs, items).collect())) == sorted(map(str, docs.where("doc_id is null or doc_id > 1").collect()))
     assert drop_leaked(docs, items.limit(0)).count() == 5
     assert find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_items_without_spaces_and_in_a_very_long_text(spark):
+    # Made-up questions: one in Chinese, one of three words.
+    question = "下列哪一种气体在地球大气中含量最多并且对植物的生长有重要作用"
+    docs = [(1, f"前言。{question}？后记。"), (2, "前言。下列哪一种后记。"), (3, "word " * 200_000 + "Capital of Peru? " + "word " * 10), (4, "capital of all Peru")]
+    items = spark.createDataFrame([(1, question), (2, "capital of peru")], "item_id long, text string")
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, len(question) - 4, len(question) - 4), (3, 2, 1, 1)]
