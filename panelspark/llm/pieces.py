@@ -13,7 +13,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from panelspark.llm.word_arrays import mix, rolled_hashes, text_bytes
+from panelspark.llm.word_arrays import mix, rolled_hashes, text_blocks, text_bytes
+
+#: Bytes of text split at once; a longer text is split alone.
+PART_BYTES = 1 << 19
 
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 
@@ -28,7 +31,20 @@ def _classes() -> np.ndarray:
 
 
 def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Offsets of each text's pieces, every piece as an index, and the distinct pieces those stand for."""
+    """Offsets of each text's pieces, every piece as an index, and the distinct pieces those stand for.
+
+    Texts are split a part at a time, since splitting takes some hundred bytes for each character.
+    """
+    place: dict[bytes, int] = {}
+    sizes, pieces = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in text_blocks(texts, PART_BYTES):
+        at, index, words = _split_part(texts.slice(a, b - a))
+        sizes.append(np.diff(at))
+        pieces.append(np.fromiter((place.setdefault(w, len(place)) for w in words), np.int64, len(words))[index])
+    return np.cumsum(np.concatenate(sizes)), np.concatenate(pieces), list(place)
+
+
+def _split_part(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     data, at = text_bytes(texts)
     raw = data.tobytes()
     chars = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)

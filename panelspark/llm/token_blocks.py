@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +26,12 @@ from panelspark.llm.tables import written
 from panelspark.llm.word_arrays import text_blocks
 
 BLOCK, END_ID = 128, 2
+#: Blocks whose values are spread into single bits at once.
+SPREAD = 1024
 #: Share of a block's values that its width must hold.
 FITTING = 0.9
 #: Bytes of text in a row of the files, whole documents only.
-ROW_BYTES = 4 << 20
+ROW_BYTES = 2 << 20
 #: Distinct pieces whose ids a task remembers, about.
 KNOWN_PIECES = 300_000
 #: doc_ids, n_tokens: int64 a document; low: uint32, width: uint8, start: uint32 a block; odd_at, odd: uint32 an exception.
@@ -47,9 +50,10 @@ def pack(ids: np.ndarray) -> dict[str, np.ndarray]:
     start = np.cumsum(size) - size
     packed = np.zeros(int(size.sum()), np.uint8)
     for w in np.unique(width[width > 0]).tolist():
-        chosen = np.flatnonzero(width == w)
-        bits = (rows[chosen][:, :, None] >> np.arange(w, dtype=np.uint32)) & np.uint32(1)
-        packed[start[chosen][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.astype(np.uint8).reshape(len(chosen), -1), axis=1)
+        every = np.flatnonzero(width == w)
+        for chosen in np.split(every, range(SPREAD, len(every), SPREAD)):
+            bits = (rows[chosen][:, :, None] >> np.arange(w, dtype=np.uint32)) & np.uint32(1)
+            packed[start[chosen][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.astype(np.uint8).reshape(len(chosen), -1), axis=1)
     over = rows >> np.minimum(width, 31)[:, None] >> (width > 31)[:, None]
     odd_at = np.flatnonzero(over)
     return {"low": low, "width": width, "start": start.astype(np.uint32), "packed": packed, "odd_at": odd_at.astype(np.uint32), "odd": over.ravel()[odd_at]}
@@ -60,28 +64,29 @@ def unpack(blocks: dict[str, np.ndarray], first: int = 0, last: int | None = Non
     low, width, start = (blocks[k][first:last] for k in ("low", "width", "start"))
     rows = np.zeros((len(low), BLOCK), np.uint32)
     for w in np.unique(width[width > 0]).tolist():
-        chosen = np.flatnonzero(width == w)
-        bits = np.unpackbits(blocks["packed"][start[chosen].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)], axis=1).reshape(len(chosen), BLOCK, w)
-        rows[chosen] = (bits.astype(np.uint32) << np.arange(w, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
+        every = np.flatnonzero(width == w)
+        for chosen in np.split(every, range(SPREAD, len(every), SPREAD)):
+            bits = np.unpackbits(blocks["packed"][start[chosen].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)], axis=1).reshape(len(chosen), BLOCK, w)
+            rows[chosen] = (bits.astype(np.uint32) << np.arange(w, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
     a, b = np.searchsorted(blocks["odd_at"], [first * BLOCK, (first + len(low)) * BLOCK])
     at = blocks["odd_at"][a:b].astype(np.int64) - first * BLOCK
     rows.ravel()[at] |= blocks["odd"][a:b] << width[at // BLOCK].astype(np.uint32)
     return (rows + low[:, None]).ravel()
 
 
-def _tokenizer(path: str) -> Tokenizer:
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True  # their strings in a text are ordinary text
-    return found
-
-
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, each text closed by ``end_id``, and how many each has.
 
     The tokenizer encodes a byte-level piece alone as it does inside a text, so each distinct piece is encoded once.
+    A text with the string of a special token is encoded whole, so the string becomes that token, as the library has it.
     ``known`` keeps pieces' ids from call to call; it starts anew when it has grown over KNOWN_PIECES.
     """
-    at, index, words = split_pieces(texts)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    whole = np.zeros(len(texts), bool)
+    for content in special:
+        whole |= np.asarray(pc.fill_null(pc.match_substring(texts, content), False))
+    alone = {i: tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(whole).tolist()}
+    at, index, words = split_pieces(pc.if_else(pa.array(whole), "", texts) if alone else texts)
     if len(known) > KNOWN_PIECES:
         known.clear()
     fresh = [w for w in words if w not in known]
@@ -94,7 +99,9 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes],
     ends = np.cumsum(taken)
     ids = flat[np.repeat(first[index] - (ends - taken), taken) + np.arange(int(taken.sum()))]
     text_at = np.concatenate([[0], ends])[at]
-    return np.insert(ids, text_at[1:], end_id), np.diff(text_at) + 1
+    more = [[*alone.get(i, ()), end_id] for i in range(len(texts))] if alone else [[end_id]] * len(texts)
+    sizes = np.fromiter(map(len, more), np.int64, len(more))
+    return np.insert(ids, np.repeat(text_at[1:], sizes), [i for m in more for i in m]), np.diff(text_at) + sizes
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,7 +113,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     ordered = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null").repartitionByRange("doc").sortWithinPartitions("doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known, n = _tokenizer(tokenizer_path), {}, 0
+        tokenizer, known, n = Tokenizer.from_file(tokenizer_path), {}, 0
         for batch in batches:
             for a, b in text_blocks(batch.column(1), ROW_BYTES):
                 ids, counts = token_ids(batch.column(1).slice(a, b - a), tokenizer, known)

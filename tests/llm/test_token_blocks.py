@@ -8,8 +8,9 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from panelspark.llm.token_blocks import _tokenizer, pack, read_tokens, unpack, write_tokens
+from panelspark.llm.token_blocks import pack, read_tokens, unpack, write_tokens
 
 
 @pytest.mark.parametrize("ids", [[], [5], [0] * 128, [7] * 129, [2**32 - 1, 0] * 200, list(range(1000)), [3] * 127 + [2**31]])
@@ -30,7 +31,7 @@ def test_files_hold_what_the_library_encodes(spark):
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(1)
     words = ["the", " don't", " é", "字", "\n\n", "  ", "!?", " <|endoftext|>", "42", "\t", " thrêe", "'s"]
     rows = [(i, "".join(rng.choice(words) for _ in range(rng.randrange(60)))) for i in range(300)] + [(300, None), (301, "")]
-    tokenizer, start, want = _tokenizer(path), 0, []
+    tokenizer, start, want = Tokenizer.from_file(path), 0, []
     for i, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         want.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
@@ -38,3 +39,12 @@ def test_files_hold_what_the_library_encodes(spark):
     docs = spark.createDataFrame(rows + [(None, "left out")], "doc_id long, text string").orderBy("text")
     assert sorted(tuple(r) for r in read_tokens(write_tokens(docs, path)).collect()) == want
     assert read_tokens(write_tokens(docs.limit(0), path)).count() == 0
+
+
+def test_repeated_keys_a_long_text_and_clashing_columns(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    long = "many words, <|endoftext|> " * 60_000
+    docs = spark.createDataFrame([(1, "a b", 1, 2), (1, "a b", 1, 2), (2, long, 3, 4)], "doc_id long, text string, doc int, part int")
+    got = sorted(tuple(r)[:3] for r in read_tokens(write_tokens(docs, path)).collect())
+    n = len(Tokenizer.from_file(path).encode(long, add_special_tokens=False).ids) + 1
+    assert got == [(1, 0, 3), (1, 3, 3), (2, 6, n)]
