@@ -112,16 +112,17 @@ def mask_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Rows and other columns stay as they are; null and empty texts stay too.
     """
-    texts = docs.select(F.xxhash64(text).alias("_text"), F.col(text).alias("text"))
-    found = find_identifiers(texts, "_text").where("size(spans) > 0").groupBy("_text").agg(F.first("spans").alias("_spans"))
-    body, order = F.col(text), F.array_sort(F.transform("_spans", lambda s: F.struct(s.start, s.end, s.kind)))
+    texts = docs.select(F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    found = find_identifiers(texts, "hash").where("size(spans) > 0").groupBy("hash").agg(F.first("spans").alias("spans"))
+    # The source's columns stand in one of their own, apart from those added here.
+    joined = docs.select(F.struct("*").alias("source"), F.xxhash64(text).alias("hash")).join(found, "hash", "left")
+    body, order = F.col("source")[text], F.array_sort(F.transform("spans", lambda s: F.struct(s.start, s.end, s.kind)))
     masked = F.aggregate(
         order, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda done, s: F.when(s.start < done.at, F.struct(F.greatest(done.at, s.end).alias("at"), done.out.alias("out"))).otherwise(F.struct(
             s.end.alias("at"), F.concat(done.out, F.substring(body, done.at + 1, s.start - done.at), F.lit("<"), s.kind, F.lit(">")).alias("out"))),
         lambda done: F.concat(done.out, F.substring(body, done.at + 1, F.length(body))))
-    joined = docs.withColumn("_text", F.xxhash64(text)).join(found, "_text", "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), body).otherwise(masked)).select(*docs.columns)
+    return joined.select(*(F.when(F.col("spans").isNull(), body).otherwise(masked).alias(c) if c == text else F.col("source")[c].alias(c) for c in docs.columns))
 
 
 def identifiers_in_documents(spark, sf_dir: str) -> DataFrame:

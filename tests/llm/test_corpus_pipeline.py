@@ -20,10 +20,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(len(r.ids) > 100 for r in got.values())
 
 
-def test_no_documents(spark, tmp_path):
-    spark.createDataFrame([], "doc_id long, text string, ids int").write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, str(tmp_path))
-        assert docs.columns == ["doc_id", "text", "ids"] and docs.count() == 0
+def test_columns_with_the_names_of_inner_ones_stay(spark, tmp_path):
+    schema = "doc_id long, text string, _text string, _spans int, ids int, hash long, source string, item string"
+    rows = [(i, f"mail x{i}@example.com " + " ".join(f"t{i}w{n}" for n in range(90)), "kept", 5, 6, 7, "s", "i") for i in range(4)]
+    item = "some words that no document holds at all"
+    for name, docs in (("full", rows), ("empty", [])):
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(docs, schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        got = corpus_pipeline.run(spark, folder)
+        assert sorted(got.columns) == sorted(["doc_id", "text", "_text", "_spans", "ids", "hash", "source", "item", "_ids"])
+        assert sorted(tuple(r) for r in got.select("doc_id", "_text", "_spans", "ids", "hash", "source", "item").collect()) == [(r[0], *r[2:]) for r in docs]
