@@ -38,9 +38,14 @@ def identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each text's token ids; the text itself is what they decode to."""
-    ranks = read_ranks()
-    return encode(docs, ranks).withColumn("text", decoded(F.col("ids"), ranks).cast("string"))
+    """Adds each text's token ids; the text itself is what they decode to.
+
+    The new column is ``ids``, with as many underscores before it as it takes to differ from the columns there are.
+    """
+    ranks, ids = read_ranks(), "ids"
+    while ids in docs.columns:
+        ids = "_" + ids
+    return encode(docs, ranks, ids=ids).withColumn("text", decoded(F.col(ids), ranks).cast("string"))
 
 
 STAGES = [
