@@ -20,9 +20,9 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
-# Scripts without spaces between words: each character counts as a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words: each of their letters counts as a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}&&[{_UNSPACED}]]"
 
 
 def shingles(text: Column, sizes: list[int]) -> Column:
