@@ -1,8 +1,11 @@
 """Fixity audit of WARC replicas with Merkle trees.
 
-A record's digest is a leaf. Ordered digests within a range of file offsets make a node, and nodes within a range
-sixteen times as long make the next, up to one root a file. Two replicas whose roots agree are equal. Otherwise the audit
-descends: at each level only the children of differing nodes are compared, down to the records.
+A record's digest is a leaf. The ordered digests of a run of records, which is a range of offsets in the file, make a
+node, and FANOUT such ranges make the next, up to one root a file. Two replicas whose roots agree are equal. Otherwise the
+audit descends: at each level only the children of differing nodes are compared, down to the records.
+
+Ranges are cut by record id, and offsets go along as data. So a record that got longer, shorter or lost moves the ones
+behind it without making them differ.
 """
 
 from __future__ import annotations
@@ -12,9 +15,9 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.tables import written
 
-#: Bytes of a file under a lowest node; each level above has FANOUT times as many.
-RANGE_BYTES, FANOUT, LEVELS = 1 << 20, 16, 4
-RECORDS_PER_FILE = 1000
+#: Records or ranges under a node, and levels above the records; the last one is the file's root.
+FANOUT, LEVELS = 10, 3
+RECORDS_PER_FILE = FANOUT**LEVELS
 
 
 def warc_digests(pages: DataFrame, key: str = "page_id", url: str = "url", body: str = "html") -> DataFrame:
@@ -31,36 +34,36 @@ def warc_digests(pages: DataFrame, key: str = "page_id", url: str = "url", body:
 
 
 def merkle_levels(records: DataFrame) -> list[DataFrame]:
-    """The tree's levels, (file, node, digest) each: records by offset first, one root a file last."""
-    leaves = records.select("file", F.col("offset").alias("node"), F.sha2(F.concat_ws(":", "offset", "length", "digest"), 256).alias("digest"))
-    levels, step = [written(leaves, "merkle")], RANGE_BYTES
-    for level in range(LEVELS + 1):
-        node = F.lit(0).cast("long") if level == LEVELS else F.floor(F.col("node") / step)
+    """(file, node, digest, offset, length) for each level, records first and roots last.
+
+    A node is a record id divided by FANOUT once a level. Records with one id make one leaf, which starts at the first of them.
+    """
+    place = [F.min("offset").alias("offset"), F.sum("length").alias("length")]
+    leaf = F.array_join(F.array_sort(F.collect_list("digest")), ",").alias("digest")
+    levels = [written(records.groupBy("file", F.col("record_id").cast("long").alias("node")).agg(leaf, *place), "merkle")]
+    for _ in range(LEVELS):
         ordered = F.array_sort(F.collect_list(F.struct("node", "digest")))
-        above = levels[-1].groupBy("file", node.alias("parent")).agg(F.sha2(F.array_join(F.transform(ordered, lambda x: F.concat_ws(":", x.node, x.digest)), ","), 256).alias("digest"))
-        levels.append(written(above.select("file", F.col("parent").alias("node"), "digest"), "merkle"))
-        step = FANOUT
+        digest = F.sha2(F.array_join(F.transform(ordered, lambda x: F.concat_ws(":", x.node, x.digest)), ","), 256).alias("digest")
+        above = levels[-1].groupBy("file", F.floor(F.col("node") / FANOUT).alias("parent")).agg(digest, *place)
+        levels.append(written(above.withColumnRenamed("parent", "node"), "merkle"))
     return levels
 
 
 def differing_records(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """(file, offset, state) of each record that is ``changed``, ``missing`` or ``extra`` in ``theirs``.
+    """(file, record_id, state, offset, length, their_offset, their_length) of each record that is ``changed``, ``missing`` or ``extra`` in ``theirs``.
 
-    Both have the columns of ``warc_digests``. Several records at one offset of a file, which a sound
-    replica cannot have, are compared as a whole.
+    Both have the columns of ``warc_digests``. Offset and length are null where a replica lacks the record. Several records with one
+    id are compared as a whole. Without any records on one side, all of the other are missing or extra; without any on both,
+    nothing differs. Rows with a null file, id or digest are left out.
     """
-    left, right = merkle_levels(ours), merkle_levels(theirs)
+    whole = "file is not null and record_id is not null and digest is not null"
+    left, right = merkle_levels(ours.where(whole)), merkle_levels(theirs.where(whole))
     suspects = None
-    for level in range(len(left) - 1, -1, -1):
-        step = None if level == len(left) - 1 else RANGE_BYTES if level == 0 else FANOUT
-        top = level == len(left) - 2
-
-        def side(nodes: DataFrame, name: str) -> DataFrame:
-            if suspects is not None:
-                parent = F.lit(0).cast("long") if top else F.floor(F.col("node") / step)
-                nodes = nodes.withColumn("parent", parent).join(suspects, ["file", "parent"], "left_semi")
-            return nodes.groupBy("file", "node").agg(F.array_join(F.array_sort(F.collect_list("digest")), ",").alias(name))
-
-        both = side(left[level], "ours").join(side(right[level], "theirs"), ["file", "node"], "full").where("not (ours <=> theirs)")
-        suspects = written(both.select("file", F.col("node").alias("parent"), F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed").alias("state")), "suspects")
-    return suspects.withColumnRenamed("parent", "offset")
+    for mine, other in zip(reversed(left), reversed(right)):
+        if suspects is not None:
+            parents = suspects.select("file", F.col("node").alias("parent"))
+            mine, other = (x.withColumn("parent", F.floor(F.col("node") / FANOUT)).join(parents, ["file", "parent"], "left_semi").drop("parent") for x in (mine, other))
+        other = other.withColumnsRenamed({"digest": "their_digest", "offset": "their_offset", "length": "their_length"})
+        suspects = written(mine.join(other, ["file", "node"], "full").where("not digest <=> their_digest"), "suspects")
+    state = F.when(F.col("their_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra").otherwise("changed").alias("state")
+    return suspects.select("file", F.col("node").alias("record_id"), state, "offset", "length", "their_offset", "their_length")
