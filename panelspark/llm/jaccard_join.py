@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
@@ -109,7 +109,7 @@ def segment_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np
 
 
 def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """(key, n_shingles, set_id, keys) of every row; the set_id of an empty set is null."""
+    """(key, n_shingles, set_id, bands, keys) of every row; the set_id of an empty set is null."""
     counts = _shingle_counts(docs, text, words)
     frequent = docs.sparkSession.sparkContext.broadcast(counts > counts.mean() + 4 * np.sqrt(counts.mean()) + 4)
 
@@ -120,10 +120,10 @@ def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> Dat
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([segment_keys(s, frequent.value, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                ], [key, "n_shingles", "set_id", "keys"])
+                    pa.array([list(bands(len(s), percent)) for s in sets], pa.list_(pa.int32())), pa.array([segment_keys(s, frequent.value, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                ], [key, "n_shingles", "set_id", "bands", "keys"])
 
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_shingles long, set_id long, keys array<long>")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_shingles long, set_id long, bands array<int>, keys array<long>")
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -131,10 +131,13 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """(set_id, leader) for every set and each key it shares with a smaller set_id."""
-    keyed = rows.where("set_id is not null").dropDuplicates(["set_id"]).select("set_id", F.explode("keys").alias("key"))
-    leader = F.min("set_id").over(Window.partitionBy("key"))
-    return keyed.withColumn("leader", leader).where("set_id != leader").select("set_id", "leader").distinct()
+    """(set_id, leader) for every set and each key it shares with a smaller set_id.
+
+    The smallest set of a key is an aggregate and comes back by a join, so no task holds all sets of a frequent key.
+    """
+    keyed = rows.where("set_id is not null").select("set_id", F.explode("keys").alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
+    return keyed.join(leaders.select("key", "leader"), "key").where("set_id != leader").select("set_id", "leader").distinct()
 
 
 def _contents(placed: DataFrame, words: int) -> DataFrame:
@@ -199,8 +202,11 @@ def tile_forest(ids: list[int], sides: list[int], sets: list[np.ndarray], percen
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """(set_id, least_key, tile, side): where each set is compared; large families spread over several tiles."""
-    weight = members.groupBy("family", "band").agg(F.sum(F.col("n_shingles") + SET_WEIGHT).alias("weight"))
+    """(set_id, least_key, tile, side): where each set is compared; large families spread over several tiles.
+
+    A set alone in its family's band has nothing to be compared with there.
+    """
+    weight = members.groupBy("family", "band").agg(F.sum(F.col("n_shingles") + SET_WEIGHT).alias("weight"), F.count("*").alias("n")).where("n > 1").drop("n")
     blocks = F.ceil(F.col("weight") / TILE_SHINGLES).cast("int")
     placed = members.join(weight, ["family", "band"]).select(
         "family", "band", "set_id", "least_key", F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("side"),
@@ -220,10 +226,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     key, text = "doc", "text"
     rows = written(_sets(docs, key, text, words, percent), "sets")
     families = connected_components(_shared(rows))
-    size = rows.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.min(key).alias("least_key"))
-    in_bands = F.udf(lambda n: list(bands(n, percent)), "array<int>")
+    size = rows.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.min(key).alias("least_key"))
     members = size.join(families.withColumnsRenamed({"node": "set_id", "component": "family"}), "set_id")
-    members = written(members.select("family", "set_id", "least_key", "n_shingles", F.explode(in_bands("n_shingles")).alias("band")), "members")
+    members = written(members.select("family", "set_id", "least_key", "n_shingles", F.explode("bands").alias("band")), "members")
     # Written, so that Spark knows the size before it reads the texts: a small table goes to them, and they are not shuffled.
     tiles = written(_tiles(members), "tiles")
 
