@@ -13,11 +13,12 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators import backtest as bt
 from panelspark.operators import indicators, ingest, views
+from panelspark.operators.strategy_studies import backtest_screens
 from panelspark.schemas import DEFAULT_START, STRATEGY_NAME, TOP_N
 from panelspark.sources.export import export_csv
 from panelspark.sources.store import PanelStore, bucket_of
@@ -93,6 +94,29 @@ def reload_restated_prices(store: PanelStore, bars: DataFrame) -> None:
     refresh_backtest(store)
 
 
+def withdraw_price_files(store: PanelStore, bars: DataFrame, universe: DataFrame, withdrawn: Column, before: DataFrame) -> None:
+    """Takes the bars of corrupt files out of stored prices, then rebuilds signals and backtest.
+
+    ``withdrawn`` says which lines of ``bars`` are corrupt, and ``before`` holds the prices that did not come from ``bars``, which stay.
+    A key that a corrupt line may have filled gets the line that a load would take from the other files; without one, its
+    price and signals are deleted. Doing it again changes nothing.
+    """
+    key, corrupt = ["ticker", "trade_date"], F.coalesce(withdrawn, F.lit(False))
+    touched = written(ingest.absent_from(load_candidates(bars.where(corrupt), universe, end=None), before).select(*key), "withdrawn-keys")
+    others = written(load_candidates(bars.where(~corrupt), universe, end=None).join(touched, key, "left_semi"), "other-files-bars")
+    store.replace("prices_daily", touched, others)
+    store.replace("daily_signals", written(ingest.absent_from(touched, others), "deleted-keys"))
+    refresh_signals(store)
+    refresh_backtest(store)
+
+
+def refresh_screens(store: PanelStore, rules: DataFrame) -> DataFrame:
+    """Backtests every screener rule on stored prices and signals and upserts its equity rows beside the other strategies'."""
+    history = views.v_signal_history(store.read("daily_signals"), store.read("prices_daily"), ordered=False)
+    store.upsert("backtest_equity", written(backtest_screens(history, rules), "screen-equity"))
+    return store.read("backtest_equity")
+
+
 def refresh_signals(store: PanelStore, buckets: list[int] | None = None) -> DataFrame:
     """Recomputes the signals of every ticker, or of those in ``buckets``, from stored prices and upserts them whole."""
     prices = store.read("prices_daily", buckets)

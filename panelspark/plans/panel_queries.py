@@ -13,9 +13,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.operators import backtest as bt
-from panelspark.operators import indicators, ingest, reports, research, views
+from panelspark.operators import feed_audit, indicators, ingest, reports, research, strategy_studies, views
 from panelspark.plans import jobs
 from panelspark.session import scratch_dir
 from panelspark.sources.export import export_csv, read_lines
@@ -28,6 +29,9 @@ from panelspark.sources.tables import read_table
 DATE_RANGE_START = "2015-01-01"
 DATE_RANGE_END = "2025-07-01"
 
+# The day up to which the download plan looks for missing bars, not included.
+DOWNLOAD_END = "2026-01-01"
+
 # The dates of the signal-history query, both included.
 HISTORY_START = "2020-01-01"
 HISTORY_END = "2020-12-31"
@@ -259,6 +263,24 @@ def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
     return research.restatement_impact(stored.unionByName(loaded), ingest.newest_closes(bars))
 
 
+def momentum_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """The momentum backtest with other look-backs and portfolio sizes, over the same dates."""
+    return strategy_studies.momentum_sweep(_t(spark, root, "prices_daily"))
+
+
+def backtest_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """What each held ticker added to the momentum backtest's gain."""
+    return strategy_studies.backtest_attribution(top_n_momentum(spark, root), _t(spark, root, "ticker_universe"))
+
+
+def backtest_vs_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored equity curve against the benchmark index, year by year."""
+    is_index = F.col("ticker") == strategy_studies.BENCHMARK
+    stored = _t(spark, root, "prices_daily").where(is_index)
+    loaded = ingest.absent_from(jobs.load_candidates(_t(spark, root, "bar_feed").where(is_index), _t(spark, root, "ticker_universe"), end=None), stored)
+    return strategy_studies.backtest_vs_benchmark(_t(spark, root, "backtest_equity"), stored.unionByName(loaded))
+
+
 # Bar feed.
 
 
@@ -299,6 +321,16 @@ def preview_prices(spark: SparkSession, root: str) -> DataFrame:
     return ingest.preview_prices(_t(spark, root, "bar_feed"))
 
 
+def audit_load(spark: SparkSession, root: str) -> DataFrame:
+    """What a load does with the lines of each delivery: loaded, or ignored and why."""
+    return feed_audit.audit_load(_t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe"), _t(spark, root, "prices_daily"))
+
+
+def plan_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """The date ranges that each universe ticker still lacks in stored prices."""
+    return feed_audit.plan_downloads(_t(spark, root, "ticker_universe"), _t(spark, root, "prices_daily"), DATE_RANGE_START, DOWNLOAD_END)
+
+
 # Writing jobs, each on copies of the panel folder's tables.
 
 
@@ -352,6 +384,22 @@ def reload_restated_prices(spark: SparkSession, root: str) -> DataFrame:
     return views.v_signal_history(store.read("daily_signals"), store.read("prices_daily"))
 
 
+def withdraw_price_files(spark: SparkSession, root: str) -> DataFrame:
+    """The signal history after loading the feed and taking the backfill files out again."""
+    store = new_store(spark, root, "withdraw_price_files", *STORED)
+    bars, universe = _t(spark, root, "bar_feed"), _t(spark, root, "ticker_universe")
+    jobs.ingest_prices(store, bars, universe, end=None)
+    jobs.refresh_signals(store)
+    jobs.refresh_backtest(store)
+    jobs.withdraw_price_files(store, bars, universe, F.col("file_name").contains("/backfill/"), _t(spark, root, "prices_daily"))
+    return views.v_signal_history(store.read("daily_signals"), store.read("prices_daily"))
+
+
+def backtest_screens(spark: SparkSession, root: str) -> DataFrame:
+    """The equity table after backtesting every screener rule."""
+    return jobs.refresh_screens(new_store(spark, root, "backtest_screens", *STORED), _t(spark, root, "screen_rules"))
+
+
 def export_latest_signals_csv(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the latest-signals CSV export, numbered from 1."""
     latest = views.v_latest_signals(_t(spark, root, "daily_signals"), _t(spark, root, "prices_daily"))

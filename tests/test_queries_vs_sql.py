@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.operators import backtest, indicators, ingest, reports, research_sql, views
+from panelspark.operators import backtest, feed_audit, indicators, ingest, reports, research_sql, strategy_studies_sql, views
 from panelspark.plans import jobs
 from panelspark.plans import panel_queries as q
 from tests.conftest import assert_same_rows, duck, panel
@@ -43,6 +43,12 @@ CASES = [
     (q.signal_forward_returns, research_sql.SIGNAL_FORWARD_RETURNS_SQL, 0, False),
     (q.screen_episodes, research_sql.SCREEN_EPISODES_SQL, 0, False),
     (q.backtest_turnover, research_sql.BACKTEST_TURNOVER_SQL, 0, False),
+    (q.momentum_sweep, strategy_studies_sql.MOMENTUM_SWEEP_SQL, 1e-9, False),
+    (q.backtest_screens, strategy_studies_sql.BACKTEST_SCREENS_SQL, 1.1e-6, False),
+    (q.backtest_attribution, strategy_studies_sql.BACKTEST_ATTRIBUTION_SQL, 1e-9, False),
+    (q.backtest_vs_benchmark, strategy_studies_sql.BACKTEST_VS_BENCHMARK_SQL, 1e-9, False),
+    (q.audit_load, feed_audit.AUDIT_LOAD_SQL, 0, False),
+    (q.plan_downloads, feed_audit.PLAN_DOWNLOADS_SQL, 0, False),
     (q.coerce_price_rows, ingest.COERCE_PRICE_ROWS_SQL, 0, False),
     (q.filter_universe, ingest.FILTER_UNIVERSE_SQL, 0, False),
     (q.filter_date_range, ingest.FILTER_DATE_RANGE_SQL, 0, False),
