@@ -206,6 +206,16 @@ def test_damaged_line_fails_the_load_and_writes_nothing(spark, line, message):
     assert store.read("prices_daily").isEmpty()
 
 
+def test_a_scan_opens_every_file_once(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    # A made-up vendor file with a byte order mark, quotes, an empty line and line ends of two kinds.
+    with open(f"{root}/X_1.csv", "w", encoding="utf-8", newline="") as out:
+        out.write(f'\ufeff{HEADER}\r\n"2021-06-01",1,1,1,1,1.5,1\r\n\n2021-06-02,1,1,1,1,"2.5",1')
+    scan = scan_price_files(spark, root)
+    assert scan._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted((r["trade_date"], r["adj_close"]) for r in scan.collect()) == [(D1, 1.5), (D2, 2.5)]
+
+
 def test_topmost_line_of_the_first_landed_file_wins(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     # Made-up vendor files that repeat their days with other closes; the one with the greater number landed first.
