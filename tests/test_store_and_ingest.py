@@ -394,6 +394,19 @@ def test_repeated_price_key_rejects_the_signal_refresh(spark):
     assert store.read("daily_signals").isEmpty()
 
 
+def test_a_late_file_compares_only_the_days_of_its_own_ticker(spark, monkeypatch):
+    from panelspark.streaming.bars import ingest_batch
+
+    store, compared = new_store(spark), []
+    store.append("prices_daily", spark.createDataFrame([price(t, D1 + dt.timedelta(days=i), 1) for t in "XY" for i in range(50)], PRICES_DAILY))
+    absent = ingest.absent_from
+    monkeypatch.setattr(ingest, "absent_from", lambda rows, stored: compared.extend(r["ticker"] for r in stored.collect()) or absent(rows, stored))
+    bars = [bar("X", D1, 9.0, 1), bar("Y", D1 + dt.timedelta(days=49), 9.0, 2), bar("Y", D1 + dt.timedelta(days=50), 9.0, 3)]
+    ingest_batch(store, spark.createDataFrame(bars, BAR_FEED), spark.createDataFrame([("X",), ("Y",)], "ticker string"))
+    assert sorted(compared) == ["X", "Y"]
+    assert store.read("prices_daily").count() == 101 and store.read("prices_daily").where("adj_close = 9").count() == 1
+
+
 def test_replayed_micro_batch_after_a_stop_between_writes(spark):
     from panelspark.streaming.bars import ingest_batch
 
