@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelspark.operators import ingest
 from panelspark.plans import jobs
 from panelspark.schemas import BAR_FEED, DAILY_SIGNALS, PRICES_DAILY
+from panelspark.session import task_count
 from panelspark.sources.bar_files import landed_bars, read_raw_lines, scan_price_files
 from panelspark.sources.export import export_csv, read_lines
 from panelspark.sources.store import PanelStore, bucket_of, list_names
@@ -325,6 +326,20 @@ def test_reload_takes_the_newest_close_and_rebuilds_what_depends_on_it(spark):
     assert [table(store, n) for n in ("prices_daily", "daily_signals", "backtest_equity")] == before
 
 
+def test_many_small_files_are_stored_by_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    for i in range(60):
+        _write(f"{root}/{i % 7}/X_{i}.csv", [HEADER, f"2021-06-01,1,1,1,1,{i},1"])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # a task a file, as each counts as four megabytes
+    try:
+        bars = landed_bars(read_raw_lines(spark, root), root)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(r.adj_close for r in bars.collect()) == list(range(60))
+    assert len(bars.inputFiles()) <= task_count(spark) < 60
+
+
 def test_union_price_batches_keeps_duplicates(spark):
     from panelspark.sources.bar_files import union_price_batches
 
