@@ -17,7 +17,7 @@ from panelspark.session import task_count
 from panelspark.sources.bar_files import landed_bars, read_raw_lines, scan_price_files
 from panelspark.sources.export import export_csv, read_lines
 from panelspark.sources.store import PanelStore, bucket_of, list_names
-from panelspark.streaming.bars import start_bar_ingest
+from panelspark.streaming.bars import ingest_batch, start_bar_ingest
 
 D1, D2, D3 = dt.date(2021, 6, 1), dt.date(2021, 6, 2), dt.date(2021, 6, 3)
 T0 = dt.datetime(2021, 6, 5, 12, 0, 0)
@@ -326,6 +326,18 @@ def test_reload_takes_the_newest_close_and_rebuilds_what_depends_on_it(spark):
     assert [table(store, n) for n in ("prices_daily", "daily_signals", "backtest_equity")] == before
 
 
+def test_a_stream_batch_recomputes_the_signals_of_its_own_tickers_only(spark):
+    store, tickers = new_store(spark), [f"T{i}" for i in range(40)]
+    store.append("prices_daily", spark.createDataFrame([price(t, D1, 1) for t in tickers], PRICES_DAILY))
+    # Made-up momentum, which one row of prices cannot give: it stays where nothing is recomputed.
+    store.append("daily_signals", spark.createDataFrame([(t, D1, Decimal(7), None, None, None, False, None, None) for t in tickers], DAILY_SIGNALS))
+    universe = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+    for _ in range(2):  # the second time as after a stop, when the batch brings no new key
+        ingest_batch(store, spark.createDataFrame([bar("T3", D2, 2.0, 1), bar("other", D2, 2.0, 1)], BAR_FEED), universe, refresh_signals=True)
+        got = {(r.ticker, r.trade_date): r.momentum_12_1 for r in store.read("daily_signals").collect()}
+        assert got == {**{(t, D1): 7 for t in tickers}, ("T3", D1): None, ("T3", D2): None}
+
+
 def test_many_small_files_are_stored_by_few_tasks(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     for i in range(60):
