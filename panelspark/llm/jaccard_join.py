@@ -31,8 +31,12 @@ from panelspark.llm.word_arrays import mix, span_hashes, split_words, text_block
 TILE_SHINGLES = 1_000_000
 #: What a set counts for in a tile beside its shingles, so that tiles of short texts stay small too.
 SET_WEIGHT = 200
+#: Shingles of all texts for each part of the keys; a text has fewer keys than shingles.
+PART_SHINGLES = 1_000_000
 #: Slots of the table that counts shingles.
 COUNT_SLOTS = 1 << 20
+#: Bits of the map that tells which texts are in a tile.
+KEY_SLOTS = 1 << 25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,9 +112,8 @@ def segment_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, key: str, text: str, words: int, percent: int, counts: np.ndarray) -> DataFrame:
     """(key, n_shingles, set_id, bands, keys) of every row; the set_id of an empty set is null."""
-    counts = _shingle_counts(docs, text, words)
     frequent = docs.sparkSession.sparkContext.broadcast(counts > counts.mean() + 4 * np.sqrt(counts.mean()) + 4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,32 +133,72 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ _ODD).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """(set_id, leader) for every set and each key it shares with a smaller set_id.
+def key_links(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct key, its smallest set, and the distinct links (set, smallest set) from a key's other sets."""
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    leader = sets[first][np.cumsum(first) - 1]
+    other = sets != leader
+    return keys[first], sets[first], np.unique(np.stack([sets[other], leader[other]], axis=1), axis=0)
+
+
+def _shared(rows: DataFrame, parts: int) -> DataFrame:
+    """Links (a, b) that join all sets with a common key.
 
-    The smallest set of a key is an aggregate and comes back by a join, so no task holds all sets of a frequent key.
+    Keys are many and travel once, packed in ``parts`` parts. A batch links its own sets first and passes on one
+    set for each key, so no task holds all sets of a frequent key.
     """
-    keyed = rows.where("set_id is not null").select("set_id", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
-    return keyed.join(leaders.select("key", "leader"), "key").where("set_id != leader").select("set_id", "leader").distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lists = batch.column(0).to_numpy(), batch.column(1)
+            keys, sets, links = key_links(lists.flatten().to_numpy(), np.repeat(ids, np.diff(lists.offsets.to_numpy())))
+            part = keys.view(np.uint64) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            used, at = np.unique(part[order], return_index=True)
+            pack = lambda arrays: pa.array([x.tobytes() for x in arrays], pa.binary())
+            if len(used):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(used.astype(np.int32)), pack(np.split(keys[order], at[1:])), pack(np.split(sets[order], at[1:])), pack(np.array_split(links, len(used))),
+                ], ["part", "keys", "sets", "links"])
+
+    def join(table: pa.Table) -> pa.Table:
+        keys, sets, links = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("keys", "sets", "links"))
+        links = np.concatenate([links.reshape(-1, 2), key_links(keys, sets)[2]])
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    packed = rows.where("set_id is not null").select("set_id", "keys").mapInArrow(run, "part int, keys binary, sets binary, links binary")
+    return packed.groupBy("part").applyInArrow(join, "a long, b long")
 
 
-def _contents(placed: DataFrame, words: int) -> DataFrame:
-    """(set_id, tile, side, text) with the text's sorted hashes, the upper 48 bits of each, in its place.
+def _contents(docs: DataFrame, tiles: DataFrame, words: int) -> DataFrame:
+    """(set_id, tile, side, shingles): the texts of the tiles as sorted hashes, the upper 48 bits of each.
 
-    A text whose set is another one, which a repeated key can bring along, drops out.
+    A bitmap of the tiles' keys, of fixed size, leaves out most texts that are in no tile, so only shingles of the others
+    are shuffled; the join drops what the bitmap lets through, and texts of a repeated key with another set.
     """
+    slot = lambda key: F.pmod(F.xxhash64(key), F.lit(KEY_SLOTS)) + 1  # Spark's bitmaps count from one
+    bitmap = np.zeros((KEY_SLOTS >> 15, 4096), np.uint8)
+    marked = tiles.groupBy(F.bitmap_bucket_number(slot("least_key")).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot("least_key"))).alias("bits"))
+    for row in marked.toLocalIterator():
+        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_blocks(batch.column(3)):
-                part = batch.slice(a, b - a)
-                sets = list(shingle_sets(part.column(3), words))
+            at = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array((wanted.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0))
+            for a, b in text_blocks(batch.column(1)):
+                sets = list(shingle_sets(batch.column(1).slice(a, b - a), words))
                 packed = [(s >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for s in sets]
-                right = [len(s) > 0 and _set_id(s) == x for s, x in zip(sets, part.column(0).to_pylist())]
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(packed, pa.binary())], ["set_id", "tile", "side", "shingles"]).filter(pa.array(right, pa.bool_()))
+                ids = [_set_id(s) if len(s) else None for s in sets]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(ids, pa.int64()), pa.array(packed, pa.binary())], ["least_key", "set_id", "shingles"])
 
-    return placed.select("set_id", "tile", "side", "text").mapInArrow(run, "set_id long, tile long, side int, shingles binary")
+    kind = docs.schema["doc"].dataType.simpleString()
+    sets = docs.select("doc", "text", slot("doc")).mapInArrow(run, f"least_key {kind}, set_id long, shingles binary")
+    return sets.join(tiles, ["least_key", "set_id"]).select("set_id", "tile", "side", "shingles")
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -224,12 +267,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     """
     docs, name = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), key
     key, text = "doc", "text"
-    rows = written(_sets(docs, key, text, words, percent), "sets")
-    families = connected_components(_shared(rows))
+    counts = _shingle_counts(docs, text, words)
+    rows = written(_sets(docs, key, text, words, percent, counts), "sets")
+    families = connected_components(_shared(rows, int(counts.sum()) // PART_SHINGLES + 1))
     size = rows.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.min(key).alias("least_key"))
     members = size.join(families.withColumnsRenamed({"node": "set_id", "component": "family"}), "set_id")
     members = written(members.select("family", "set_id", "least_key", "n_shingles", F.explode("bands").alias("band")), "members")
-    # Written, so that Spark knows the size before it reads the texts: a small table goes to them, and they are not shuffled.
     tiles = written(_tiles(members), "tiles")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -240,8 +283,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         return pa.table({"a": pa.array([x for x, _ in forest], pa.int64()), "b": pa.array([y for _, y in forest], pa.int64())})
 
     # One text for each set: equal texts, however many, bring their set once.
-    placed = docs.select(F.col(key).alias("least_key"), F.col(text).alias("text")).join(tiles, "least_key")
-    links = _contents(placed, words).groupBy("tile").applyInArrow(compare, "a long, b long")
+    links = _contents(docs, tiles, words).groupBy("tile").applyInArrow(compare, "a long, b long")
     groups = connected_components(links).withColumnsRenamed({"node": "set_id"})
     smallest = size.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = smallest.groupBy("component").agg(F.min("least_key").alias("component_id"))
