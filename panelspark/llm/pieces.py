@@ -16,7 +16,7 @@ import pyarrow as pa
 from panelspark.llm.word_arrays import mix, rolled_hashes, text_blocks, text_bytes
 
 #: Bytes of text split at once; a longer text is split alone.
-PART_BYTES = 1 << 19
+PART_BYTES = 1 << 18
 
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from panelspark.llm.pieces import split_pieces
 from panelspark.llm.token_blocks import pack, read_tokens, unpack, write_tokens
 
 
@@ -48,3 +51,15 @@ def test_repeated_keys_a_long_text_and_clashing_columns(spark):
     got = sorted(tuple(r)[:3] for r in read_tokens(write_tokens(docs, path)).collect())
     n = len(Tokenizer.from_file(path).encode(long, add_special_tokens=False).ids) + 1
     assert got == [(1, 0, 3), (1, 3, 3), (2, 6, n)]
+
+
+def test_splitting_takes_little_memory():
+    text = " ".join(f"word{i % 5000}" for i in range(1000))
+    texts = pa.array([text] * 250)  # 2 MB
+    split_pieces(texts)
+    tracemalloc.start()
+    try:
+        split_pieces(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
