@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranked byte strings.
 
-A task splits a block of texts into pieces and lists the block's distinct ones. Spark's
-higher-order functions then fold each distinct piece: it starts as single bytes, and the neighbours
-whose concatenation has the lowest rank merge until none has a rank. Ranks come from a literal
-map, and every text picks its pieces' ids by position. Pieces that most blocks share are folded once,
-before, and their ids sent to every task. Decoding joins each id's bytes. No text is shuffled.
+Each task splits its texts into pieces, a block at a time, and encodes the block's distinct pieces together:
+a piece starts as single bytes, and the neighbours whose concatenation has the lowest rank merge until none has
+a rank. Every text picks its pieces' ids by position. Tasks share the ranks of all pairs of tokens, which depend
+on the vocabulary alone. Decoding joins each id's bytes. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.llm.pieces import split_pieces
-from panelspark.llm.tables import most_counted, written
 from panelspark.llm.word_arrays import text_blocks
 
 #: Bytes of text whose distinct pieces are encoded together.
 BLOCK_BYTES = 4 << 20
-#: Pieces whose ids every task holds, at most; each block folds its others.
-KNOWN_PIECES = 500_000
-#: Pieces of more bytes than this merge all places of the lowest rank in one step.
-LONG_PIECE = 32
+#: The rank of a pair whose concatenation is no token.
+_NONE = np.iinfo(np.int32).max
+
+
+class Merges(NamedTuple):
+    """A vocabulary as arrays: what each pair of tokens merges to."""
+
+    single: np.ndarray  # the rank of each byte
+    pairs: np.ndarray  # left rank * 2**32 + right rank, ascending
+    ranks: np.ndarray  # of each pair's concatenation
+    early: np.ndarray  # whether a token of this rank is in a pair of a lower rank
 
 
 def read_ranks(folder: str | None = None) -> dict[bytes, int]:
@@ -39,73 +44,71 @@ def read_ranks(folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _rank_maps(ranks: Mapping[bytes, int]) -> tuple[Column, int]:
-    """A literal map from byte strings, written as Latin-1 text, to ranks, cut by checksum into that many maps.
-
-    A lookup in a Spark map walks its keys, so each map must be small.
-    """
-    size = max(1, len(ranks) // 2)
-    parts: list[dict[str, int]] = [{} for _ in range(size)]
-    for token, rank in ranks.items():
-        key = token.decode("latin-1")
-        parts[zlib.crc32(key.encode()) % size][key] = rank
-    return F.from_json(F.lit(json.dumps(parts)), "array<map<string,int>>"), size
+def merges_of(ranks: Mapping[bytes, int]) -> Merges:
+    """The pairs of tokens whose concatenation is a token too."""
+    found = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+    left, right, rank = np.array(found, np.int64).reshape(-1, 3).T
+    early = np.zeros(max(ranks.values()) + 1, bool)
+    early[left[rank < left]] = early[right[rank < right]] = True
+    order = np.argsort(left << 32 | right)
+    return Merges(np.array([ranks[bytes([b])] for b in range(256)], np.int64), (left << 32 | right)[order], rank[order], early)
 
 
-def _merge_all(parts: Column, ranks: Column, best: Column) -> Column:
-    """Merges every place of the lowest rank, from the left; of overlapping ones each second stays."""
-    marks = F.array_join(F.transform(ranks, lambda r: F.when(r == best, "1").otherwise("0")), "")
-    taken = F.split(F.replace(marks, F.lit("11"), F.lit("10")), "")
-    pick = lambda marks: F.filter(F.transform(parts, lambda p, i: F.when(F.get(marks, i) == "1", F.concat(p, F.get(parts, i + 1))).when(
-        (i > 0) & (F.get(marks, i - 1) == "1"), F.lit(None)).otherwise(p)), lambda p: p.isNotNull())
-    return F.get(F.transform(F.array(taken), pick), F.lit(0))
+def fold(pieces: Sequence[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces, one piece after another, and how many each has.
 
-
-def _fold(piece: Column, rank_of) -> Column:
-    """The ids of one piece, given as Latin-1 text.
-
-    The state holds the parts and the rank of each pair of neighbours, with a null at both ends; a merge looks up
-    only the two pairs that it changes. Null ranks mean that no pair is left.
+    Each round merges the pair of the lowest rank in every piece: at all its places, from the left, unless that could
+    make a pair of a lower rank, which would come before the other places.
     """
-    let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))  # evaluates a value once
-    none = F.array(F.lit(None).cast("int"))
-    pairs = lambda parts: F.concat(none, F.transform(parts, lambda p, i: rank_of(F.concat(p, F.get(parts, i + 1)))))
-
-    def merge_one(state: Column, at: Column) -> Column:
-        def merged(joined: Column) -> Column:
-            changed = F.array(rank_of(F.concat(F.get(state.parts, at - 3), joined)), rank_of(F.concat(joined, F.get(state.parts, at))))
-            return F.struct(
-                F.concat(F.slice(state.parts, F.lit(1), at - 2), F.array(joined), F.slice(state.parts, at + 1, F.size(state.parts))).alias("parts"),
-                F.concat(F.slice(state.ranks, F.lit(1), at - 2), changed, F.slice(state.ranks, at + 2, F.size(state.parts))).alias("ranks"))
-
-        return let(F.concat(F.get(state.parts, at - 2), F.get(state.parts, at - 1)), merged)
-
-    def step(state: Column, _: Column) -> Column:
-        return let(F.array_min(state.ranks), lambda best: F.when(best.isNull(), F.struct(state.parts.alias("parts"), F.lit(None).cast("array<int>").alias("ranks"))).when(
-            F.size(state.parts) > LONG_PIECE, let(_merge_all(state.parts, F.slice(state.ranks, 2, F.size(state.parts)), best), lambda parts: F.struct(parts.alias("parts"), pairs(parts).alias("ranks")))).otherwise(
-            let(F.array_position(state.ranks, best).cast("int"), lambda at: merge_one(state, at))))
 
-    start = let(F.split(piece, ""), lambda parts: F.struct(parts.alias("parts"), pairs(parts).alias("ranks")))
-    parts = F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, step, lambda state: state.parts)
-    return let(rank_of(piece), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(parts, rank_of)))
-
-
-def _frequent_pieces(texts: DataFrame, ids_of) -> dict[bytes, bytes]:
-    """The ids, as 32-bit integers, of the pieces that most blocks of the one-column ``texts`` share, KNOWN_PIECES at most."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in text_blocks(batch.column(0), BLOCK_BYTES):
-                yield pa.RecordBatch.from_arrays([pa.array(split_pieces(batch.column(0).slice(a, b - a))[2], pa.binary())], ["piece"])
-
-    counts = written(texts.mapInArrow(run, "piece binary").groupBy("piece").agg(F.count("*").alias("n")).where("n > 1"), "pieces")
-    pieces = most_counted(counts, "n", KNOWN_PIECES).select("piece").repartition(KNOWN_PIECES // 10_000)
-    got = pieces.select("piece", ids_of("piece").alias("ids")).toArrow().combine_chunks()
-    if not len(got):
-        return {}
-    ids = got["ids"].chunk(0)
-    at, raw = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().tobytes()
-    return dict(zip(got["piece"].to_pylist(), (raw[a:b] for a, b in zip(at[:-1], at[1:]))))
+    def rank_of(at: np.ndarray) -> np.ndarray:
+        """The rank of each pair that starts at ``at``; none where its piece ends."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        key = ids[at] << 32 | ids[after]
+        place = np.minimum(np.searchsorted(merges.pairs, key), len(merges.pairs) - 1)
+        return np.where((merges.pairs[place] == key) & (piece[at] == piece[after]) & (after > at), merges.ranks[place], _NONE)
+
+    ids = merges.single[np.frombuffer(b"".join(pieces), np.uint8)]
+    piece = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    rank = rank_of(np.arange(len(ids))) if len(merges.pairs) else np.full(len(ids), _NONE)
+    done = [(piece[:0], ids[:0])]
+    while len(ids):
+        first = np.flatnonzero(np.diff(piece, prepend=-1))
+        best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(ids)))
+        going = best != _NONE
+        if not going.all():
+            done.append((piece[~going], ids[~going]))
+            ids, piece, rank, best = ids[going], piece[going], rank[going], best[going]
+        at = np.flatnonzero(rank == best)
+        # Of places that overlap, each second one stays as it is.
+        number = np.arange(len(at))
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, number, 0))
+        at = at[np.where(merges.early[rank[at]], np.diff(piece[at], prepend=-1) > 0, (number - run) % 2 == 0)]
+        ids[at] = rank[at]
+        kept = np.ones(len(ids), bool)
+        kept[at + 1] = False
+        ids, piece, rank = ids[kept], piece[kept], rank[kept]
+        at -= np.arange(len(at))
+        rank[at] = rank_of(at)
+        before = at[at > 0] - 1
+        rank[before] = rank_of(before)
+    owner, ids = (np.concatenate(parts) for parts in zip(*done))
+    return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces))
+
+
+def block_ids(texts: pa.Array, ranks: Mapping[bytes, int], merges: Merges) -> pa.ListArray:
+    """The token ids of each text. A piece that is a token itself has that id alone."""
+    at, index, words = split_pieces(texts)
+    whole = np.fromiter((ranks.get(w, -1) for w in words), np.int64, len(words))
+    folded, counts = fold([w for w, rank in zip(words, whole.tolist()) if rank < 0], merges)
+    size = np.ones(len(words), np.int64)
+    size[whole < 0] = counts
+    known = np.repeat(whole, size)
+    known[known < 0] = folded
+    first, taken = np.cumsum(size) - size, size[index]
+    ends = np.cumsum(taken)
+    ids = known[np.repeat(first[index] - (ends - taken), taken) + np.arange(int(taken.sum()))]
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[at], pa.int32()), pa.array(ids, pa.int32()))
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
@@ -115,37 +118,16 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids:
     columns stay as they are. ``ids`` must not be a column of ``docs`` other than ``text``.
     """
     others = [f for f in docs.schema if f.name != text]
-    fields = [T.StructField(f"c{i}", f.dataType) for i, f in enumerate(others)]
-    row = T.StructType([*fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
-    schema = T.StructType([T.StructField("rows", T.ArrayType(row)), T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("known", T.ArrayType(T.ArrayType(T.IntegerType())))])
-    maps, size = _rank_maps(ranks)
-
-    def ids_of(words: str | Column, known: str | Column) -> Column:
-        """The ids of each word: those known, or else the fold's."""
-        # The literal stands in the plan once; inside, a variable refers to it.
-        return F.flatten(F.transform(F.array(maps), lambda maps: F.zip_with(words, known, lambda w, ids: F.when(F.size(ids) > 0, ids).otherwise(_fold(
-            F.decode(w, "ISO-8859-1"), lambda key: F.try_element_at(F.get(maps, F.crc32(key) % size), key))))))
-
-    alone = lambda piece: F.get(ids_of(F.array(piece), F.array(F.array().cast("array<int>"))), F.lit(0))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pieces(docs.select(text), alone))
+    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), merges_of(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_blocks(batch.column(0), BLOCK_BYTES):
-                at, index, words = split_pieces(batch.column(0).slice(a, b - a))
-                found = [frequent.value.get(w, b"") for w in words]
-                ends = np.cumsum([0, *map(len, found)]) // 4
-                known = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                pieces = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(index, pa.int32()))
-                rows = pa.StructArray.from_arrays([*(c.slice(a, b - a) for c in batch.columns[1:]), pieces], [f.name for f in row])
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), rows),
-                                                  pa.array([words], pa.list_(pa.binary())), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), known)], ["rows", "words", "known"])
-
-    blocks = docs.select(text, *(f.name for f in others)).mapInArrow(run, schema)
-    picked = F.flatten(F.transform(F.array(ids_of("words", "known")), lambda known: F.transform("rows", lambda r: F.struct(
-        *(r[f.name].alias(f.name) for f in fields), F.flatten(F.transform(r.pieces, lambda i: F.get(known, i))).alias("ids")))))
-    rows = blocks.select(F.inline(picked))
-    return rows.select(*(F.col(f"c{i}").alias(f.name) for i, f in enumerate(others)), F.col("ids").alias(ids))
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], block_ids(part.column(0), *shared.value)], [*(f.name for f in others), ids])
+
+    schema = T.StructType([*others, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    return docs.select(text, *(f.name for f in others)).mapInArrow(run, schema)
 
 
 def decoded(ids: Column, ranks: Mapping[bytes, int]) -> Column:

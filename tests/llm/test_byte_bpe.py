@@ -42,3 +42,25 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
         assert r.ids == library.encode_ordinary(given[r.doc_id] or "")
         assert bytes(r.back).decode() == (given[r.doc_id] or "") and r.pieces == -r.doc_id
     assert encode(docs.limit(0), ranks).count() == 0
+
+
+def test_ranks_in_any_order(spark):
+    rng = random.Random(7)
+    tokens = {"".join(rng.choice("abc") for _ in range(rng.randrange(2, 6))).encode() for _ in range(150)}
+    order = [bytes([b]) for b in range(256)] + sorted(tokens)
+    rng.shuffle(order)
+    ranks = {token: rank for rank, token in enumerate(order)}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    given = ["".join(rng.choice("abc") for _ in range(rng.randrange(1, 90))) for _ in range(500)]
+    rows = encode(spark.createDataFrame(list(enumerate(given)), "doc_id int, text string"), ranks).collect()
+    assert all(r.ids == library.encode_ordinary(given[r.doc_id]) for r in rows) and len(rows) == 500
+
+
+def test_encoding_brings_nothing_to_the_driver_first(spark):
+    docs = spark.createDataFrame([(i, "the same words everywhere") for i in range(50)], "doc_id int, text string")
+    spark.sparkContext.setJobGroup("before-encoding", "")
+    try:
+        encode(docs, read_ranks())
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("before-encoding")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
