@@ -8,7 +8,6 @@ computed in numpy from the class of each character, for a block of texts at a ti
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +17,21 @@ from panelspark.llm.word_arrays import mix, rolled_hashes, text_blocks, text_byt
 #: Bytes of text split at once; a longer text is split alone.
 PART_BYTES = 1 << 18
 
-_OTHER, _LETTER, _NUMBER, _BLANK = range(4)
+_OTHER, _LETTER, _NUMBER, _BLANK, _UNSEEN = range(5)
+_KINDS = {"L": _LETTER, "N": _NUMBER}
+#: The class of every code point; each is looked up when it first occurs.
+_CLASSES = np.full(0x110000, _UNSEEN, np.uint8)
+_CLASSES[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _BLANK
 
 
-@lru_cache(1)
-def _classes() -> np.ndarray:
-    """The class of every code point: letter, number, white space or other."""
-    kinds = {"L": _LETTER, "N": _NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], _OTHER) for i in range(0x110000)), np.uint8, 0x110000)
-    table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _BLANK
-    return table
+def _classes(chars: np.ndarray) -> np.ndarray:
+    """The class of each character: letter, number, white space or other."""
+    kind = _CLASSES[chars]
+    unseen = np.unique(chars[kind == _UNSEEN])
+    if not len(unseen):
+        return kind
+    _CLASSES[unseen] = [_KINDS.get(unicodedata.category(chr(c))[0], _OTHER) for c in unseen.tolist()]
+    return _CLASSES[chars]
 
 
 def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -35,24 +39,34 @@ def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
 
     Texts are split a part at a time, since splitting takes some hundred bytes for each character.
     """
-    place: dict[bytes, int] = {}
+    seen, place, words = np.zeros(0, np.uint64), np.zeros(0, np.int64), []  # hashes, ascending, and where their pieces stand
     sizes, pieces = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
     for a, b in text_blocks(texts, PART_BYTES):
-        at, index, words = _split_part(texts.slice(a, b - a))
+        at, index, keys, start, end, raw = _split_part(texts.slice(a, b - a))
         sizes.append(np.diff(at))
-        pieces.append(np.fromiter((place.setdefault(w, len(place)) for w in words), np.int64, len(words))[index])
-    return np.cumsum(np.concatenate(sizes)), np.concatenate(pieces), list(place)
-
-
-def _split_part(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        near = np.searchsorted(seen, keys)
+        old = near < len(seen)
+        old[old] = seen[near[old]] == keys[old]
+        here = np.empty(len(keys), np.int64)
+        here[old] = place[near[old]]
+        here[~old] = len(words) + np.arange(len(keys) - old.sum())
+        words += [raw[i:j] for i, j in zip(start[~old].tolist(), end[~old].tolist())]
+        seen, place = np.insert(seen, near[~old], keys[~old]), np.insert(place, near[~old], here[~old])
+        pieces.append(here[index])
+    return np.cumsum(np.concatenate(sizes)), np.concatenate(pieces), words
+
+
+def _split_part(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """Offsets of each text's pieces, every piece as an index, the distinct pieces' hashes and spans, and the bytes they are in."""
     data, at = text_bytes(texts)
     raw = data.tobytes()
     chars = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)
     if not len(chars):
-        return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.int64), []
+        none = np.zeros(0, np.int64)
+        return np.zeros(len(texts) + 1, np.int64), none, none.astype(np.uint64), none, none, raw
     byte_at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of each character
     text_at = np.searchsorted(byte_at, at)
-    kind, size = _classes()[chars], len(chars)
+    kind, size = _classes(chars), len(chars)
 
     opens = np.zeros(size + 1, bool)  # where a text starts, and the end
     opens[text_at] = True
@@ -76,6 +90,5 @@ def _split_part(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
 
     edge = np.flatnonzero(begin)
     keys = rolled_hashes(mix(chars.astype(np.uint64) + np.uint64(1)), edge[:-1], edge[1:])
-    _, first, index = np.unique(keys, return_index=True, return_inverse=True)
-    start, end = byte_at[edge[first]].tolist(), byte_at[edge[first + 1]].tolist()
-    return np.searchsorted(edge[:-1], text_at), index, [raw[a:b] for a, b in zip(start, end)]
+    keys, first, index = np.unique(keys, return_index=True, return_inverse=True)
+    return np.searchsorted(edge[:-1], text_at), index, keys, byte_at[edge[first]], byte_at[edge[first + 1]], raw

@@ -12,6 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,11 @@ SPREAD = 1024
 FITTING = 0.9
 #: Bytes of text in a row of the files, whole documents only.
 ROW_BYTES = 2 << 20
-#: Distinct pieces whose ids a task remembers, about.
+#: Distinct pieces whose ids a Python worker remembers, at most.
 KNOWN_PIECES = 300_000
+#: The visible characters that a byte-level vocabulary writes bytes as.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 #: doc_ids, n_tokens: int64 a document; low: uint32, width: uint8, start: uint32 a block; odd_at, odd: uint32 an exception.
 _PARTS = ("doc_ids", "n_tokens", "low", "width", "start", "packed", "odd_at", "odd")
 FILE_SCHEMA = "part int, run int, total long, " + ", ".join(f"{name} binary" for name in _PARTS)
@@ -52,8 +56,8 @@ def pack(ids: np.ndarray) -> dict[str, np.ndarray]:
     for w in np.unique(width[width > 0]).tolist():
         every = np.flatnonzero(width == w)
         for chosen in np.split(every, range(SPREAD, len(every), SPREAD)):
-            bits = (rows[chosen][:, :, None] >> np.arange(w, dtype=np.uint32)) & np.uint32(1)
-            packed[start[chosen][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.astype(np.uint8).reshape(len(chosen), -1), axis=1)
+            bits = np.unpackbits(rows[chosen].astype("<u4").view(np.uint8), axis=1, bitorder="little").reshape(len(chosen), BLOCK, 32)[:, :, :w]
+            packed[start[chosen][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.reshape(len(chosen), -1), axis=1)
     over = rows >> np.minimum(width, 31)[:, None] >> (width > 31)[:, None]
     odd_at = np.flatnonzero(over)
     return {"low": low, "width": width, "start": start.astype(np.uint32), "packed": packed, "odd_at": odd_at.astype(np.uint32), "odd": over.ravel()[odd_at]}
@@ -67,19 +71,28 @@ def unpack(blocks: dict[str, np.ndarray], first: int = 0, last: int | None = Non
         every = np.flatnonzero(width == w)
         for chosen in np.split(every, range(SPREAD, len(every), SPREAD)):
             bits = np.unpackbits(blocks["packed"][start[chosen].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)], axis=1).reshape(len(chosen), BLOCK, w)
-            rows[chosen] = (bits.astype(np.uint32) << np.arange(w, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
+            values = np.zeros((len(chosen), BLOCK, 32), np.uint8)
+            values[:, :, :w] = bits
+            rows[chosen] = np.packbits(values.reshape(len(chosen), -1), axis=1, bitorder="little").view("<u4")
     a, b = np.searchsorted(blocks["odd_at"], [first * BLOCK, (first + len(low)) * BLOCK])
     at = blocks["odd_at"][a:b].astype(np.int64) - first * BLOCK
     rows.ravel()[at] |= blocks["odd"][a:b] << width[at // BLOCK].astype(np.uint32)
     return (rows + low[:, None]).ravel()
 
 
+@lru_cache(1)
+def _worker_tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+    """A tokenizer and the pieces known so far, kept by a Python worker from task to task."""
+    return Tokenizer.from_file(path), {}
+
+
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, each text closed by ``end_id``, and how many each has.
 
-    The tokenizer encodes a byte-level piece alone as it does inside a text, so each distinct piece is encoded once.
+    The tokenizer must be a byte-level one without a normalizer. Its model encodes a piece alone as it does inside a text,
+    so each distinct piece is encoded once, one at a time, which takes little memory.
     A text with the string of a special token is encoded whole, so the string becomes that token, as the library has it.
-    ``known`` keeps pieces' ids from call to call; it starts anew when it has grown over KNOWN_PIECES.
+    ``known`` keeps pieces' ids from call to call; once it has KNOWN_PIECES, which hold the frequent ones, it takes no more.
     """
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     whole = np.zeros(len(texts), bool)
@@ -87,12 +100,11 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes],
         whole |= np.asarray(pc.fill_null(pc.match_substring(texts, content), False))
     alone = {i: tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(whole).tolist()}
     at, index, words = split_pieces(pc.if_else(pa.array(whole), "", texts) if alone else texts)
-    if len(known) > KNOWN_PIECES:
-        known.clear()
-    fresh = [w for w in words if w not in known]
-    for w, e in zip(fresh, tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)):
-        known[w] = array("I", e.ids).tobytes()
-    found = [known[w] for w in words]
+    found, tokenize = list(map(known.get, words)), tokenizer.model.tokenize
+    for i in [i for i, ids in enumerate(found) if ids is None]:
+        found[i] = array("I", [t.id for t in tokenize(words[i].decode("latin-1").translate(_HIDDEN))]).tobytes()
+        if len(known) < KNOWN_PIECES:
+            known[words[i]] = found[i]
     size = np.fromiter(map(len, found), np.int64, len(found)) // 4
     flat = np.frombuffer(b"".join(found), np.uint32)
     first, taken = np.cumsum(size) - size, size[index]
@@ -113,7 +125,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     ordered = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null").repartitionByRange("doc").sortWithinPartitions("doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known, n = Tokenizer.from_file(tokenizer_path), {}, 0
+        (tokenizer, known), n = _worker_tokenizer(tokenizer_path), 0
         for batch in batches:
             for a, b in text_blocks(batch.column(1), ROW_BYTES):
                 ids, counts = token_ids(batch.column(1).slice(a, b - a), tokenizer, known)

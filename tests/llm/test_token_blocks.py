@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from panelspark.llm import token_blocks
 from panelspark.llm.pieces import split_pieces
-from panelspark.llm.token_blocks import pack, read_tokens, unpack, write_tokens
+from panelspark.llm.token_blocks import pack, read_tokens, token_ids, unpack, write_tokens
 
 
 @pytest.mark.parametrize("ids", [[], [5], [0] * 128, [7] * 129, [2**32 - 1, 0] * 200, list(range(1000)), [3] * 127 + [2**31]])
@@ -63,3 +64,13 @@ def test_splitting_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 20 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_remembered_pieces_stay_bounded(monkeypatch):
+    monkeypatch.setattr(token_blocks, "KNOWN_PIECES", 10)
+    tokenizer, known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), {}
+    texts = [" ".join(f"naïve{i}x 字{i}\x00\xad\xa0~\x7f" for i in range(a, a + 200)) for a in range(0, 1000, 200)]
+    for text in texts:
+        ids, sizes = token_ids(pa.array([text]), tokenizer, known)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2] and sizes.tolist() == [len(ids)]
+        assert len(known) <= 10
